@@ -33,7 +33,7 @@ def norm_code(c: str | Column) -> Column:
 
 def collapse_ws(c: str | Column) -> Column:
     """Trim and collapse inner runs of white space to one space."""
-    return F.regexp_replace(F.trim(col(c)), r"\s+", " ")
+    return F.trim(F.regexp_replace(col(c), r"\s+", " "))
 
 
 def pct_change(cur: str | Column, prev: str | Column, scale: float = 1.0) -> Column:
