@@ -62,23 +62,24 @@ def with_t_quantile(df: DataFrame, dof: str, out: str, prob: float = 0.975,
                     iterations: int = 8) -> DataFrame:
     """Add the ``prob`` quantile of Student's t with ``dof`` degrees of freedom.
 
-    Newton's method on the upper tail, one projection per step so that the
-    expression does not grow with the number of steps.  It starts from the
-    Cornish-Fisher expansion around the normal quantile, which lies at or
-    below the root for every ``dof >= 1``; the tail is convex there, so the
-    steps rise monotonically to the root.
+    Newton's method on the upper tail inside one higher-order ``aggregate``,
+    so the expression does not grow with the number of steps.  It starts
+    from the Cornish-Fisher expansion around the normal quantile, which lies
+    at or below the root for every ``dof >= 1``; the tail is convex there,
+    so the steps rise monotonically to the root.
     """
     z = _normal_quantile(prob)
     alpha = 1.0 - prob
     v = F.col(dof).cast("double")
     start = (F.lit(z) + (z ** 3 + z) / (4 * v) + (5 * z ** 5 + 16 * z ** 3 + 3 * z) / (96 * v * v)
              + (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / (384 * v * v * v))
-    df = df.withColumn(out, F.when(v >= 1, start))
-    for _ in range(iterations):
-        t = F.col(out)
+
+    def step(t: Column, _: Column) -> Column:
         tail = 0.5 * regularized_beta(v / (v + t * t), v / 2, F.lit(0.5))
-        df = df.withColumn(out, t + (tail - alpha) / _t_density(t, v))
-    return df
+        return t + (tail - alpha) / _t_density(t, v)
+
+    newton = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)
+    return df.withColumn(out, F.when(v >= 1, newton))
 
 
 def _normal_quantile(p: float) -> float:

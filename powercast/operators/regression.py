@@ -68,58 +68,64 @@ def fit_ols(design: DataFrame, target: str, regressors: Sequence[str],
     """
     keys, regs = list(keys), list(regressors)
     p = len(regs)
-    names = regs + [target]                 # index p is the target
+    size = p + 1                            # regressors, then the target
+    names = regs + [target]
     ok = complete_rows(target, regs)
     masked = [F.when(ok, F.col(c).cast("double")) for c in names]
 
     aggs = [F.count(F.lit(1)).alias("_n_rows"),
             F.count(F.when(ok, F.lit(1))).alias("_n")]
-    aggs += [F.avg(masked[j]).alias(f"_m_{j}") for j in range(p + 1)]
+    aggs += [F.avg(masked[j]).alias(f"_m_{j}") for j in range(size)]
     aggs += [F.covar_pop(masked[i], masked[j]).alias(_a(i, j))
-             for i in range(p + 1) for j in range(i, p + 1)]
+             for i in range(size) for j in range(i, size)]
     grouped = design.groupBy(*keys) if keys else design.groupBy()
     mom = grouped.agg(*aggs)
 
-    # Keep the original covariance block for X'X and the diagonal for the
-    # singularity test, then sweep one regressor per projection.
-    mom = mom.select("*", *[F.col(_a(i, j)).alias(f"_c_{i}_{j}")
-                            for i in range(p) for j in range(i, p)],
-                     F.col(_a(p, p)).alias("_vy"), F.lit(False).alias("_singular"))
-    for k in range(p):
-        piv = F.col(_a(k, k))
-        new = []
-        for i in range(p + 1):
-            for j in range(i, p + 1):
-                if i == k and j == k:
-                    e = F.try_divide(F.lit(-1.0), piv)
-                elif i == k or j == k:
-                    other = j if i == k else i
-                    e = F.try_divide(F.col(_a(other, k)), piv)
-                else:
-                    e = F.col(_a(i, j)) - F.try_divide(F.col(_a(i, k)) * F.col(_a(k, j)), piv)
-                new.append(e.alias(_a(i, j)))
-        bad = piv.isNull() | (piv <= F.lit(tol) * F.col(f"_c_{k}_{k}")) | (piv <= 0)
-        carry = [c for c in mom.columns if not c.startswith("_a_") and c != "_singular"]
-        mom = mom.select(*carry, *new, (F.col("_singular") | bad).alias("_singular"))
+    # The covariance matrix as a row-major array, swept once per regressor
+    # inside one higher-order ``aggregate`` so that the plan stays one
+    # projection however many regressors there are.
+    cov = F.array(*[F.col(_a(i, j)) for i in range(size) for j in range(size)])
+    diag = F.array(*[F.col(_a(k, k)) for k in range(size)])
+
+    def sweep(acc: Column, k: Column) -> Column:
+        a = acc["a"]
+        piv = a[k * size + k]
+
+        def cell(idx: Column) -> Column:
+            i, j = F.floor(idx / size).cast("int"), (idx % size).cast("int")
+            return (F.when((i == k) & (j == k), F.try_divide(F.lit(-1.0), piv))
+                    .when(i == k, F.try_divide(a[k * size + j], piv))
+                    .when(j == k, F.try_divide(a[i * size + k], piv))
+                    .otherwise(a[idx] - F.try_divide(a[i * size + k] * a[k * size + j], piv)))
+        bad = piv.isNull() | (piv <= 0) | (piv <= F.lit(tol) * acc["d"][k])
+        return F.struct(F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)), cell).alias("a"),
+                        acc["d"].alias("d"), (acc["singular"] | bad).alias("singular"))
+
+    start = F.struct(cov.alias("a"), diag.alias("d"), F.lit(False).alias("singular"))
+    swept = F.aggregate(F.sequence(F.lit(0), F.lit(p - 1)), start, sweep) if p else start
+    base = [*keys, "_n_rows", "_n", *[f"_m_{j}" for j in range(size)], cov.alias("_c")]
+    mom = mom.select(*base, swept.alias("_s"))
+
+    def sw(i: int, j: int) -> Column:
+        return F.col("_s.a")[i * size + j]
 
     n = F.col("_n").cast("double")
-    v = F.col("_n") - (p + 1)
+    v = F.col("_n") - size
     status = (F.when(v < 1, F.lit("insufficient"))
-              .when(F.col("_singular"), F.lit("singular"))
+              .when(F.col("_s.singular"), F.lit("singular"))
               .otherwise(F.lit("ok")))
-    slopes = [F.col(_a(j, p)) for j in range(p)]
-    inv = {(i, j): -F.col(_a(i, j)) for i in range(p) for j in range(p)}
-    ssr = n * F.greatest(F.col(_a(p, p)), F.lit(0.0))
-    tss = n * F.col("_vy")
+    slopes = [sw(j, p) for j in range(p)]
+    ssr = n * F.greatest(sw(p, p), F.lit(0.0))
+    tss = n * F.col("_c")[p * size + p]
     b0 = F.col(f"_m_{p}")
     for j in range(p):
         b0 = b0 - F.col(f"_m_{j}") * slopes[j]
     quad = F.lit(0.0)
     for i in range(p):
         for j in range(p):
-            quad = quad + F.col(f"_m_{i}") * F.col(f"_m_{j}") * inv[(i, j)]
+            quad = quad - F.col(f"_m_{i}") * F.col(f"_m_{j}") * sw(i, j)
     s2 = F.try_divide(ssr, v.cast("double"))
-    ses = [F.sqrt(s2 * (F.lit(1.0) + quad) / n)] + [F.sqrt(s2 * inv[(j, j)] / n) for j in range(p)]
+    ses = [F.sqrt(s2 * (F.lit(1.0) + quad) / n)] + [F.sqrt(-s2 * sw(j, j) / n) for j in range(p)]
     coefs = [b0] + slopes
 
     # Uncentred X'X / n with the ones column: [[1, m'], [m, C + m m']].
@@ -128,31 +134,23 @@ def fit_ols(design: DataFrame, target: str, regressors: Sequence[str],
             return F.lit(1.0)
         if i == 0 or j == 0:
             return F.col(f"_m_{max(i, j) - 1}")
-        a, b = sorted((i - 1, j - 1))
-        return F.col(f"_c_{a}_{b}") + F.col(f"_m_{a}") * F.col(f"_m_{b}")
+        a, b = i - 1, j - 1
+        return F.col("_c")[a * size + b] + F.col(f"_m_{a}") * F.col(f"_m_{b}")
 
-    keep = F.col("_status") == "ok"
+    keep = status == "ok"
     terms = terms_of(regs)
-    out = mom.select(
+    return mom.select(
         *keys,
         F.col("_n").cast("int").alias("n_obs"),
         (F.col("_n_rows") - F.col("_n")).cast("int").alias("n_dropped"),
-        status.alias("_status"),
+        status.alias("status"),
         v.cast("int").alias("df_resid"),
-        ssr.alias("ssr"),
-        tss.alias("tss"),
+        F.when(keep, ssr).alias("ssr"),
+        F.when(keep, tss).alias("tss"),
         F.col(f"_m_{p}").alias("mean_y"),
-        *[c.alias(f"_coef_{t}") for c, t in zip(coefs, terms)],
-        *[c.alias(f"_se_{t}") for c, t in zip(ses, terms)],
-        F.array(*[xtx(i, j) for i in range(p + 1) for j in range(p + 1)]).alias("xtx"),
-    )
-    return out.select(
-        *keys, "n_obs", "n_dropped", F.col("_status").alias("status"), "df_resid",
-        F.when(keep, F.col("ssr")).alias("ssr"), F.when(keep, F.col("tss")).alias("tss"),
-        "mean_y",
-        *[F.when(keep, F.col(f"_coef_{t}")).alias(f"coef__{t}") for t in terms],
-        *[F.when(keep, F.col(f"_se_{t}")).alias(f"se__{t}") for t in terms],
-        "xtx")
+        *[F.when(keep, c).alias(f"coef__{t}") for c, t in zip(coefs, terms)],
+        *[F.when(keep, c).alias(f"se__{t}") for c, t in zip(ses, terms)],
+        F.array(*[xtx(i, j) for i in range(size) for j in range(size)]).alias("xtx"))
 
 
 def model_terms(model: DataFrame, regressors: Sequence[str], keys: Sequence[str] = (),

@@ -32,7 +32,7 @@ from powercast.operators.regression import (
 from powercast.plans import fx as fxp
 from powercast.plans import macro as mp
 from powercast.plans.panel import BREAK_YEAR, PANEL_KEYS, annual_panel, observed_series
-from powercast.session import work_dir
+from powercast.session import materialize
 from powercast.sources.tables import Tables
 
 SCEN_KEYS = ["area_code", "scenario", "year"]
@@ -79,8 +79,7 @@ class Chain:
         def built():
             df = build()
             if self.materialize:
-                work_dir(self.t.spark)
-                df = df.checkpoint(eager=True)
+                df = materialize(df, key.replace(":", "_"))
             return df
         return self.t.memo(key, built)
 

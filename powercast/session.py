@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -54,3 +55,17 @@ def work_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder for a named output."""
     return "/".join([work_dir(spark), "outputs", *parts])
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return the written table.
+
+    Cuts the lineage of an intermediate that several outputs reuse (a fitted
+    model table, a curated panel): it is computed once, and a lost executor
+    re-reads files instead of recomputing the chain.  One write job, where a
+    reliable ``checkpoint`` without caching would compute the plan twice.
+    """
+    spark = df.sparkSession
+    path = "/".join([work_dir(spark), "materialized", f"{name}-{uuid.uuid4().hex}"])
+    df.write.parquet(path)
+    return spark.read.parquet(path)
