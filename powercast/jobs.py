@@ -359,3 +359,22 @@ def grid_validation_report(spark, tables_dir):
 def zone_demand_share(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return gr.zone_demand_share(t.grid_readings, t.bidding_zones, t.areas, t.demand_targets)
+
+
+# -- streaming ----------------------------------------------------------------
+def stream_grid_upsert(spark, tables_dir):
+    """Consume the readings table as a stream into the curated table."""
+    from powercast.streaming.grid import read_curated_stream_table, run_grid_stream
+    from powercast.sources.tables import table_path
+    root = _out(spark, tables_dir, "stream_grid_upsert")
+    run_grid_stream(spark, table_path(tables_dir, "grid_readings"), root)
+    return read_curated_stream_table(spark, root)
+
+
+def stream_zone_hourly(spark, tables_dir):
+    """Consume the readings stream and maintain hourly zone means."""
+    from powercast.streaming.grid import read_hourly_table, run_grid_stream
+    from powercast.sources.tables import table_path
+    root = _out(spark, tables_dir, "stream_zone_hourly")
+    run_grid_stream(spark, table_path(tables_dir, "grid_readings"), root, hourly=True)
+    return read_hourly_table(spark, root)
