@@ -77,7 +77,12 @@ def read_curated(spark, path: str) -> DataFrame:
 
 VALID_READINGS_SQL = """
 with d as (select distinct reading_id, series_code, bidding_zone, quantity, unit,
-             resolution_min, ts, value, received_at from grid_readings),
+             resolution_min, ts, value, received_at from grid_readings
+           where split_part(series_code, ':', 1) = bidding_zone
+             and split_part(series_code, ':', 2) = quantity
+             and (quantity not in ('day_ahead_price', 'actual_load', 'net_position')
+                  or unit = case quantity when 'day_ahead_price' then 'EUR/MWh' else 'MW' end)
+             and resolution_min in (15, 30, 60)),
 r as (select *, row_number() over (partition by series_code, ts
                                    order by received_at desc, reading_id desc) as rn,
              count(*) over (partition by series_code, ts) as nv
@@ -376,3 +381,140 @@ def zone_demand_share(raw: DataFrame, zones: DataFrame, areas: DataFrame,
                     F.when(F.col("zone_load_gwh") > 0,
                            F.col("industrial_gwh") / F.col("zone_load_gwh")).alias("share"),
                     "n_areas", "n_load_readings")
+
+
+# DuckDB statements of the grid analytics, over the valid readings above.
+_V = f"with v as ({VALID_READINGS_SQL}), " \
+     "z as (select bidding_zone, time_zone from bidding_zones), " \
+     "vl as (select v.*, timezone(z.time_zone, v.ts) as loc from v join z using (bidding_zone))"
+
+SCAN_TIME_RANGE_SQL = _V + """
+select series_code, ts, value, resolution_min from v
+where bidding_zone = 'DE_LU' and quantity = 'day_ahead_price'
+  and ts >= TIMESTAMPTZ '2020-01-01 00:00:00+00' and ts < TIMESTAMPTZ '2021-01-01 00:00:00+00'
+"""
+
+NET_POSITION_ANNUAL_SQL = _V + """
+select bidding_zone, cast(year(loc) as integer) as local_year,
+  coalesce(sum(value), 0) as net_position, count(value) as n_readings
+from vl where quantity = 'net_position' group by 1, 2
+"""
+
+ALIGN_PRICE_LOAD_SQL = _V + """, a as (
+select bidding_zone, ts,
+  avg(value) filter (where quantity = 'day_ahead_price') as price,
+  sum(value) filter (where quantity = 'actual_load') as load,
+  bool_or(quantity = 'day_ahead_price') as hp, bool_or(quantity = 'actual_load') as hl
+from v where quantity in ('day_ahead_price', 'actual_load') group by 1, 2)
+select bidding_zone, ts, price, load from a where hp and hl
+"""
+
+DAILY_ZONE_STATS_SQL = _V + """
+select bidding_zone, cast(loc as date) as local_day,
+  min(value) filter (where quantity = 'day_ahead_price') as price_min,
+  max(value) filter (where quantity = 'day_ahead_price') as price_max,
+  avg(value) filter (where quantity = 'day_ahead_price') as price_mean,
+  sum(value * resolution_min / 60.0) filter (where quantity = 'actual_load') as load_mwh
+from vl where value is not null and quantity in ('day_ahead_price', 'actual_load')
+group by 1, 2
+"""
+
+HOURLY_PRICE_PROFILE_SQL = _V + """
+select bidding_zone, cast(year(loc) as integer) as local_year,
+  cast(hour(loc) as integer) as local_hour, avg(value) as mean_price, count(*) as n_readings
+from vl where quantity = 'day_ahead_price' and value is not null group by 1, 2, 3
+"""
+
+NEGATIVE_PRICE_HOURS_SQL = _V + """
+select bidding_zone, cast(year(loc) as integer) as local_year,
+  count(*) filter (where value < 0) as n_negative, count(*) filter (where value > 500) as n_high,
+  count(*) as n_total, min(value) as min_price, max(value) as max_price
+from vl where quantity = 'day_ahead_price' and value is not null group by 1, 2
+"""
+
+RESAMPLE_HOURLY_SQL = _V + """
+select series_code, date_trunc('hour', ts) as hour, avg(value) as value,
+  cast(count(value) as integer) as n_values,
+  count(value) = cast(60 / any_value(resolution_min) as integer) as complete
+from v group by 1, 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+with d as (select distinct reading_id, series_code, bidding_zone, quantity, ts, received_at
+           from grid_readings),
+l as (select *, (epoch(received_at) - epoch(ts)) / 60.0 as lag from d)
+select bidding_zone, quantity, cast(date_trunc('month', timezone('UTC', ts)) as date) as month,
+  count(*) as n_readings, count(*) filter (where lag > 1440) as n_late,
+  cast(floor(max(lag)) as bigint) as max_lag_min,
+  count(*) - count(distinct (series_code, ts)) as n_corrections
+from l group by 1, 2, 3
+"""
+
+CORRECTION_AUDIT_SQL = """
+with d as (select distinct reading_id, series_code, bidding_zone, quantity, unit,
+             resolution_min, ts, value, received_at from grid_readings
+           where split_part(series_code, ':', 1) = bidding_zone
+             and split_part(series_code, ':', 2) = quantity
+             and resolution_min in (15, 30, 60)),
+g as (select series_code, ts,
+   arg_min_null(value, (received_at, reading_id)) as first_value, min(received_at) as first_received,
+   arg_max_null(value, (received_at, reading_id)) as final_value, max(received_at) as final_received,
+   cast(count(*) as integer) as n_versions
+ from d group by 1, 2)
+select series_code, ts, first_value, first_received, final_value, final_received, n_versions,
+  final_value - first_value as change
+from g where n_versions > 1
+"""
+
+COMPLETENESS_REPORT_SQL = _V + """,
+s as (select series_code, min(ts) as f, max(ts) as l, any_value(resolution_min) as r
+      from v group by 1),
+y as (select series_code, f, l, r,
+        unnest(generate_series(year(timezone('UTC', f)), year(timezone('UTC', l)))) as year
+      from s),
+e as (select series_code, year, epoch(f) as f0, r * 60 as st,
+        greatest(epoch(f), epoch(make_date(cast(year as integer), 1, 1)::timestamp)) as lo,
+        least(epoch(l), epoch(make_date(cast(year as integer) + 1, 1, 1)::timestamp) - 1) as hi
+      from y),
+x as (select series_code, year,
+        case when hi >= lo then greatest(floor((hi - f0) / st) - ceil((lo - f0) / st) + 1, 0)
+             else 0 end as expected from e),
+g as (select series_code, year(timezone('UTC', ts)) as year, value, resolution_min,
+        epoch(ts) - epoch(lag(ts) over (partition by series_code, year(timezone('UTC', ts))
+                                        order by ts)) as gap_s
+      from v),
+a as (select series_code, year, count(*) as received,
+        count(*) filter (where value is null) as missing_value,
+        coalesce(max(gap_s / 60 - resolution_min), 0) as longest from g group by 1, 2)
+select x.series_code, cast(x.year as integer) as year, cast(x.expected as bigint) as expected,
+  coalesce(a.received, 0) as received, coalesce(a.missing_value, 0) as missing_value,
+  cast(coalesce(a.longest, 0) as bigint) as longest_gap_min
+from x left join a on a.series_code = x.series_code and a.year = x.year
+"""
+
+LOAD_WEIGHTED_PRICE_SQL = _V + """, a as (
+select bidding_zone, ts,
+  avg(value) filter (where quantity = 'day_ahead_price') as price,
+  sum(value) filter (where quantity = 'actual_load') as load,
+  bool_or(quantity = 'day_ahead_price') as hp, bool_or(quantity = 'actual_load') as hl
+from v where quantity in ('day_ahead_price', 'actual_load') group by 1, 2),
+p as (select a.*, timezone(z.time_zone, a.ts) as loc from a join z using (bidding_zone)
+      where hp and hl and price is not null and load is not null)
+select bidding_zone, cast(year(loc) as integer) as local_year,
+  case when sum(load) <> 0 then sum(price * load) / sum(load) end as weighted_price,
+  avg(price) as base_price, count(*) as n_pairs
+from p group by 1, 2
+"""
+
+MAX_DAY_SPREAD_SQL = _V + """, a as (
+select bidding_zone, ts,
+  avg(value) filter (where quantity = 'day_ahead_price') as price,
+  bool_or(quantity = 'day_ahead_price') as hp, bool_or(quantity = 'actual_load') as hl
+from v where quantity in ('day_ahead_price', 'actual_load') group by 1, 2),
+d as (select a.bidding_zone, cast(timezone(z.time_zone, a.ts) as date) as local_day,
+        max(price) - min(price) as spread
+      from a join z using (bidding_zone) where hp and hl and price is not null group by 1, 2)
+select bidding_zone, cast(year(local_day) as integer) as local_year, max(spread) as max_spread,
+  arg_min(local_day, (-spread, local_day)) as max_spread_day, count(*) as n_days
+from d group by 1, 2
+"""

@@ -142,3 +142,55 @@ with c as ({LOAD_MACRO_OBSERVATIONS_SQL})
 select ref_area as area_code, time_period as year, value as gdp from c
 where scenario = 'reference' and time_period > 2024
 """
+
+GDP_SERIES_SQL = f"""
+with c as ({LOAD_MACRO_OBSERVATIONS_SQL}),
+obs as (select ref_area as area_code, time_period as year, value as gdp from c
+        where scenario is null and time_period <= 2024),
+sc as (select distinct ref_area as area_code, scenario from c where scenario is not null),
+u as (select o.area_code, s.scenario, o.year, o.gdp from obs o join sc s using (area_code)
+      union all
+      select ref_area, scenario, time_period, value from c
+      where scenario is not null and time_period > 2024),
+w as (select *, last(gdp ignore nulls) over (partition by area_code, scenario order by year
+        rows between unbounded preceding and 1 preceding) as prev from u)
+select area_code, scenario, year, gdp,
+  case when gdp is not null and prev is not null and prev <> 0 then gdp / prev - 1 end
+    as gdp_growth,
+  case when year <= 2024 then 'history' else 'forecast' end as segment
+from w
+"""
+
+GDP_REVISIONS_SQL = """
+with g as (
+  select distinct ref_area, lower(trim(scenario)) as scenario, time_period, obs_value,
+    obs_value * power(10.0, unit_mult) as value, last_update
+  from macro_observations
+  where upper(trim(measure)) = 'GDP' and scenario is not null),
+r as (select ref_area, scenario, time_period, last_update,
+        arg_max_null(value, ((obs_value is not null), obs_value)) as value
+      from g group by 1, 2, 3, 4),
+k as (select *, row_number() over (partition by ref_area, scenario, time_period
+                                   order by last_update desc) as rn from r),
+t as (select ref_area, scenario, time_period,
+        max(value) filter (where rn = 1) as latest_value,
+        max(value) filter (where rn = 2) as previous_value, max(rn) as k
+      from k where rn <= 2 group by 1, 2, 3)
+select ref_area, scenario, time_period, latest_value, previous_value,
+  latest_value - previous_value as revision,
+  case when previous_value <> 0 then 100 * (latest_value - previous_value) / previous_value
+  end as pct_revision
+from t where k >= 2
+"""
+
+GDP_GROWTH_HISTORY_SQL = f"""
+with c as ({LOAD_MACRO_OBSERVATIONS_SQL}),
+o as (select ref_area as area_code, time_period as year, value as gdp from c
+      where scenario is null and time_period <= 2024),
+w as (select *, last(gdp ignore nulls) over (partition by area_code order by year
+        rows between unbounded preceding and 1 preceding) as prev from o)
+select area_code, year,
+  case when gdp is not null and prev is not null and prev <> 0 then gdp / prev - 1 end
+    as gdp_growth
+from w
+"""

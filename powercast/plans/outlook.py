@@ -276,3 +276,39 @@ def union_models(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _ln(c: str) -> str:
+    return f"case when {c} > 0 then ln({c}) end"
+
+
+def _designs_sql():
+    from powercast.plans.fx import ANNUAL_FX_SQL
+    from powercast.plans.macro import GDP_GROWTH_HISTORY_SQL
+    from powercast.plans.panel import ANNUAL_PANEL_SQL
+    activity = f"""
+with p as ({ANNUAL_PANEL_SQL}), g as ({GDP_GROWTH_HISTORY_SQL})
+select p.area_code, p.year, {_ln('production_index')} as ln_ipi, g.gdp_growth,
+  {_ln('gas_price')} as ln_gas, {_ln('co2_price')} as ln_co2,
+  cast(p.year >= 2022 as integer) as d_break
+from p left join g on g.area_code = p.area_code and g.year = p.year
+"""
+    coal = _ln("coal_price * r.fx")
+    price = f"""
+with p as ({ANNUAL_PANEL_SQL}), r as ({ANNUAL_FX_SQL})
+select p.area_code, p.year, {_ln('power_price')} as ln_price, {coal} as ln_coal,
+  {_ln('gas_price')} as ln_gas, {_ln('co2_price')} as ln_co2,
+  case when p.year >= 2022 then {coal} when {coal} is not null then 0.0 end as d_ln_coal
+from p left join r on r.year = p.year
+"""
+    bench = f"""
+with p as ({ANNUAL_PANEL_SQL}), r as ({ANNUAL_FX_SQL})
+select p.area_code, p.year, {_ln('power_demand')} as ln_demand, {_ln('power_price')} as ln_price,
+  {_ln('gas_price')} as ln_gas, {_ln('co2_price')} as ln_co2, {coal} as ln_coal,
+  {_ln('production_index')} as ln_ipi
+from p left join r on r.year = p.year
+"""
+    return activity, price, bench
+
+
+ACTIVITY_DESIGN_SQL, PRICE_DESIGN_SQL, BENCHMARK_DESIGN_SQL = _designs_sql()

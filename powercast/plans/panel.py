@@ -212,3 +212,35 @@ def correlation_matrix(panel: DataFrame) -> DataFrame:
     """Pairwise Pearson correlations of six measures per area."""
     from powercast.operators.descriptives import correlations
     return correlations(panel, CORR_MEASURES, ["area_code"])
+
+
+DESCRIBE_PANEL_SQL = f"""
+with p as ({ANNUAL_PANEL_SQL}),
+w as (select area_code, cast(year as double) as year, power_price, gas_price, co2_price,
+        coal_price, power_demand, production_index from p),
+l as (select * from w unpivot include nulls (v for column_name in (
+        year, power_price, gas_price, co2_price, coal_price, power_demand, production_index)))
+select area_code, column_name, count(v) as count, avg(v) as mean, stddev_samp(v) as std,
+  min(v) as min, quantile_cont(v, 0.25) as q25, quantile_cont(v, 0.5) as median,
+  quantile_cont(v, 0.75) as q75, max(v) as max
+from l group by 1, 2
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+with p as ({ANNUAL_PANEL_SQL}),
+l as (select * from (select area_code, year, power_demand, production_index, power_price,
+                            gas_price, co2_price, coal_price from p)
+      unpivot include nulls (v for col in (power_demand, production_index, power_price,
+                                           gas_price, co2_price, coal_price))),
+j as (select a.area_code, a.col as col_a, b.col as col_b, a.v as va, b.v as vb
+      from l a join l b on a.area_code = b.area_code and a.year = b.year),
+s as (select area_code, col_a, col_b,
+        count(*) filter (where va is not null and vb is not null) as n_pairs,
+        covar_pop(va, vb) as c,
+        var_pop(va) filter (where vb is not null) as v1,
+        var_pop(vb) filter (where va is not null) as v2
+      from j group by 1, 2, 3),
+r as (select *, case when n_pairs >= 2 and v1 > 0 and v2 > 0
+                     then greatest(least(c / sqrt(v1 * v2), 1.0), -1.0) end as corr from s)
+select area_code, col_a, col_b, corr, round_even(corr, 2) as corr_rounded, n_pairs from r
+"""

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from powercast import jobs
-from powercast.plans import flows, fx, grid, macro, panel
+from powercast.plans import flows, fx, grid, macro, outlook, panel
 from tests.oracle import assert_same_rows, duck
 
 CASES = {
@@ -30,6 +30,25 @@ CASES = {
     "net_exports": (jobs.net_exports, flows.NET_EXPORTS_SQL),
     "border_balance": (jobs.border_balance, flows.BORDER_BALANCE_SQL),
     "load_grid_readings": (jobs.load_grid_readings, grid.VALID_READINGS_SQL),
+    "scan_time_range": (jobs.scan_time_range, grid.SCAN_TIME_RANGE_SQL),
+    "net_position_annual": (jobs.net_position_annual, grid.NET_POSITION_ANNUAL_SQL),
+    "align_price_load": (jobs.align_price_load, grid.ALIGN_PRICE_LOAD_SQL),
+    "daily_zone_stats": (jobs.daily_zone_stats, grid.DAILY_ZONE_STATS_SQL),
+    "hourly_price_profile": (jobs.hourly_price_profile, grid.HOURLY_PRICE_PROFILE_SQL),
+    "negative_price_hours": (jobs.negative_price_hours, grid.NEGATIVE_PRICE_HOURS_SQL),
+    "resample_hourly": (jobs.resample_hourly, grid.RESAMPLE_HOURLY_SQL),
+    "late_arrival_report": (jobs.late_arrival_report, grid.LATE_ARRIVAL_REPORT_SQL),
+    "correction_audit": (jobs.correction_audit, grid.CORRECTION_AUDIT_SQL),
+    "completeness_report": (jobs.completeness_report, grid.COMPLETENESS_REPORT_SQL),
+    "load_weighted_price": (jobs.load_weighted_price, grid.LOAD_WEIGHTED_PRICE_SQL),
+    "max_day_spread": (jobs.max_day_spread, grid.MAX_DAY_SPREAD_SQL),
+    "describe_panel": (jobs.describe_panel, panel.DESCRIBE_PANEL_SQL),
+    "correlation_matrix": (jobs.correlation_matrix, panel.CORRELATION_MATRIX_SQL),
+    "gdp_series": (jobs.gdp_series, macro.GDP_SERIES_SQL),
+    "gdp_revisions": (jobs.gdp_revisions, macro.GDP_REVISIONS_SQL),
+    "activity_design": (jobs.activity_design, outlook.ACTIVITY_DESIGN_SQL),
+    "price_design": (jobs.price_design, outlook.PRICE_DESIGN_SQL),
+    "benchmark_design": (jobs.benchmark_design, outlook.BENCHMARK_DESIGN_SQL),
 }
 
 
