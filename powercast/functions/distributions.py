@@ -5,62 +5,57 @@ library that ships with Spark does.  ``reflect`` calls its static
 regularised incomplete beta and log-gamma functions on the JVM, so the
 inference columns stay in the JVM.  These expressions are evaluated on model
 rows (one per series and term), never on observation rows.
+
+Each function returns Spark SQL text over the SQL expressions it is given,
+so that a whole inference projection is parsed once (``F.expr``) instead of
+being assembled from thousands of small Column calls.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
-def _reflect(cls: str, method: str, *args: Column) -> Column:
-    return F.reflect(F.lit(cls), F.lit(method), *args).cast("double")
-
-
-def regularized_beta(x: Column, a: Column, b: Column) -> Column:
+def regularized_beta_sql(x: str, a: str, b: str) -> str:
     """I(x; a, b); NULL when any argument is NULL or out of range."""
-    ok = x.isNotNull() & a.isNotNull() & b.isNotNull() & (a > 0) & (b > 0) \
-        & (x >= 0) & (x <= 1)
-    return F.when(ok, _reflect(_BETA, "regularizedBeta", x.cast("double"),
-                               a.cast("double"), b.cast("double")))
+    return (f"(CASE WHEN ({x}) IS NOT NULL AND ({a}) > 0 AND ({b}) > 0 "
+            f"AND ({x}) >= 0 AND ({x}) <= 1 THEN CAST(reflect('{_BETA}', 'regularizedBeta', "
+            f"CAST({x} AS DOUBLE), CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) AS DOUBLE) END)")
 
 
-def log_gamma(x: Column) -> Column:
-    return F.when(x.isNotNull() & (x > 0), _reflect(_GAMMA, "logGamma", x.cast("double")))
+def log_gamma_sql(x: str) -> str:
+    return (f"(CASE WHEN ({x}) > 0 THEN CAST(reflect('{_GAMMA}', 'logGamma', "
+            f"CAST({x} AS DOUBLE)) AS DOUBLE) END)")
 
 
-def t_two_sided_p(t: Column, dof: Column) -> Column:
+def t_two_sided_p_sql(t: str, dof: str) -> str:
     """Two-sided p-value of a t statistic with ``dof`` degrees of freedom."""
-    v = dof.cast("double")
-    return F.when(t.isNotNull() & (v > 0),
-                  regularized_beta(v / (v + t * t), v / 2, F.lit(0.5)))
+    v = f"CAST({dof} AS DOUBLE)"
+    x = f"{v} / ({v} + ({t}) * ({t}))"
+    return f"(CASE WHEN ({t}) IS NOT NULL AND {v} > 0 THEN {regularized_beta_sql(x, f'{v} / 2', '0.5D')} END)"
 
 
-def f_upper_tail(f: Column, d1: Column, d2: Column) -> Column:
+def f_upper_tail_sql(f: str, d1: str, d2: str) -> str:
     """P(F > f) for an F law with (d1, d2) degrees of freedom."""
-    a, b = d1.cast("double"), d2.cast("double")
-    return F.when(f.isNotNull() & (f >= 0) & (a > 0) & (b > 0),
-                  regularized_beta(b / (b + a * f), b / 2, a / 2))
+    a, b = f"CAST({d1} AS DOUBLE)", f"CAST({d2} AS DOUBLE)"
+    x = f"{b} / ({b} + {a} * ({f}))"
+    return (f"(CASE WHEN ({f}) >= 0 AND {a} > 0 AND {b} > 0 "
+            f"THEN {regularized_beta_sql(x, f'{b} / 2', f'{a} / 2')} END)")
 
 
-def chi2_2df_upper_tail(x: Column) -> Column:
+def chi2_2df_upper_tail_sql(x: str) -> str:
     """P(X > x) for a chi-square law with 2 degrees of freedom."""
-    return F.exp(-x / 2)
+    return f"exp(-({x}) / 2)"
 
 
-def _t_density(t: Column, v: Column) -> Column:
-    return F.exp(log_gamma((v + 1) / 2) - log_gamma(v / 2) - 0.5 * F.log(v * F.lit(math.pi))
-                 - (v + 1) / 2 * F.log1p(t * t / v))
-
-
-def with_t_quantile(df: DataFrame, dof: str, out: str, prob: float = 0.975,
-                    iterations: int = 8) -> DataFrame:
-    """Add the ``prob`` quantile of Student's t with ``dof`` degrees of freedom.
+def t_quantile_sql(dof: str, prob: float = 0.975, iterations: int = 8) -> str:
+    """The ``prob`` quantile of Student's t with ``dof`` degrees of freedom.
 
     Newton's method on the upper tail inside one higher-order ``aggregate``,
     so the expression does not grow with the number of steps.  It starts
@@ -70,16 +65,22 @@ def with_t_quantile(df: DataFrame, dof: str, out: str, prob: float = 0.975,
     """
     z = _normal_quantile(prob)
     alpha = 1.0 - prob
-    v = F.col(dof).cast("double")
-    start = (F.lit(z) + (z ** 3 + z) / (4 * v) + (5 * z ** 5 + 16 * z ** 3 + 3 * z) / (96 * v * v)
-             + (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / (384 * v * v * v))
+    v = f"CAST({dof} AS DOUBLE)"
+    start = (f"({z!r}D + {z ** 3 + z!r}D / (4 * {v}) "
+             f"+ {5 * z ** 5 + 16 * z ** 3 + 3 * z!r}D / (96 * {v} * {v}) "
+             f"+ {3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z!r}D / (384 * {v} * {v} * {v}))")
+    tail = f"0.5D * {regularized_beta_sql(f'{v} / ({v} + t * t)', f'{v} / 2', '0.5D')}"
+    dens = (f"exp({log_gamma_sql(f'({v} + 1) / 2')} - {log_gamma_sql(f'{v} / 2')} "
+            f"- 0.5D * ln({v} * {math.pi!r}D) - ({v} + 1) / 2 * ln(1 + t * t / {v}))")
+    newton = (f"aggregate(sequence(1, {iterations}), {start}, "
+              f"(t, i) -> t + ({tail} - {alpha!r}D) / {dens})")
+    return f"(CASE WHEN {v} >= 1 THEN {newton} END)"
 
-    def step(t: Column, _: Column) -> Column:
-        tail = 0.5 * regularized_beta(v / (v + t * t), v / 2, F.lit(0.5))
-        return t + (tail - alpha) / _t_density(t, v)
 
-    newton = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), start, step)
-    return df.withColumn(out, F.when(v >= 1, newton))
+def with_t_quantile(df: DataFrame, dof: str, out: str, prob: float = 0.975,
+                    iterations: int = 8) -> DataFrame:
+    """Add the ``prob`` quantile of Student's t with ``dof`` degrees of freedom."""
+    return df.withColumn(out, F.expr(t_quantile_sql(f"`{dof}`", prob, iterations)))
 
 
 def _normal_quantile(p: float) -> float:

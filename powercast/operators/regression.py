@@ -4,8 +4,8 @@ One ``groupBy(keys)`` reduces every series to its count, means and the upper
 triangle of the population covariance matrix of (regressors, target).  The
 state per series is O(p^2) however many rows it has, the reduction is
 combined map-side, and no observation ever leaves the executors.  The normal
-equations are then solved with the sweep operator (Goodnight, 1979), one
-projection per regressor, on the one-row-per-series moments table.
+equations are then solved with the sweep operator (Goodnight, 1979) on the
+one-row-per-series moments table, inside one higher-order ``aggregate``.
 
 Sweeping pivot ``k`` of a symmetric matrix ``A`` with ``D = A[k,k]``::
 
@@ -20,10 +20,15 @@ The model table has one row per series: ``keys``, ``n_obs``, ``n_dropped``,
 ``status`` ('ok', 'insufficient', 'singular'), ``df_resid``, ``ssr``, ``tss``,
 ``coef__<term>``, ``se__<term>`` for the terms ``const`` and each regressor,
 and ``xtx`` (the uncentred ``X'X / n`` with the ones column, row-major).
+
+Projections are written as Spark SQL text and parsed once per column: the
+same plan as the equivalent Column calls, built without thousands of round
+trips between Python and the JVM.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -34,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from powercast.functions.distributions import (
-    chi2_2df_upper_tail, f_upper_tail, t_two_sided_p, with_t_quantile)
+    chi2_2df_upper_tail_sql, f_upper_tail_sql, t_quantile_sql, t_two_sided_p_sql)
 
 CONST = "const"
 TERM_STATS = ("estimate", "std_error", "t_value", "p_value", "ci_low", "ci_high")
@@ -44,16 +49,23 @@ def terms_of(regressors: Sequence[str]) -> list[str]:
     return [CONST, *regressors]
 
 
-def _a(i: int, j: int) -> str:
-    return f"_a_{min(i, j)}_{max(i, j)}"
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sel(df: DataFrame, exprs: Sequence[str]) -> DataFrame:
+    return df.select(*[F.expr(e) for e in exprs])
+
+
+def complete_rows_sql(target: str, regressors: Sequence[str]) -> str:
+    return "(" + " AND ".join(f"{q(c)} IS NOT NULL AND NOT isnan({q(c)})"
+                              for c in [target, *regressors]) + ")"
 
 
 def complete_rows(target: str, regressors: Sequence[str]) -> Column:
     """True where the target and every regressor are present and not NaN."""
-    cond = F.lit(True)
-    for c in [target, *regressors]:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return cond
+    return F.expr(complete_rows_sql(target, regressors))
 
 
 def fit_ols(design: DataFrame, target: str, regressors: Sequence[str],
@@ -69,88 +81,80 @@ def fit_ols(design: DataFrame, target: str, regressors: Sequence[str],
     keys, regs = list(keys), list(regressors)
     p = len(regs)
     size = p + 1                            # regressors, then the target
-    names = regs + [target]
-    ok = complete_rows(target, regs)
-    masked = [F.when(ok, F.col(c).cast("double")) for c in names]
-
-    aggs = [F.count(F.lit(1)).alias("_n_rows"),
-            F.count(F.when(ok, F.lit(1))).alias("_n")]
-    aggs += [F.avg(masked[j]).alias(f"_m_{j}") for j in range(size)]
-    aggs += [F.covar_pop(masked[i], masked[j]).alias(_a(i, j))
+    ok = complete_rows_sql(target, regs)
+    xs = [f"(CASE WHEN {ok} THEN CAST({q(c)} AS DOUBLE) END)" for c in [*regs, target]]
+
+    aggs = ["count(1) AS _n_rows", f"count(CASE WHEN {ok} THEN 1 END) AS _n"]
+    aggs += [f"avg({xs[j]}) AS _m_{j}" for j in range(size)]
+    aggs += [f"covar_pop({xs[i]}, {xs[j]}) AS _c_{i}_{j}"
              for i in range(size) for j in range(i, size)]
     grouped = design.groupBy(*keys) if keys else design.groupBy()
-    mom = grouped.agg(*aggs)
+    mom = grouped.agg(*[F.expr(a) for a in aggs])
+
+    def c(i: int, j: int) -> str:
+        return f"_c_{min(i, j)}_{max(i, j)}"
 
     # The covariance matrix as a row-major array, swept once per regressor
-    # inside one higher-order ``aggregate`` so that the plan stays one
-    # projection however many regressors there are.
-    cov = F.array(*[F.col(_a(i, j)) for i in range(size) for j in range(size)])
-    diag = F.array(*[F.col(_a(k, k)) for k in range(size)])
-
-    def sweep(acc: Column, k: Column) -> Column:
-        a = acc["a"]
-        piv = a[k * size + k]
-
-        def cell(idx: Column) -> Column:
-            i, j = F.floor(idx / size).cast("int"), (idx % size).cast("int")
-            return (F.when((i == k) & (j == k), F.try_divide(F.lit(-1.0), piv))
-                    .when(i == k, F.try_divide(a[k * size + j], piv))
-                    .when(j == k, F.try_divide(a[i * size + k], piv))
-                    .otherwise(a[idx] - F.try_divide(a[i * size + k] * a[k * size + j], piv)))
-        bad = piv.isNull() | (piv <= 0) | (piv <= F.lit(tol) * acc["d"][k])
-        return F.struct(F.transform(F.sequence(F.lit(0), F.lit(size * size - 1)), cell).alias("a"),
-                        acc["d"].alias("d"), (acc["singular"] | bad).alias("singular"))
-
-    start = F.struct(cov.alias("a"), diag.alias("d"), F.lit(False).alias("singular"))
-    swept = F.aggregate(F.sequence(F.lit(0), F.lit(p - 1)), start, sweep) if p else start
-    base = [*keys, "_n_rows", "_n", *[f"_m_{j}" for j in range(size)], cov.alias("_c")]
-    mom = mom.select(*base, swept.alias("_s"))
-
-    def sw(i: int, j: int) -> Column:
-        return F.col("_s.a")[i * size + j]
-
-    n = F.col("_n").cast("double")
-    v = F.col("_n") - size
-    status = (F.when(v < 1, F.lit("insufficient"))
-              .when(F.col("_s.singular"), F.lit("singular"))
-              .otherwise(F.lit("ok")))
+    # inside one higher-order aggregate: the plan stays one projection.
+    cov = "array(" + ", ".join(c(i, j) for i in range(size) for j in range(size)) + ")"
+    diag = "array(" + ", ".join(c(k, k) for k in range(size)) + ")"
+    i, j = f"CAST(floor(idx / {size}) AS INT)", f"CAST(idx % {size} AS INT)"
+    piv = f"acc.a[k * {size} + k]"
+    cell = (f"CASE WHEN {i} = k AND {j} = k THEN try_divide(-1.0D, {piv}) "
+            f"WHEN {i} = k THEN try_divide(acc.a[k * {size} + {j}], {piv}) "
+            f"WHEN {j} = k THEN try_divide(acc.a[{i} * {size} + k], {piv}) "
+            f"ELSE acc.a[idx] - try_divide(acc.a[{i} * {size} + k] * "
+            f"acc.a[k * {size} + {j}], {piv}) END")
+    bad = f"({piv} IS NULL OR {piv} <= 0 OR {piv} <= {tol!r}D * acc.d[k])"
+    step = (f"named_struct('a', transform(sequence(0, {size * size - 1}), idx -> {cell}), "
+            f"'d', acc.d, 's', acc.s OR {bad})")
+    start = f"named_struct('a', {cov}, 'd', {diag}, 's', false)"
+    swept = (f"aggregate(sequence(0, {p - 1}), {start}, (acc, k) -> {step})" if p else start)
+    base = [*[q(k) for k in keys], "_n_rows", "_n", *[f"_m_{j}" for j in range(size)],
+            f"{cov} AS _c", f"{swept} AS _s"]
+    mom = _sel(mom, base)
+
+    def sw(i: int, j: int) -> str:
+        return f"_s.a[{i * size + j}]"
+
+    n = "CAST(_n AS DOUBLE)"
+    v = f"(_n - {size})"
+    status = (f"(CASE WHEN {v} < 1 THEN 'insufficient' WHEN _s.s THEN 'singular' "
+              f"ELSE 'ok' END)")
+    keep = f"{status} = 'ok'"
     slopes = [sw(j, p) for j in range(p)]
-    ssr = n * F.greatest(sw(p, p), F.lit(0.0))
-    tss = n * F.col("_c")[p * size + p]
-    b0 = F.col(f"_m_{p}")
-    for j in range(p):
-        b0 = b0 - F.col(f"_m_{j}") * slopes[j]
-    quad = F.lit(0.0)
-    for i in range(p):
-        for j in range(p):
-            quad = quad - F.col(f"_m_{i}") * F.col(f"_m_{j}") * sw(i, j)
-    s2 = F.try_divide(ssr, v.cast("double"))
-    ses = [F.sqrt(s2 * (F.lit(1.0) + quad) / n)] + [F.sqrt(-s2 * sw(j, j) / n) for j in range(p)]
+    ssr = f"({n} * greatest({sw(p, p)}, 0.0D))"
+    tss = f"({n} * _c[{p * size + p}])"
+    b0 = f"(_m_{p}" + "".join(f" - _m_{j} * {slopes[j]}" for j in range(p)) + ")"
+    quad = "(0.0D" + "".join(f" - _m_{i} * _m_{j} * {sw(i, j)}"
+                             for i in range(p) for j in range(p)) + ")"
+    s2 = f"try_divide({ssr}, CAST({v} AS DOUBLE))"
+    ses = [f"sqrt({s2} * (1.0D + {quad}) / {n})"] + [f"sqrt(-{s2} * {sw(j, j)} / {n})"
+                                                     for j in range(p)]
     coefs = [b0] + slopes
 
-    # Uncentred X'X / n with the ones column: [[1, m'], [m, C + m m']].
-    def xtx(i: int, j: int) -> Column:
+    def xtx(i: int, j: int) -> str:
+        # Uncentred X'X / n with the ones column: [[1, m'], [m, C + m m']].
         if i == 0 and j == 0:
-            return F.lit(1.0)
+            return "1.0D"
         if i == 0 or j == 0:
-            return F.col(f"_m_{max(i, j) - 1}")
+            return f"_m_{max(i, j) - 1}"
         a, b = i - 1, j - 1
-        return F.col("_c")[a * size + b] + F.col(f"_m_{a}") * F.col(f"_m_{b}")
+        return f"_c[{a * size + b}] + _m_{a} * _m_{b}"
 
-    keep = status == "ok"
     terms = terms_of(regs)
-    return mom.select(
-        *keys,
-        F.col("_n").cast("int").alias("n_obs"),
-        (F.col("_n_rows") - F.col("_n")).cast("int").alias("n_dropped"),
-        status.alias("status"),
-        v.cast("int").alias("df_resid"),
-        F.when(keep, ssr).alias("ssr"),
-        F.when(keep, tss).alias("tss"),
-        F.col(f"_m_{p}").alias("mean_y"),
-        *[F.when(keep, c).alias(f"coef__{t}") for c, t in zip(coefs, terms)],
-        *[F.when(keep, c).alias(f"se__{t}") for c, t in zip(ses, terms)],
-        F.array(*[xtx(i, j) for i in range(size) for j in range(size)]).alias("xtx"))
+    out = [*[q(k) for k in keys],
+           "CAST(_n AS INT) AS n_obs",
+           "CAST(_n_rows - _n AS INT) AS n_dropped",
+           f"{status} AS status",
+           f"CAST({v} AS INT) AS df_resid",
+           f"CASE WHEN {keep} THEN {ssr} END AS ssr",
+           f"CASE WHEN {keep} THEN {tss} END AS tss",
+           f"_m_{p} AS mean_y",
+           *[f"CASE WHEN {keep} THEN {e} END AS {q('coef__' + t)}" for e, t in zip(coefs, terms)],
+           *[f"CASE WHEN {keep} THEN {e} END AS {q('se__' + t)}" for e, t in zip(ses, terms)],
+           "array(" + ", ".join(xtx(i, j) for i in range(size) for j in range(size)) + ") AS xtx"]
+    return _sel(mom, out)
 
 
 def model_terms(model: DataFrame, regressors: Sequence[str], keys: Sequence[str] = (),
@@ -161,29 +165,26 @@ def model_terms(model: DataFrame, regressors: Sequence[str], keys: Sequence[str]
     Statistics are NULL unless the series' status is 'ok'.
     """
     keys, terms = list(keys), terms_of(regressors)
-    m = with_t_quantile(model, "df_resid", "_tq", prob)
-    rows = F.array(*[F.struct(F.lit(t).alias("term"),
-                              F.col(f"coef__{t}").alias("estimate"),
-                              F.col(f"se__{t}").alias("std_error")) for t in terms])
-    long = m.select(*keys, "n_obs", "n_dropped", "status", "df_resid", "_tq",
-                    F.inline(rows))
-    tv = F.try_divide(F.col("estimate"), F.col("std_error"))
-    ok = F.col("status") == "ok"
-    long = long.withColumn("t_value", F.when(ok, tv))
-    return long.select(
-        *keys, "term", "estimate", "std_error", "t_value",
-        F.when(ok, t_two_sided_p(F.col("t_value"), F.col("df_resid"))).alias("p_value"),
-        F.when(ok, F.col("estimate") - F.col("_tq") * F.col("std_error")).alias("ci_low"),
-        F.when(ok, F.col("estimate") + F.col("_tq") * F.col("std_error")).alias("ci_high"),
-        "n_obs", "n_dropped", "status")
-
-
-def linear_predictor(regressors: Sequence[str]) -> Column:
+    kq = [q(k) for k in keys]
+    rows = "array(" + ", ".join(
+        f"named_struct('term', '{t}', 'estimate', {q('coef__' + t)}, "
+        f"'std_error', {q('se__' + t)})" for t in terms) + ")"
+    m = _sel(model, [*kq, "n_obs", "n_dropped", "status", "df_resid",
+                     f"{t_quantile_sql('df_resid', prob)} AS _tq", f"inline({rows})"])
+    ok = "status = 'ok'"
+    tv = "try_divide(estimate, std_error)"
+    return _sel(m, [
+        *kq, "term", "estimate", "std_error", f"CASE WHEN {ok} THEN {tv} END AS t_value",
+        f"CASE WHEN {ok} THEN {t_two_sided_p_sql(tv, 'df_resid')} END AS p_value",
+        f"CASE WHEN {ok} THEN estimate - _tq * std_error END AS ci_low",
+        f"CASE WHEN {ok} THEN estimate + _tq * std_error END AS ci_high",
+        "n_obs", "n_dropped", "status"])
+
+
+def linear_predictor_sql(regressors: Sequence[str]) -> str:
     """``coef__const + sum(coef__x * x)`` over the columns of a scored row."""
-    e = F.col(f"coef__{CONST}")
-    for r in regressors:
-        e = e + F.col(f"coef__{r}") * F.col(r)
-    return e
+    return "(" + q(f"coef__{CONST}") + "".join(
+        f" + {q('coef__' + r)} * {q(r)}" for r in regressors) + ")"
 
 
 def predict(rows: DataFrame, model: DataFrame, regressors: Sequence[str], out: str,
@@ -202,32 +203,28 @@ def predict(rows: DataFrame, model: DataFrame, regressors: Sequence[str], out: s
         joined = rows.join(m, on=keys, how="left")
     else:
         joined = rows.crossJoin(F.broadcast(m))
-    pred = linear_predictor(regressors)
+    pred = linear_predictor_sql(regressors)
     if require_status:
-        pred = F.when(F.col("_model_status") == "ok", pred)
-    return joined.withColumn(out, pred).drop("_model_status", *coef_cols)
+        pred = f"CASE WHEN _model_status = 'ok' THEN {pred} END"
+    return joined.withColumn(out, F.expr(pred)).drop("_model_status", *coef_cols)
 
 
 def fit_statistics(model: DataFrame, n_regressors: int, keys: Sequence[str] = ()) -> DataFrame:
     """Per series: n_obs, df_model, df_resid, r2, adj_r2, F and its p-value,
     log-likelihood, AIC and BIC.  NULL where undefined (e.g. TSS = 0)."""
     p = n_regressors
-    n = F.col("n_obs").cast("double")
-    v = F.col("df_resid").cast("double")
-    r2 = F.when(F.col("tss") > 0, F.lit(1.0) - F.col("ssr") / F.col("tss"))
-    m = model.select(*keys, "n_obs", "df_resid", "ssr", "status", r2.alias("r2"))
-    adj = F.lit(1.0) - (F.lit(1.0) - F.col("r2")) * (n - 1) / v
-    fval = F.try_divide(F.col("r2") / p, (F.lit(1.0) - F.col("r2")) / v)
-    ll = F.when(F.col("ssr") > 0,
-                -n / 2 * (F.log(F.lit(2 * 3.141592653589793) * F.col("ssr") / n) + 1))
-    m = m.select("*", adj.alias("adj_r2"), fval.alias("f_value"), ll.alias("log_lik"))
-    return m.select(
-        *keys, "n_obs", F.lit(p).alias("df_model"), "df_resid", "r2", "adj_r2", "f_value",
-        f_upper_tail(F.col("f_value"), F.lit(p), F.col("df_resid")).alias("f_p_value"),
-        "log_lik",
-        (F.lit(2.0 * (p + 1)) - 2 * F.col("log_lik")).alias("aic"),
-        (F.lit(p + 1.0) * F.log(n) - 2 * F.col("log_lik")).alias("bic"),
-        "status")
+    kq = [q(k) for k in keys]
+    n, v = "CAST(n_obs AS DOUBLE)", "CAST(df_resid AS DOUBLE)"
+    m = _sel(model, [*kq, "n_obs", "df_resid", "ssr", "status",
+                     "CASE WHEN tss > 0 THEN 1.0D - ssr / tss END AS r2"])
+    fval = f"try_divide(r2 / {p}, (1.0D - r2) / {v})"
+    ll = f"CASE WHEN ssr > 0 THEN -{n} / 2 * (ln({2 * math.pi!r}D * ssr / {n}) + 1) END"
+    m = _sel(m, ["*", f"1.0D - (1.0D - r2) * ({n} - 1) / {v} AS adj_r2",
+                 f"{fval} AS f_value", f"{ll} AS log_lik"])
+    return _sel(m, [*kq, "n_obs", f"{p} AS df_model", "df_resid", "r2", "adj_r2", "f_value",
+                    f"{f_upper_tail_sql('f_value', str(p), 'df_resid')} AS f_p_value",
+                    "log_lik", f"{2.0 * (p + 1)!r}D - 2 * log_lik AS aic",
+                    f"{p + 1.0!r}D * ln({n}) - 2 * log_lik AS bic", "status"])
 
 
 def residual_diagnostics(resid: DataFrame, keys: Sequence[str], order: str,
@@ -240,52 +237,49 @@ def residual_diagnostics(resid: DataFrame, keys: Sequence[str], order: str,
     residuals are ordered within their own task.
     """
     keys = list(keys)
+    kq = [q(k) for k in keys]
     w = Window.partitionBy(*keys).orderBy(order)
     e = F.col(residual)
     d = resid.select(*keys, e.alias("_e"), (e - F.lag(e).over(w)).alias("_de"))
     # Spark's skewness and kurtosis are population moment ratios computed
     # with numerically stable central-moment updates; kurtosis is excess.
-    s = d.groupBy(*keys).agg(
-        F.count("_e").alias("n_obs"),
-        F.sum(F.col("_e") * F.col("_e")).alias("_see"),
-        F.sum(F.col("_de") * F.col("_de")).alias("_sdd"),
-        F.var_pop("_e").alias("_m2"),
-        F.skewness("_e").alias("_skew"),
-        F.kurtosis("_e").alias("_exkurt"))
-    pos = F.col("_m2") > 0
-    s = s.select(*keys, "n_obs", "_see", "_sdd", F.when(pos, F.col("_skew")).alias("skew"),
-                 F.when(pos, F.col("_exkurt") + 3).alias("kurtosis"))
-    n = F.col("n_obs").cast("double")
-    jb = n / 6 * (F.col("skew") ** 2 + (F.col("kurtosis") - 3) ** 2 / 4)
-    s = s.select("*", jb.alias("jb"), _omnibus(F.col("skew"), F.col("kurtosis"), n).alias("omnibus"))
-    return s.select(
-        *keys, F.col("n_obs").cast("int").alias("n_obs"), "skew", "kurtosis", "jb",
-        chi2_2df_upper_tail(F.col("jb")).alias("jb_p_value"),
-        "omnibus", chi2_2df_upper_tail(F.col("omnibus")).alias("omnibus_p_value"),
-        F.when(F.col("_see") > 0, F.col("_sdd") / F.col("_see")).alias("dw"))
-
-
-def _omnibus(skew: Column, kurt: Column, n: Column) -> Column:
+    s = d.groupBy(*keys).agg(*[F.expr(x) for x in [
+        "count(_e) AS n_obs", "sum(_e * _e) AS _see", "sum(_de * _de) AS _sdd",
+        "var_pop(_e) AS _m2", "skewness(_e) AS _skew", "kurtosis(_e) AS _exkurt"]])
+    s = _sel(s, [*kq, "n_obs", "_see", "_sdd", "CASE WHEN _m2 > 0 THEN _skew END AS skew",
+                 "CASE WHEN _m2 > 0 THEN _exkurt + 3 END AS kurtosis"])
+    n = "CAST(n_obs AS DOUBLE)"
+    s = _sel(s, ["*", f"{n} / 6 * (skew * skew + (kurtosis - 3) * (kurtosis - 3) / 4) AS jb",
+                 f"{_omnibus_sql('skew', 'kurtosis', n)} AS omnibus"])
+    return _sel(s, [
+        *kq, "CAST(n_obs AS INT) AS n_obs", "skew", "kurtosis", "jb",
+        f"{chi2_2df_upper_tail_sql('jb')} AS jb_p_value", "omnibus",
+        f"{chi2_2df_upper_tail_sql('omnibus')} AS omnibus_p_value",
+        "CASE WHEN _see > 0 THEN _sdd / _see END AS dw"])
+
+
+def _omnibus_sql(skew: str, kurt: str, n: str) -> str:
     """K2 = Z1^2 + Z2^2 of D'Agostino and Pearson (1973); NULL if n < 8."""
-    y = skew * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
-    beta2 = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = F.sqrt(2 * (beta2 - 1)) - 1
-    delta = 1 / F.sqrt(F.log(F.sqrt(w2)))
-    alpha = F.sqrt(2 / (w2 - 1))
-    ya = y / alpha
-    z1 = delta * F.log(ya + F.sqrt(ya * ya + 1))
-    e = 3 * (n - 1) / (n + 1)
-    var = 24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (kurt - e) / F.sqrt(var)
-    sqrtbeta1 = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(
-        6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6 + 8 / sqrtbeta1 * (2 / sqrtbeta1 + F.sqrt(1 + 4 / (sqrtbeta1 * sqrtbeta1)))
-    term1 = 1 - 2 / (9 * a)
-    denom = 1 + x * F.sqrt(2 / (a - 4))
-    inner = (1 - 2 / a) / denom
-    cbrt = F.when(denom == 0, None).otherwise(F.signum(inner) * F.pow(F.abs(inner), 1.0 / 3))
-    z2 = (term1 - cbrt) / F.sqrt(2 / (9 * a))
-    return F.when((n >= 8) & skew.isNotNull() & kurt.isNotNull(), z1 * z1 + z2 * z2)
+    y = f"({skew} * sqrt(({n} + 1) * ({n} + 3) / (6 * ({n} - 2))))"
+    beta2 = (f"(3 * ({n} * {n} + 27 * {n} - 70) * ({n} + 1) * ({n} + 3) / "
+             f"(({n} - 2) * ({n} + 5) * ({n} + 7) * ({n} + 9)))")
+    w2 = f"(sqrt(2 * ({beta2} - 1)) - 1)"
+    delta = f"(1 / sqrt(ln(sqrt({w2}))))"
+    alpha = f"sqrt(2 / ({w2} - 1))"
+    ya = f"({y} / {alpha})"
+    z1 = f"({delta} * ln({ya} + sqrt({ya} * {ya} + 1)))"
+    e = f"(3 * ({n} - 1) / ({n} + 1))"
+    var = f"(24 * {n} * ({n} - 2) * ({n} - 3) / (({n} + 1) * ({n} + 1) * ({n} + 3) * ({n} + 5)))"
+    x = f"(({kurt} - {e}) / sqrt({var}))"
+    sb1 = (f"(6 * ({n} * {n} - 5 * {n} + 2) / (({n} + 7) * ({n} + 9)) * "
+           f"sqrt(6 * ({n} + 3) * ({n} + 5) / ({n} * ({n} - 2) * ({n} - 3))))")
+    a = f"(6 + 8 / {sb1} * (2 / {sb1} + sqrt(1 + 4 / ({sb1} * {sb1}))))"
+    denom = f"(1 + {x} * sqrt(2 / ({a} - 4)))"
+    inner = f"((1 - 2 / {a}) / {denom})"
+    cbrt = f"(CASE WHEN {denom} <> 0 THEN signum({inner}) * pow(abs({inner}), 1.0D / 3) END)"
+    z2 = f"((1 - 2 / (9 * {a}) - {cbrt}) / sqrt(2 / (9 * {a})))"
+    return (f"(CASE WHEN {n} >= 8 AND {skew} IS NOT NULL AND {kurt} IS NOT NULL "
+            f"THEN {z1} * {z1} + {z2} * {z2} END)")
 
 
 @F.pandas_udf(T.DoubleType())

@@ -263,6 +263,15 @@ class Chain:
     def residual_diagnostics(self, spec: ModelSpec) -> DataFrame:
         return residual_diagnostics(self.fitted(spec), ["area_code"], "year")
 
+    def stacked_fitted(self, specs) -> DataFrame:
+        """Fitted rows of several models, tagged with the model name."""
+        return union_models([tag_model(self.fitted(s), s) for s in specs])
+
+    def stacked_diagnostics(self, specs) -> DataFrame:
+        """Residual diagnostics of several models in one window and aggregate,
+        keyed by (model, area_code)."""
+        return residual_diagnostics(self.stacked_fitted(specs), ["model", "area_code"], "year")
+
     def condition(self, spec: ModelSpec) -> DataFrame:
         return condition_numbers(self.model(spec), ["area_code"])
 

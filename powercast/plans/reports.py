@@ -23,7 +23,7 @@ def model_coefficients(chain: Chain, spec: ModelSpec) -> DataFrame:
 
 
 def ols_fitted(chain: Chain) -> DataFrame:
-    return union_models([tag_model(chain.fitted(s), s) for s in CHAINED_MODELS])
+    return chain.stacked_fitted(CHAINED_MODELS)
 
 
 def ols_fit_statistics(chain: Chain) -> DataFrame:
@@ -31,14 +31,11 @@ def ols_fit_statistics(chain: Chain) -> DataFrame:
 
 
 def residual_normality(chain: Chain) -> DataFrame:
-    parts = [tag_model(chain.residual_diagnostics(s).drop("dw"), s) for s in CHAINED_MODELS]
-    return union_models(parts)
+    return chain.stacked_diagnostics(CHAINED_MODELS).drop("dw")
 
 
 def durbin_watson(chain: Chain) -> DataFrame:
-    parts = [tag_model(chain.residual_diagnostics(s).select("area_code", "dw"), s)
-             for s in CHAINED_MODELS]
-    return union_models(parts)
+    return chain.stacked_diagnostics(CHAINED_MODELS).select("model", "area_code", "dw")
 
 
 def condition_number(chain: Chain) -> DataFrame:
@@ -47,26 +44,27 @@ def condition_number(chain: Chain) -> DataFrame:
 
 def model_report(chain: Chain) -> DataFrame:
     """Every model's coefficients, fit statistics and diagnostics as one long
-    table of (model, area_code, term, statistic, value)."""
-    parts = []
-    for s in ALL_MODELS:
-        coef = chain.terms(s).unpivot(["area_code", "term"], list(TERM_STATS), "statistic",
-                                      "value")
-        parts.append(tag_model(coef, s))
-        stats = chain.fit_statistics(s).select(
-            "area_code", F.col("n_obs").cast("double").alias("n_obs"), "r2", "adj_r2",
-            "f_value", "f_p_value", "log_lik", "aic", "bic")
-        diag = chain.residual_diagnostics(s).select(
-            "area_code", "dw", "skew", "kurtosis", "jb", "jb_p_value", "omnibus",
-            "omnibus_p_value")
-        cond = chain.condition(s).select("area_code", "cond")
-        level = stats.join(diag, on="area_code", how="left").join(cond, on="area_code",
-                                                                   how="left")
-        long = level.unpivot(["area_code"], list(MODEL_LEVEL_STATS), "statistic", "value")
-        parts.append(tag_model(long.select("area_code", F.lit("").alias("term"),
-                                           "statistic", "value"), s))
-    return union_models([p.select("model", "area_code", "term", "statistic", "value")
-                         for p in parts])
+    table of (model, area_code, term, statistic, value).
+
+    Model-level rows are built once for all models: the fit statistics and
+    condition numbers are projections of the model tables, and the residual
+    diagnostics run as one window and aggregate over the stacked residuals.
+    """
+    coef = union_models([tag_model(chain.terms(s), s) for s in ALL_MODELS]).unpivot(
+        ["model", "area_code", "term"], list(TERM_STATS), "statistic", "value")
+    stats = union_models([tag_model(chain.fit_statistics(s), s) for s in ALL_MODELS]).select(
+        "model", "area_code", F.col("n_obs").cast("double").alias("n_obs"), "r2", "adj_r2",
+        "f_value", "f_p_value", "log_lik", "aic", "bic")
+    diag = chain.stacked_diagnostics(ALL_MODELS).select(
+        "model", "area_code", "dw", "skew", "kurtosis", "jb", "jb_p_value", "omnibus",
+        "omnibus_p_value")
+    cond = union_models([tag_model(chain.condition(s), s) for s in ALL_MODELS]).select(
+        "model", "area_code", "cond")
+    level = stats.join(diag, on=["model", "area_code"], how="left").join(
+        cond, on=["model", "area_code"], how="left")
+    long = level.unpivot(["model", "area_code"], list(MODEL_LEVEL_STATS), "statistic", "value")
+    return coef.select("model", "area_code", "term", "statistic", "value").unionByName(
+        long.select("model", "area_code", F.lit("").alias("term"), "statistic", "value"))
 
 
 def elasticities(chain: Chain, areas: DataFrame) -> DataFrame:

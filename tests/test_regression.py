@@ -57,9 +57,9 @@ def test_t_inference_values(spark):
     # 0.975 quantile is 2.446912.
     from pyspark.sql import functions as F
 
-    from powercast.functions.distributions import t_two_sided_p, with_t_quantile
+    from powercast.functions.distributions import t_two_sided_p_sql, with_t_quantile
     df = spark.createDataFrame([(1.369, 6), (2.785, 7), (0.0, 3), (5.0, 1)], "t double, v int")
-    out = with_t_quantile(df.withColumn("p", t_two_sided_p(F.col("t"), F.col("v"))), "v", "q")
+    out = with_t_quantile(df.withColumn("p", F.expr(t_two_sided_p_sql("t", "v"))), "v", "q")
     r = {row.v: row for row in out.collect()}
     assert r[6].p == pytest.approx(0.220, abs=5e-4)
     assert r[7].p == pytest.approx(0.027, abs=5e-4)
