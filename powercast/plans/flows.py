@@ -16,10 +16,12 @@ def load_border_flows(raw: DataFrame) -> DataFrame:
     """One row per flow record with trimmed codes, a normalised direction
     ('Export', 'Import' or NULL) and a flag for monthly physical flows.
 
-    Repeated ``flow_id`` rows are exact copies and are kept once.
+    Repeated ``flow_id`` rows are exact copies and are kept once; removing
+    them as whole-row duplicates keeps the aggregate hash-based (string
+    columns are grouping keys, not aggregation buffers).
     """
     d = norm_code("direction")
-    return raw.dropDuplicates(["flow_id"]).select(
+    return raw.distinct().select(
         "flow_id", "year", "month", F.trim("submitted_by").alias("submitted_by"),
         F.trim("border_with").alias("border_with"),
         F.when(d == "export", F.lit("Export")).when(d == "import", F.lit("Import"))

@@ -39,21 +39,41 @@ def consistent_with_series(raw: DataFrame) -> Column:
         & F.col("resolution_min").isin(*RESOLUTIONS), F.lit(False)))
 
 
+SERIES_DIMS = ["bidding_zone", "quantity", "unit", "resolution_min"]
+
+
+def distinct_readings(raw: DataFrame, consistent_only: bool = True) -> DataFrame:
+    """One row per reading id, hash-partitioned by interval (series_code, ts).
+
+    Resends are exact copies, so grouping by every column keeps one of each.
+    The one shuffle on the interval also satisfies every later aggregate per
+    interval, and all of them are hash aggregates over fixed-width buffers
+    (no sort), with the series' zone, quantity, unit and resolution carried
+    as grouping columns.
+    """
+    r = raw.filter(consistent_with_series(raw)) if consistent_only else raw
+    return r.repartition(*INTERVAL).groupBy(
+        *INTERVAL, *SERIES_DIMS, "received_at", "reading_id").agg(F.max("value").alias("value"))
+
+
 def valid_readings(raw: DataFrame) -> DataFrame:
     """One row per (series_code, ts): the valid reading and ``n_versions``.
 
-    A single hash aggregate on the interval: ``max_by`` keeps the latest
-    reading and the distinct count of reading ids counts versions, so resends
-    never count twice.  The result does not depend on row order.
+    The latest ``received_at`` wins and ties go to the larger reading id:
+    first the largest id per (interval, received_at), then the latest
+    received_at per interval, which is unique at that level.  The result does
+    not depend on row order, and resends never count as versions.
     """
-    r = raw.filter(consistent_with_series(raw))
-    best = F.max_by(F.struct("bidding_zone", "quantity", "unit", "resolution_min", "value",
-                             "received_at", "reading_id"),
-                    F.struct("received_at", "reading_id"))
-    g = r.groupBy(*INTERVAL).agg(best.alias("_b"),
-                                 F.count_distinct("reading_id").cast("int").alias("n_versions"))
-    return g.select(*INTERVAL, "_b.bidding_zone", "_b.quantity", "_b.unit", "_b.resolution_min",
-                    "_b.value", "_b.received_at", "_b.reading_id", "n_versions")
+    d = distinct_readings(raw)
+    per_time = d.groupBy(*INTERVAL, *SERIES_DIMS, "received_at").agg(
+        F.max_by("value", "reading_id").alias("value"),
+        F.max("reading_id").alias("reading_id"), F.count(F.lit(1)).alias("_n"))
+    g = per_time.groupBy(*INTERVAL, *SERIES_DIMS).agg(
+        F.max_by("value", "received_at").alias("value"),
+        F.max("received_at").alias("received_at"),
+        F.max_by("reading_id", "received_at").alias("reading_id"),
+        F.sum("_n").cast("int").alias("n_versions"))
+    return g.select(*CURATED_COLUMNS)
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:
@@ -290,33 +310,46 @@ def late_arrival_report(raw: DataFrame, late_after_min: float = 1440.0) -> DataF
     """Arrival delay of every distinct reading per zone, quantity and UTC month.
 
     Each interval has exactly one first-received reading, so the readings
-    that are not first equal the readings minus the distinct intervals.
+    that are not first are the readings minus the intervals: counted per
+    interval first, then rolled up to the month without a distinct count.
     """
-    d = raw.dropDuplicates(["reading_id"])
+    d = distinct_readings(raw, consistent_only=False)
     lag = (_epoch_s("received_at") - _epoch_s("ts")) / 60.0
     month = F.to_date(F.date_trunc("month", utc_wallclock("ts")))
-    g = d.select("bidding_zone", "quantity", "series_code", "ts", month.alias("month"),
-                 lag.alias("_lag")).groupBy("bidding_zone", "quantity", "month").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count(F.when(F.col("_lag") > late_after_min, F.lit(1))).alias("n_late"),
-        F.floor(F.max("_lag")).cast("long").alias("max_lag_min"),
-        F.count_distinct("series_code", "ts").alias("_intervals"))
+    per_interval = d.select("bidding_zone", "quantity", *INTERVAL, month.alias("month"),
+                            lag.alias("_lag")).groupBy(
+        "bidding_zone", "quantity", "month", *INTERVAL).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("_lag") > late_after_min, F.lit(1))).alias("_late"),
+        F.max("_lag").alias("_max"))
+    g = per_interval.groupBy("bidding_zone", "quantity", "month").agg(
+        F.sum("_n").alias("n_readings"), F.sum("_late").alias("n_late"),
+        F.floor(F.max("_max")).cast("long").alias("max_lag_min"),
+        F.count(F.lit(1)).alias("_intervals"))
     return g.select("bidding_zone", "quantity", "month", "n_readings", "n_late", "max_lag_min",
                     (F.col("n_readings") - F.col("_intervals")).alias("n_corrections"))
 
 
 def correction_audit(raw: DataFrame) -> DataFrame:
-    """Every corrected interval with its first and final reading."""
-    r = raw.filter(consistent_with_series(raw))
-    first = F.min_by(F.struct("value", "received_at"), F.struct("received_at", "reading_id"))
-    final = F.max_by(F.struct("value", "received_at"), F.struct("received_at", "reading_id"))
-    g = r.groupBy(*INTERVAL).agg(first.alias("_f"), final.alias("_l"),
-                                 F.count_distinct("reading_id").cast("int").alias("n_versions"))
+    """Every corrected interval with its first and final reading.
+
+    The first reading is the earliest received (ties: smaller id), the final
+    one the valid reading; both are picked with the two-level hash aggregate
+    used for the valid readings.
+    """
+    d = distinct_readings(raw)
+    per_time = d.groupBy(*INTERVAL, "received_at").agg(
+        F.min_by("value", "reading_id").alias("_first_v"),
+        F.max_by("value", "reading_id").alias("_last_v"), F.count(F.lit(1)).alias("_n"))
+    g = per_time.groupBy(*INTERVAL).agg(
+        F.min_by("_first_v", "received_at").alias("first_value"),
+        F.min("received_at").alias("first_received"),
+        F.max_by("_last_v", "received_at").alias("final_value"),
+        F.max("received_at").alias("final_received"),
+        F.sum("_n").cast("int").alias("n_versions"))
     return g.filter(F.col("n_versions") > 1).select(
-        *INTERVAL, F.col("_f.value").alias("first_value"),
-        F.col("_f.received_at").alias("first_received"),
-        F.col("_l.value").alias("final_value"), F.col("_l.received_at").alias("final_received"),
-        "n_versions", (F.col("_l.value") - F.col("_f.value")).alias("change"))
+        *INTERVAL, "first_value", "first_received", "final_value", "final_received",
+        "n_versions", (F.col("final_value") - F.col("first_value")).alias("change"))
 
 
 # Plausibility limits: the harmonised day-ahead clearing price bounds in
@@ -338,7 +371,7 @@ def grid_validation_report(raw: DataFrame) -> DataFrame:
     true for flags that make the reading unusable.
     """
     w = Window.partitionBy(*INTERVAL)
-    d = raw.dropDuplicates(["reading_id"]).withColumn(
+    d = distinct_readings(raw, consistent_only=False).withColumn(
         "_latest", F.max(F.struct("received_at", "reading_id")).over(w))
     latest = F.col("_latest")
     lag_min = (_epoch_s("received_at") - _epoch_s("ts")) / 60.0

@@ -27,6 +27,12 @@ def _hourly_batch(valid):
 
 
 def _same(a, b):
+    """Equal rows; doubles compared in single precision (sums may be added in
+    another order)."""
+    def rounded(df):
+        return df.select(*[F.expr(f"cast(cast({c} as float) as double)").alias(c)
+                           if t == "double" else F.col(c) for c, t in df.dtypes])
+    a, b = rounded(a), rounded(b)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
