@@ -273,7 +273,7 @@ class Chain:
         return residual_diagnostics(self.stacked_fitted(specs), ["model", "area_code"], "year")
 
     def condition(self, spec: ModelSpec) -> DataFrame:
-        return condition_numbers(self.model(spec), ["area_code"])
+        return condition_numbers(self.model(spec), spec.regressors, ["area_code"])
 
 
 def tag_model(df: DataFrame, spec: ModelSpec) -> DataFrame:

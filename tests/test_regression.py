@@ -42,7 +42,7 @@ def test_grouped_fit_matches_numpy(spark):
     regs = ["x1", "x2", "x3"]
     model = fit_ols(df, "y", regs, ["k"])
     terms = model_terms(model, regs, ["k"]).toPandas()
-    cond = condition_numbers(model, ["k"]).toPandas().set_index("k")
+    cond = condition_numbers(model, regs, ["k"]).toPandas().set_index("k")
     for key, g in pdf.groupby("k"):
         b, se, _, cn = _lstsq(g, regs)
         got = terms[terms.k == key].set_index("term").loc[["const", *regs]]
