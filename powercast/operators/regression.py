@@ -32,9 +32,11 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from powercast.functions.distributions import (
     chi2_2df_upper_tail_sql, f_upper_tail_sql, t_quantile_sql, t_two_sided_p_sql)
@@ -280,41 +282,27 @@ def _omnibus_sql(skew: str, kurt: str, n: str) -> str:
             f"THEN {z1} * {z1} + {z2} * {z2} END)")
 
 
-def symmetric_eigenvalues_sql(matrix: str, k: int, sweeps: int = 12) -> str:
-    """Eigenvalues of a symmetric k x k row-major array, by cyclic Jacobi
-    rotations inside one higher-order ``aggregate`` (SQL text).
+@F.pandas_udf(T.DoubleType())
+def _gram_condition(xtx: pd.Series) -> pd.Series:
+    """sqrt(largest / smallest eigenvalue) of each row-major square matrix.
 
-    Each rotation zeroes one off-diagonal pair; a dozen sweeps over all pairs
-    converge to machine precision for the small Gram matrices of a model.
+    Matrices of one Arrow batch are stacked and solved in one batched
+    ``eigvalsh`` call.  NULL when a matrix has a missing entry or its
+    smallest eigenvalue is not positive (numerically: at most k * eps times
+    the largest).
     """
-    pairs = [(a, b) for a in range(k) for b in range(a + 1, k)]
-    if not pairs:
-        return f"array({matrix}[0])"
-    pp = "array(" + ", ".join(str(a) for a, _ in pairs) + ")"
-    qq = "array(" + ", ".join(str(b) for _, b in pairs) + ")"
-    P, Q = f"{pp}[r % {len(pairs)}]", f"{qq}[r % {len(pairs)}]"
-    i, j = f"CAST(floor(idx / {k}) AS INT)", f"CAST(idx % {k} AS INT)"
-
-    def a(row: str, col: str) -> str:
-        return f"m[({row}) * {k} + ({col})]"
-
-    apq, app, aqq = a(P, Q), a(P, P), a(Q, Q)
-    theta = f"(({aqq} - {app}) / (2 * {apq}))"
-    t = f"((CASE WHEN {theta} >= 0 THEN 1.0D ELSE -1.0D END) / (abs({theta}) + sqrt({theta} * {theta} + 1)))"
-    c = f"(1 / sqrt({t} * {t} + 1))"
-    sn = f"({t} * {c})"
-    cell = (f"CASE WHEN {i} = {P} AND {j} = {P} THEN {app} - {t} * {apq} "
-            f"WHEN {i} = {Q} AND {j} = {Q} THEN {aqq} + {t} * {apq} "
-            f"WHEN ({i} = {P} AND {j} = {Q}) OR ({i} = {Q} AND {j} = {P}) THEN 0.0D "
-            f"WHEN {j} = {P} THEN {c} * {a(i, P)} - {sn} * {a(i, Q)} "
-            f"WHEN {i} = {P} THEN {c} * {a(P, j)} - {sn} * {a(Q, j)} "
-            f"WHEN {j} = {Q} THEN {sn} * {a(i, P)} + {c} * {a(i, Q)} "
-            f"WHEN {i} = {Q} THEN {sn} * {a(P, j)} + {c} * {a(Q, j)} "
-            f"ELSE m[idx] END")
-    step = (f"CASE WHEN abs({apq}) <= 1e-300D THEN m "
-            f"ELSE transform(sequence(0, {k * k - 1}), idx -> {cell}) END")
-    rotated = f"aggregate(sequence(0, {sweeps * len(pairs) - 1}), {matrix}, (m, r) -> {step})"
-    return f"transform(sequence(0, {k - 1}), d -> ({rotated})[d * {k} + d])"
+    out = np.full(len(xtx), np.nan)
+    arrs = [None if a is None else np.asarray(a, dtype=float) for a in xtx]
+    sizes = {a.size for a in arrs if a is not None and a.size and not np.isnan(a).any()}
+    for size in sizes:
+        idx = [n for n, a in enumerate(arrs)
+               if a is not None and a.size == size and not np.isnan(a).any()]
+        k = int(round(np.sqrt(size)))
+        ev = np.linalg.eigvalsh(np.stack([arrs[n] for n in idx]).reshape(-1, k, k))
+        lo, hi = ev[:, 0], ev[:, -1]
+        good = (hi > 0) & (lo > k * np.finfo(float).eps * hi)
+        out[np.asarray(idx)[good]] = np.sqrt(hi[good] / lo[good])
+    return pd.Series(out).where(~np.isnan(out), None)
 
 
 def condition_numbers(model: DataFrame, regressors: Sequence[str], keys: Sequence[str] = (),
@@ -323,16 +311,9 @@ def condition_numbers(model: DataFrame, regressors: Sequence[str], keys: Sequenc
     included) and a collinearity flag (cond above ``threshold``, or cond
     undefined because the matrix is not positive definite).
 
-    The eigenvalues come from Jacobi rotations on the k x k moment matrix of
-    each model row, in the JVM.
+    Only the k x k moment matrix of each model row reaches Python, in Arrow
+    batches solved by one batched eigenvalue call; observations never do.
     """
-    k = len(regressors) + 1
     kq = [q(x) for x in keys]
-    ev = symmetric_eigenvalues_sql("xtx", k)
-    m = _sel(model.filter(F.col("n_obs") > 0), [*kq, f"array_sort({ev}) AS _ev"])
-    lo, hi = "_ev[0]", f"_ev[{k - 1}]"
-    eps = k * float(np.finfo(float).eps)
-    cond = (f"CASE WHEN NOT exists(_ev, x -> x IS NULL OR isnan(x)) AND {hi} > 0 "
-            f"AND {lo} > {eps!r}D * {hi} THEN sqrt({hi} / {lo}) END")
-    m = _sel(m, [*kq, f"{cond} AS cond"])
+    m = model.filter(F.col("n_obs") > 0).select(*keys, _gram_condition("xtx").alias("cond"))
     return _sel(m, [*kq, "cond", f"(cond IS NULL OR cond > {threshold!r}D) AS collinear"])

@@ -31,7 +31,7 @@ from powercast.operators.regression import (
     residual_diagnostics, terms_of)
 from powercast.plans import fx as fxp
 from powercast.plans import macro as mp
-from powercast.plans.panel import BREAK_YEAR, PANEL_KEYS, annual_panel, observed_series
+from powercast.plans.panel import BREAK_YEAR, PANEL_KEYS, annual_panel, observed_from_panel
 from powercast.session import materialize
 from powercast.sources.tables import Tables
 
@@ -85,18 +85,18 @@ class Chain:
 
     # -- inputs ---------------------------------------------------------
     def panel(self) -> DataFrame:
-        return self._keep("panel", lambda: annual_panel(self.t.market_features,
-                                                        self.t.demand_targets))
+        return self._keep("panel", lambda: annual_panel(
+            self.t.market_features, self.t.demand_targets, with_flag=True))
 
     def macro(self) -> DataFrame:
-        return self._keep("macro", lambda: mp.load_macro_observations(
+        return self.t.memo("macro", lambda: mp.load_macro_observations(
             self.t.macro_observations))
 
     def fx_by_year(self) -> DataFrame:
         return self.t.memo("fx_by_year", lambda: fxp.annual_fx(self.t.fx_daily))
 
     def scenarios(self) -> DataFrame:
-        return self._keep("scenarios", lambda: scenario_rows(self.t.scenario_features))
+        return self.t.memo("scenarios", lambda: scenario_rows(self.t.scenario_features))
 
     def gdp_series(self) -> DataFrame:
         return self.t.memo("gdp_series", lambda: mp.gdp_series(self.macro()))
@@ -217,7 +217,7 @@ class Chain:
 
     # -- long tables ----------------------------------------------------
     def observed_series(self) -> DataFrame:
-        return observed_series(self.t.market_features, self.t.demand_targets)
+        return observed_from_panel(self.panel())
 
     def in_sample_series(self) -> DataFrame:
         a = self.fitted(ACTIVITY).select(*PANEL_KEYS, F.col("fitted").alias("_ipi"))

@@ -27,15 +27,19 @@ def clean_targets(demand_targets: DataFrame) -> DataFrame:
     return dedup_on(demand_targets, PANEL_KEYS)
 
 
-def annual_panel(market_features: DataFrame, demand_targets: DataFrame) -> DataFrame:
+def annual_panel(market_features: DataFrame, demand_targets: DataFrame,
+                 with_flag: bool = False) -> DataFrame:
     """One row per (area, year) of the targets, with that year's prices.
 
     Both sides are deduplicated on (area_code, year), which hash-partitions
-    them on the join keys, so the left join reuses that partitioning.
+    them on the join keys, so the left join reuses that partitioning.  With
+    ``with_flag`` a column ``has_features`` tells whether the year had a
+    feature row, so rows reported in both feeds can be taken from the panel.
     """
-    f = clean_features(market_features)
+    f = clean_features(market_features).withColumn("has_features", F.lit(True))
     t = clean_targets(demand_targets)
-    return t.join(f, on=PANEL_KEYS, how="left").select(*PANEL_KEYS, *PRICES, *TARGETS)
+    extra = [F.coalesce("has_features", F.lit(False)).alias("has_features")] if with_flag else []
+    return t.join(f, on=PANEL_KEYS, how="left").select(*PANEL_KEYS, *PRICES, *TARGETS, *extra)
 
 
 ANNUAL_PANEL_SQL = """
@@ -55,7 +59,12 @@ def both_reported(market_features: DataFrame, demand_targets: DataFrame) -> Data
 
 def observed_series(market_features: DataFrame, demand_targets: DataFrame) -> DataFrame:
     """History of price, demand and activity as long rows tagged observed/given."""
-    both = both_reported(market_features, demand_targets)
+    return observed_from_panel(annual_panel(market_features, demand_targets, with_flag=True))
+
+
+def observed_from_panel(flagged_panel: DataFrame) -> DataFrame:
+    """Observed long rows from a panel carrying ``has_features``."""
+    both = flagged_panel.filter("has_features")
     long = both.unpivot(PANEL_KEYS, ["power_price", "power_demand", "production_index"],
                         "indicator", "value")
     return long.select(*PANEL_KEYS, "indicator", "value",
