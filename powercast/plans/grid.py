@@ -43,17 +43,29 @@ SERIES_DIMS = ["bidding_zone", "quantity", "unit", "resolution_min"]
 
 
 def distinct_readings(raw: DataFrame, consistent_only: bool = True) -> DataFrame:
-    """One row per reading id, hash-partitioned by interval (series_code, ts).
+    """One row per reading id.
 
-    Resends are exact copies, so grouping by every column keeps one of each.
-    The one shuffle on the interval also satisfies every later aggregate per
-    interval, and all of them are hash aggregates over fixed-width buffers
-    (no sort), with the series' zone, quantity, unit and resolution carried
-    as grouping columns.
+    Resends are exact copies, so grouping by every column keeps one of each;
+    the partial aggregate collapses copies map-side, before the shuffle, so
+    even a reading resent as a large share of the feed never lands whole in
+    one task.  Strings are grouping keys, so the aggregate stays hash-based.
     """
     r = raw.filter(consistent_with_series(raw)) if consistent_only else raw
-    return r.repartition(*INTERVAL).groupBy(
-        *INTERVAL, *SERIES_DIMS, "received_at", "reading_id").agg(F.max("value").alias("value"))
+    return r.groupBy(*INTERVAL, *SERIES_DIMS, "received_at", "reading_id").agg(
+        F.max("value").alias("value"))
+
+
+def _per_receipt(raw: DataFrame) -> DataFrame:
+    """Per interval and receipt time: the largest reading id, its value and the
+    number of distinct readings.  The distinct count is planned with a
+    map-side partial aggregate on (keys, reading_id), so copies collapse
+    before the one shuffle on the keys."""
+    r = raw.filter(consistent_with_series(raw))
+    return r.groupBy(*INTERVAL, *SERIES_DIMS, "received_at").agg(
+        F.max_by("value", "reading_id").alias("_last_v"),
+        F.min_by("value", "reading_id").alias("_first_v"),
+        F.max("reading_id").alias("reading_id"),
+        F.count_distinct("reading_id").alias("_n"))
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
@@ -61,15 +73,12 @@ def valid_readings(raw: DataFrame) -> DataFrame:
 
     The latest ``received_at`` wins and ties go to the larger reading id:
     first the largest id per (interval, received_at), then the latest
-    received_at per interval, which is unique at that level.  The result does
-    not depend on row order, and resends never count as versions.
+    received_at per interval, which is unique at that level.  Both steps are
+    hash aggregates over fixed-width buffers with map-side combining; the
+    result does not depend on row order, and resends never count as versions.
     """
-    d = distinct_readings(raw)
-    per_time = d.groupBy(*INTERVAL, *SERIES_DIMS, "received_at").agg(
-        F.max_by("value", "reading_id").alias("value"),
-        F.max("reading_id").alias("reading_id"), F.count(F.lit(1)).alias("_n"))
-    g = per_time.groupBy(*INTERVAL, *SERIES_DIMS).agg(
-        F.max_by("value", "received_at").alias("value"),
+    g = _per_receipt(raw).groupBy(*INTERVAL, *SERIES_DIMS).agg(
+        F.max_by("_last_v", "received_at").alias("value"),
         F.max("received_at").alias("received_at"),
         F.max_by("reading_id", "received_at").alias("reading_id"),
         F.sum("_n").cast("int").alias("n_versions"))
@@ -309,19 +318,23 @@ def completeness_report(raw: DataFrame) -> DataFrame:
 def late_arrival_report(raw: DataFrame, late_after_min: float = 1440.0) -> DataFrame:
     """Arrival delay of every distinct reading per zone, quantity and UTC month.
 
-    Each interval has exactly one first-received reading, so the readings
-    that are not first are the readings minus the intervals: counted per
-    interval first, then rolled up to the month without a distinct count.
+    Lateness depends only on the interval and the receipt time, so readings
+    are first counted per (interval, receipt) with copies collapsed map-side,
+    then per interval, then per month.  Each interval has exactly one
+    first-received reading, so the readings that are not first are the
+    readings minus the intervals; no step holds a whole zone-month in one
+    task before its partial aggregate.
     """
-    d = distinct_readings(raw, consistent_only=False)
-    lag = (_epoch_s("received_at") - _epoch_s("ts")) / 60.0
     month = F.to_date(F.date_trunc("month", utc_wallclock("ts")))
-    per_interval = d.select("bidding_zone", "quantity", *INTERVAL, month.alias("month"),
-                            lag.alias("_lag")).groupBy(
-        "bidding_zone", "quantity", "month", *INTERVAL).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(F.col("_lag") > late_after_min, F.lit(1))).alias("_late"),
-        F.max("_lag").alias("_max"))
+    keys = ["bidding_zone", "quantity", "month", *INTERVAL]
+    per_receipt = raw.select(*keys[:2], month.alias("month"), *INTERVAL, "received_at",
+                             "reading_id").groupBy(*keys, "received_at").agg(
+        F.count_distinct("reading_id").alias("_n"))
+    lag = (_epoch_s("received_at") - _epoch_s("ts")) / 60.0
+    per_interval = per_receipt.groupBy(*keys).agg(
+        F.sum("_n").alias("_n"),
+        F.sum(F.when(lag > late_after_min, F.col("_n")).otherwise(F.lit(0))).alias("_late"),
+        F.max(lag).alias("_max"))
     g = per_interval.groupBy("bidding_zone", "quantity", "month").agg(
         F.sum("_n").alias("n_readings"), F.sum("_late").alias("n_late"),
         F.floor(F.max("_max")).cast("long").alias("max_lag_min"),
@@ -334,14 +347,10 @@ def correction_audit(raw: DataFrame) -> DataFrame:
     """Every corrected interval with its first and final reading.
 
     The first reading is the earliest received (ties: smaller id), the final
-    one the valid reading; both are picked with the two-level hash aggregate
-    used for the valid readings.
+    one the valid reading; both come from the same two-level hash aggregate
+    as the valid readings.
     """
-    d = distinct_readings(raw)
-    per_time = d.groupBy(*INTERVAL, "received_at").agg(
-        F.min_by("value", "reading_id").alias("_first_v"),
-        F.max_by("value", "reading_id").alias("_last_v"), F.count(F.lit(1)).alias("_n"))
-    g = per_time.groupBy(*INTERVAL).agg(
+    g = _per_receipt(raw).groupBy(*INTERVAL).agg(
         F.min_by("_first_v", "received_at").alias("first_value"),
         F.min("received_at").alias("first_received"),
         F.max_by("_last_v", "received_at").alias("final_value"),
