@@ -202,7 +202,11 @@ def predict(rows: DataFrame, model: DataFrame, regressors: Sequence[str], out: s
     if keys:
         joined = rows.join(m, on=keys, how="left")
     else:
-        joined = rows.crossJoin(F.broadcast(m))
+        # A model without keys is the result of one global aggregate, so it
+        # is exactly one row: broadcast it and attach it by a constant key.
+        one = F.lit(1).alias("_one")
+        joined = rows.select("*", one).join(
+            F.broadcast(m.select("*", one)), on="_one", how="left").drop("_one")
     pred = linear_predictor_sql(regressors)
     if require_status:
         pred = f"CASE WHEN _model_status = 'ok' THEN {pred} END"

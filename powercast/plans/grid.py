@@ -379,9 +379,17 @@ def grid_validation_report(raw: DataFrame) -> DataFrame:
     and ``superseded`` (a later correction replaced it).  ``quarantine`` is
     true for flags that make the reading unusable.
     """
-    w = Window.partitionBy(*INTERVAL)
-    d = distinct_readings(raw, consistent_only=False).withColumn(
-        "_latest", F.max(F.struct("received_at", "reading_id")).over(w))
+    readings = distinct_readings(raw, consistent_only=False)
+    # The latest version per interval is a grouped aggregate (combined
+    # map-side) joined back on the interval, so an interval with very many
+    # versions is split by the skew-join handling instead of landing whole in
+    # one window task.  The join is null-safe, so readings without a series
+    # or start are still reported.
+    latest = readings.groupBy(*INTERVAL).agg(
+        F.max(F.struct("received_at", "reading_id")).alias("_latest")).select(
+        F.col("series_code").alias("_s"), F.col("ts").alias("_t"), "_latest")
+    d = readings.join(latest, readings["series_code"].eqNullSafe(latest["_s"])
+                      & readings["ts"].eqNullSafe(latest["_t"])).drop("_s", "_t")
     latest = F.col("_latest")
     lag_min = (_epoch_s("received_at") - _epoch_s("ts")) / 60.0
     measured = F.col("quantity").isin(LOAD, NET)

@@ -116,3 +116,17 @@ def test_global_fit_without_keys(spark):
     b, *_ = _lstsq(pdf, ["x1", "x2"])
     assert len(m) == 1
     assert m.coef__x2[0] == pytest.approx(b[2], rel=1e-9)
+
+
+def test_predict_with_one_global_model(spark):
+    pdf = _panel()
+    pdf.loc[3, "x1"] = np.nan
+    df = spark.createDataFrame(pdf)
+    regs = ["x1", "x2"]
+    model = fit_ols(df, "y", regs)
+    scored = predict(df, model, regs, "fit").toPandas().sort_values(["k", "t"])
+    assert len(scored) == len(pdf)
+    b, *_ = _lstsq(pdf.dropna(), regs)
+    want = b[0] + b[1] * scored.x1 + b[2] * scored.x2
+    np.testing.assert_allclose(scored.fit.dropna(), want.dropna(), rtol=1e-9)
+    assert scored.fit.isna().sum() == 1
