@@ -104,9 +104,20 @@ def gdp_growth_history(curated: DataFrame, cutoff: int = HISTORY_END) -> DataFra
     return obs.select("area_code", "year", pct_change(F.col("gdp"), prev).alias("gdp_growth"))
 
 
-def write_gdp_halves(series: DataFrame, path: str) -> None:
-    """Save the history and forecast halves as separate partitions."""
-    series.write.mode("overwrite").partitionBy("segment").parquet(path)
+def write_gdp_halves(series: DataFrame, path: str, fmt: str = "parquet",
+                     sep: str = ",") -> None:
+    """Save the history and forecast halves as separate partitions.
+
+    ``fmt`` is ``parquet`` or ``csv``; CSV halves carry a header, for
+    spreadsheet users downstream.
+    """
+    w = series.write.mode("overwrite").partitionBy("segment")
+    if fmt == "csv":
+        w.option("header", True).option("sep", sep).csv(path)
+    elif fmt == "parquet":
+        w.parquet(path)
+    else:
+        raise ValueError(f"unsupported format: {fmt}")
 
 
 def gdp_revisions(macro: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""Declared table schemas, readers, curated loaders and sinks."""
+"""Declared table schemas, Parquet and delimited-text readers."""
