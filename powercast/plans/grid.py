@@ -11,8 +11,11 @@ row groups.  Local calendars come from each zone's IANA time zone.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from powercast.functions.columns import local_wallclock, utc_wallclock
 
@@ -55,33 +58,42 @@ def distinct_readings(raw: DataFrame, consistent_only: bool = True) -> DataFrame
         F.max("value").alias("value"))
 
 
-def _per_receipt(raw: DataFrame) -> DataFrame:
-    """Per interval and receipt time: the largest reading id, its value and the
-    number of distinct readings.  The distinct count is planned with a
-    map-side partial aggregate on (keys, reading_id), so copies collapse
-    before the one shuffle on the keys."""
-    r = raw.filter(consistent_with_series(raw))
-    return r.groupBy(*INTERVAL, *SERIES_DIMS, "received_at").agg(
-        F.max_by("value", "reading_id").alias("_last_v"),
-        F.min_by("value", "reading_id").alias("_first_v"),
-        F.max("reading_id").alias("reading_id"),
-        F.count_distinct("reading_id").alias("_n"))
+# Version order within an interval packed into one exact decimal: receipt
+# time in microseconds times 2^64, plus the reading id shifted by 2^63 to be
+# non-negative.  A missing receipt time takes the far past or far future.
+_ID_SPAN, _ID_SHIFT, _NO_RECEIPT_US = 2 ** 64, 2 ** 63, 2 ** 62
+_ORDER_TYPE = T.DecimalType(38, 0)
+
+
+def version_order(missing_receipt_first: bool = True) -> Column:
+    """(received_at, reading_id) as one number that sorts like the pair.
+
+    ``max_by``/``min_by`` over a decimal keep the aggregates hash-based with
+    map-side combining; ordering by a struct would force a sort-based
+    aggregate.  A reading without a receipt time sorts before all others
+    (or after, for ``missing_receipt_first=False``).
+    """
+    missing = -_NO_RECEIPT_US if missing_receipt_first else _NO_RECEIPT_US
+    us = F.coalesce(F.unix_micros("received_at"), F.lit(missing)).cast(_ORDER_TYPE)
+    rid = F.col("reading_id").cast(_ORDER_TYPE) + F.lit(Decimal(_ID_SHIFT))
+    return us * F.lit(Decimal(_ID_SPAN)) + rid
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
     """One row per (series_code, ts): the valid reading and ``n_versions``.
 
-    The latest ``received_at`` wins and ties go to the larger reading id:
-    first the largest id per (interval, received_at), then the latest
-    received_at per interval, which is unique at that level.  Both steps are
-    hash aggregates over fixed-width buffers with map-side combining; the
-    result does not depend on row order, and resends never count as versions.
+    The latest ``received_at`` wins and ties go to the larger reading id.
+    Two hash aggregates, each combined map-side: the first collapses resent
+    copies to one row per reading, the second keeps the largest
+    (received_at, reading_id) per interval and counts the readings.  The
+    result does not depend on row order, and resends never count as
+    versions.
     """
-    g = _per_receipt(raw).groupBy(*INTERVAL, *SERIES_DIMS).agg(
-        F.max_by("_last_v", "received_at").alias("value"),
-        F.max("received_at").alias("received_at"),
-        F.max_by("reading_id", "received_at").alias("reading_id"),
-        F.sum("_n").cast("int").alias("n_versions"))
+    k = version_order()
+    g = distinct_readings(raw).groupBy(*INTERVAL, *SERIES_DIMS).agg(
+        F.max_by("value", k).alias("value"), F.max_by("received_at", k).alias("received_at"),
+        F.max_by("reading_id", k).alias("reading_id"),
+        F.count(F.lit(1)).cast("int").alias("n_versions"))
     return g.select(*CURATED_COLUMNS)
 
 
@@ -318,22 +330,20 @@ def completeness_report(raw: DataFrame) -> DataFrame:
 def late_arrival_report(raw: DataFrame, late_after_min: float = 1440.0) -> DataFrame:
     """Arrival delay of every distinct reading per zone, quantity and UTC month.
 
-    Lateness depends only on the interval and the receipt time, so readings
-    are first counted per (interval, receipt) with copies collapsed map-side,
-    then per interval, then per month.  Each interval has exactly one
-    first-received reading, so the readings that are not first are the
-    readings minus the intervals; no step holds a whole zone-month in one
-    task before its partial aggregate.
+    Resent copies are collapsed to one row per reading (map-side, before the
+    shuffle), then readings are counted per interval, then per month.  Each
+    interval has exactly one first-received reading, so the readings that
+    are not first are the readings minus the intervals; no step holds a
+    whole zone-month in one task before its partial aggregate.
     """
     month = F.to_date(F.date_trunc("month", utc_wallclock("ts")))
     keys = ["bidding_zone", "quantity", "month", *INTERVAL]
-    per_receipt = raw.select(*keys[:2], month.alias("month"), *INTERVAL, "received_at",
-                             "reading_id").groupBy(*keys, "received_at").agg(
-        F.count_distinct("reading_id").alias("_n"))
+    per_reading = raw.select(*keys[:2], month.alias("month"), *INTERVAL, "received_at",
+                             "reading_id").distinct()
     lag = (_epoch_s("received_at") - _epoch_s("ts")) / 60.0
-    per_interval = per_receipt.groupBy(*keys).agg(
-        F.sum("_n").alias("_n"),
-        F.sum(F.when(lag > late_after_min, F.col("_n")).otherwise(F.lit(0))).alias("_late"),
+    per_interval = per_reading.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(lag > late_after_min, F.lit(1))).alias("_late"),
         F.max(lag).alias("_max"))
     g = per_interval.groupBy("bidding_zone", "quantity", "month").agg(
         F.sum("_n").alias("n_readings"), F.sum("_late").alias("n_late"),
@@ -347,15 +357,16 @@ def correction_audit(raw: DataFrame) -> DataFrame:
     """Every corrected interval with its first and final reading.
 
     The first reading is the earliest received (ties: smaller id), the final
-    one the valid reading; both come from the same two-level hash aggregate
-    as the valid readings.
+    one the valid reading; both come from the same two hash aggregates as
+    the valid readings.
     """
-    g = _per_receipt(raw).groupBy(*INTERVAL).agg(
-        F.min_by("_first_v", "received_at").alias("first_value"),
-        F.min("received_at").alias("first_received"),
-        F.max_by("_last_v", "received_at").alias("final_value"),
-        F.max("received_at").alias("final_received"),
-        F.sum("_n").cast("int").alias("n_versions"))
+    last, first = version_order(), version_order(missing_receipt_first=False)
+    g = distinct_readings(raw).groupBy(*INTERVAL).agg(
+        F.min_by("value", first).alias("first_value"),
+        F.min_by("received_at", first).alias("first_received"),
+        F.max_by("value", last).alias("final_value"),
+        F.max_by("received_at", last).alias("final_received"),
+        F.count(F.lit(1)).cast("int").alias("n_versions"))
     return g.filter(F.col("n_versions") > 1).select(
         *INTERVAL, "first_value", "first_received", "final_value", "final_received",
         "n_versions", (F.col("final_value") - F.col("first_value")).alias("change"))
@@ -385,12 +396,11 @@ def grid_validation_report(raw: DataFrame) -> DataFrame:
     # versions is split by the skew-join handling instead of landing whole in
     # one window task.  The join is null-safe, so readings without a series
     # or start are still reported.
-    latest = readings.groupBy(*INTERVAL).agg(
-        F.max(F.struct("received_at", "reading_id")).alias("_latest")).select(
+    readings = readings.withColumn("_order", version_order())
+    latest = readings.groupBy(*INTERVAL).agg(F.max("_order").alias("_latest")).select(
         F.col("series_code").alias("_s"), F.col("ts").alias("_t"), "_latest")
     d = readings.join(latest, readings["series_code"].eqNullSafe(latest["_s"])
                       & readings["ts"].eqNullSafe(latest["_t"])).drop("_s", "_t")
-    latest = F.col("_latest")
     lag_min = (_epoch_s("received_at") - _epoch_s("ts")) / 60.0
     measured = F.col("quantity").isin(LOAD, NET)
     flags = F.array(
@@ -403,7 +413,7 @@ def grid_validation_report(raw: DataFrame) -> DataFrame:
         F.when((_epoch_s("ts") % (F.col("resolution_min") * 60)) != 0, F.lit("misaligned_ts")),
         F.when(measured & (lag_min < F.col("resolution_min")), F.lit("measured_before_end")),
         F.when(lag_min > LATE_AFTER_MIN, F.lit("late_arrival")),
-        F.when(F.struct("received_at", "reading_id") != latest, F.lit("superseded")))
+        F.when(F.col("_order") != F.col("_latest"), F.lit("superseded")))
     flagged = d.select("reading_id", "series_code", "bidding_zone", "quantity", "ts", "value",
                        "received_at", F.explode(F.filter(flags, lambda x: x.isNotNull()))
                        .alias("flag"))
