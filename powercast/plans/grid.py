@@ -295,36 +295,45 @@ def completeness_report(raw: DataFrame) -> DataFrame:
 
     Expected counts are arithmetic on the series' regular grid from its first
     to its last interval.  Gaps come from a lag in a window per series and
-    year, which holds at most one year of one series.
+    year, which holds at most one year of one series.  The readings are
+    aggregated once, to one row per series and year; the series' span and
+    the years without any reading (rows with nothing received) come from
+    small windows over that table, so the readings are scanned once.
     """
     v = valid_readings(raw).withColumn("year", F.year(utc_wallclock("ts")))
     w = Window.partitionBy("series_code", "year").orderBy("ts")
     gap = (_epoch_s("ts") - _epoch_s(F.lag("ts").over(w))) / 60 - F.col("resolution_min")
-    per_year = v.select("series_code", "year", "value", gap.alias("_gap")).groupBy(
-        "series_code", "year").agg(
+    per_year = v.select("series_code", "year", "ts", "resolution_min", "value",
+                        gap.alias("_gap")).groupBy("series_code", "year").agg(
         F.count(F.lit(1)).alias("received"),
         F.count(F.when(F.col("value").isNull(), F.lit(1))).alias("missing_value"),
-        F.coalesce(F.max("_gap"), F.lit(0)).cast("long").alias("longest_gap_min"))
-    span = v.groupBy("series_code").agg(
-        F.min("ts").alias("_first"), F.max("ts").alias("_last"),
-        F.first("resolution_min").alias("_res"))
-    years = span.select("*", F.explode(F.sequence(F.year(utc_wallclock("_first")),
-                                                  F.year(utc_wallclock("_last")))).alias("year"))
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("long").alias("longest_gap_min"),
+        F.min("ts").alias("_yfirst"), F.max("ts").alias("_ylast"),
+        F.min_by("resolution_min", "ts").alias("_yres"))
+    series = Window.partitionBy("series_code")
+    spanned = per_year.select(
+        "*", F.min("_yfirst").over(series).alias("_first"),
+        F.max("_ylast").over(series).alias("_last"),
+        F.min_by("_yres", "_yfirst").over(series).alias("_res"),
+        F.lead("year").over(series.orderBy("year")).alias("_next"))
+    # Each year with readings also stands for the empty years up to the next.
+    rows = spanned.select(
+        "*", F.explode(F.sequence("year", F.coalesce(F.col("_next") - 1, "year"))).alias("_y"))
     step = F.col("_res") * 60
     y0 = F.unix_seconds(F.to_utc_timestamp(F.make_timestamp_ntz(
-        F.col("year"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)), "UTC"))
+        F.col("_y"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)), "UTC"))
     y1 = F.unix_seconds(F.to_utc_timestamp(F.make_timestamp_ntz(
-        F.col("year") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)), "UTC")) - 1
+        F.col("_y") + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)), "UTC")) - 1
     first, last = _epoch_s("_first"), _epoch_s("_last")
     lo, hi = F.greatest(first, y0), F.least(last, y1)
     k_hi = F.floor((hi - first) / step)
     k_lo = F.ceil((lo - first) / step)
     expected = F.when(hi >= lo, F.greatest(k_hi - k_lo + 1, F.lit(0))).otherwise(F.lit(0))
-    exp = years.select("series_code", "year", expected.cast("long").alias("expected"))
-    return exp.join(per_year, on=["series_code", "year"], how="left").select(
-        "series_code", "year", "expected", F.coalesce("received", F.lit(0)).alias("received"),
-        F.coalesce("missing_value", F.lit(0)).alias("missing_value"),
-        F.coalesce("longest_gap_min", F.lit(0)).alias("longest_gap_min"))
+    same = F.col("_y") == F.col("year")
+    return rows.select(
+        "series_code", F.col("_y").alias("year"), expected.cast("long").alias("expected"),
+        *[F.when(same, F.col(c)).otherwise(F.lit(0)).cast("long").alias(c)
+          for c in ("received", "missing_value", "longest_gap_min")])
 
 
 def late_arrival_report(raw: DataFrame, late_after_min: float = 1440.0) -> DataFrame:

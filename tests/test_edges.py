@@ -156,3 +156,30 @@ def test_approximate_quantiles_within_rank_error(spark, sf001):
             hi = sum(v <= r.price for v in vals)
             target = r.pct / 100 * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_completeness_across_an_empty_year(spark):
+    t = dt.datetime
+    s = "DE_LU:actual_load:000001"
+    stamps = [t(2019, 12, 31, 22, 0, tzinfo=UTC), t(2019, 12, 31, 23, 0, tzinfo=UTC),
+              t(2021, 1, 1, 0, 0, tzinfo=UTC), t(2021, 1, 1, 3, 0, tzinfo=UTC),
+              t(2022, 6, 1, 0, 0, tzinfo=UTC)]
+    rows = [_r(i + 1, gr.LOAD, ts, float(i), series=s) for i, ts in enumerate(stamps)]
+    rows[1]["value"] = None
+    # A later correction of the first interval and an exact resend of it.
+    rows.append(_r(10, gr.LOAD, stamps[0], 5.0, rcv=stamps[0] + dt.timedelta(hours=3),
+                   series=s))
+    rows.append(dict(rows[-1]))
+    got = {r.year: r for r in gr.completeness_report(_readings(spark, rows)).collect()}
+    assert sorted(got) == [2019, 2020, 2021, 2022]
+    # Brute force: every hourly start from the first to the last reading.
+    starts, cur = {}, stamps[0]
+    while cur <= stamps[-1]:
+        starts[cur.year] = starts.get(cur.year, 0) + 1
+        cur += dt.timedelta(hours=1)
+    for year, r in got.items():
+        assert r.expected == starts[year]
+    assert (got[2019].received, got[2019].missing_value, got[2019].longest_gap_min) == (2, 1, 0)
+    assert (got[2020].received, got[2020].missing_value, got[2020].longest_gap_min) == (0, 0, 0)
+    assert (got[2021].received, got[2021].longest_gap_min) == (2, 120)
+    assert (got[2022].received, got[2022].longest_gap_min) == (1, 0)
