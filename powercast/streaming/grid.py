@@ -1,11 +1,13 @@
 """Consume grid readings as a stream and keep the curated table current.
 
 Every micro-batch is merged into the curated readings table by interval
-(series_code, ts): the reading received last wins (ties: larger id), and the
-interval remembers the distinct reading ids it has seen, so resends change
-nothing, a late correction still replaces an older reading, and an older
-reading arriving after a newer one never does.  The merge is idempotent: a
-replayed batch leaves the table unchanged, so Spark's at-least-once
+(series_code, ts): the reading received last wins (ties: larger id).  A
+second table, ``versions``, keeps one row per (interval, reading id) seen,
+so resends change nothing and ``n_versions`` is a count over that table; a
+late correction still replaces an older reading, and an older reading
+arriving after a newer one never does.  Both merges are idempotent: a
+replayed batch (or one replayed after only one of the two tables was
+swapped in) leaves the tables unchanged, so Spark's at-least-once
 ``foreachBatch`` plus the query checkpoint give exactly-once results across
 stops and restarts.
 
@@ -14,7 +16,7 @@ Storage is plain Parquet partitioned by the UTC month of the interval
 arrive roughly in time order, and even late ones touch a few months.  The
 merged months are first written to a staging folder under the checkpoint
 (keyed by batch id), then swapped in with dynamic partition overwrite, so
-the table is never read and overwritten by the same job.
+no table is read and overwritten by the same job.
 
 Optionally the same batch refreshes an hourly table (mean and count of
 valid values per zone, quantity and UTC hour) for the months it touched,
@@ -29,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powercast.functions.columns import utc_wallclock
-from powercast.plans.grid import CURATED_COLUMNS, INTERVAL, consistent_with_series
+from powercast.plans.grid import (
+    CURATED_COLUMNS, INTERVAL, consistent_with_series, version_order)
 from powercast.sources.tables import SCHEMAS
 
 _PAYLOAD = ["bidding_zone", "quantity", "unit", "resolution_min", "value", "received_at",
@@ -48,24 +51,40 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _latest_payload(rows: DataFrame) -> DataFrame:
+    """One row per interval: the payload of its latest version.  Each column
+    is a ``max_by`` over the exact version order, so the aggregate stays
+    hash-based and combines map-side."""
+    k = version_order()
+    return rows.groupBy(*INTERVAL).agg(*[F.max_by(c, k).alias(c) for c in _PAYLOAD])
+
+
 def batch_candidates(batch: DataFrame) -> DataFrame:
-    """Reduce a batch to one candidate per interval with its reading ids."""
+    """Reduce a batch to one candidate per interval (its latest reading)."""
+    return _latest_payload(batch.filter(consistent_with_series(batch)))
+
+
+def batch_versions(batch: DataFrame) -> DataFrame:
+    """The distinct (interval, reading id) pairs of a batch."""
     r = batch.filter(consistent_with_series(batch))
-    return r.groupBy(*INTERVAL).agg(
-        F.max_by(F.struct(*_PAYLOAD), F.struct("received_at", "reading_id")).alias("_b"),
-        F.array_sort(F.collect_set("reading_id")).alias("version_ids"))
+    return r.select(*INTERVAL, "reading_id").distinct()
 
 
-def merge_intervals(existing: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Merge table rows and batch candidates per interval (idempotent)."""
-    cur = existing.select(*INTERVAL, F.struct(*_PAYLOAD).alias("_b"), "version_ids")
-    both = cur.unionByName(candidates.select(*INTERVAL, "_b", "version_ids"))
-    m = both.groupBy(*INTERVAL).agg(
-        F.max_by("_b", F.struct("_b.received_at", "_b.reading_id")).alias("_b"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("version_ids"))))
-        .alias("version_ids"))
-    return m.select(*INTERVAL, *[F.col(f"_b.{c}").alias(c) for c in _PAYLOAD], "version_ids",
-                    F.size("version_ids").alias("n_versions"), _month("ts").alias("ts_month"))
+def merge_versions(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Every reading id seen per interval, once (idempotent)."""
+    return existing.select(*INTERVAL, "reading_id").unionByName(
+        new.select(*INTERVAL, "reading_id")).distinct().withColumn("ts_month", _month("ts"))
+
+
+def merge_intervals(existing: DataFrame, candidates: DataFrame,
+                    versions: DataFrame) -> DataFrame:
+    """Merge table rows and batch candidates per interval (idempotent), with
+    ``n_versions`` counted from the merged versions."""
+    both = existing.select(*INTERVAL, *_PAYLOAD).unionByName(
+        candidates.select(*INTERVAL, *_PAYLOAD))
+    counts = versions.groupBy(*INTERVAL).agg(F.count(F.lit(1)).cast("int").alias("n_versions"))
+    return _latest_payload(both).join(counts, on=INTERVAL, how="left").select(
+        *INTERVAL, *_PAYLOAD, "n_versions", _month("ts").alias("ts_month"))
 
 
 def hourly_from_readings(readings: DataFrame) -> DataFrame:
@@ -82,22 +101,33 @@ class CuratedGridSink:
         self.staging_path = staging_path
         self.hourly_path = hourly_path
 
+    @property
+    def versions_path(self) -> str:
+        return f"{self.table_path}_versions"
+
+    def _months(self, spark: SparkSession, path: str, schema, months) -> DataFrame:
+        if _exists(spark, path):
+            return spark.read.schema(schema).parquet(path).filter(F.col("ts_month").isin(months))
+        return spark.createDataFrame([], schema)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cand = batch_candidates(batch)
-        months = [r[0] for r in cand.select(_month("ts")).distinct().collect()]
+        new_versions = batch_versions(batch)
+        # The months a batch touches: a short list, bounded by the feed's span.
+        months = [r[0] for r in new_versions.select(_month("ts")).distinct().collect()]
         if not months:
             return
-        if _exists(spark, self.table_path):
-            existing = spark.read.schema(_table_schema()).parquet(self.table_path).filter(
-                F.col("ts_month").isin(months))
-        else:
-            existing = spark.createDataFrame([], _table_schema())
         stage = f"{self.staging_path}/batch={batch_id}"
-        merge_intervals(existing.drop("ts_month"), cand).write.mode("overwrite").parquet(stage)
-        merged = spark.read.parquet(stage)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ts_month").parquet(self.table_path))
+        merge_versions(self._months(spark, self.versions_path, _versions_schema(), months),
+                       new_versions).write.mode("overwrite").parquet(f"{stage}/versions")
+        versions = spark.read.parquet(f"{stage}/versions")
+        existing = self._months(spark, self.table_path, _table_schema(), months)
+        merge_intervals(existing, batch_candidates(batch), versions).write.mode(
+            "overwrite").parquet(f"{stage}/table")
+        merged = spark.read.parquet(f"{stage}/table")
+        for df, path in ((versions, self.versions_path), (merged, self.table_path)):
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ts_month").parquet(path))
         if self.hourly_path:
             (hourly_from_readings(merged).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("ts_month")
@@ -108,12 +138,19 @@ def _table_schema():
     from pyspark.sql import types as T
     raw = {f.name: f.dataType for f in SCHEMAS["grid_readings"].fields}
     fields = [T.StructField(c, raw[c], True) for c in [*INTERVAL, *_PAYLOAD]]
-    fields.append(T.StructField("version_ids", T.ArrayType(T.LongType()), True))
     fields.append(T.StructField("n_versions", T.IntegerType(), True))
     fields.append(T.StructField("ts_month", T.StringType(), True))
     return T.StructType(fields)
 
 
+def _versions_schema():
+    from pyspark.sql import types as T
+    raw = {f.name: f.dataType for f in SCHEMAS["grid_readings"].fields}
+    fields = [T.StructField(c, raw[c], True) for c in [*INTERVAL, "reading_id"]]
+    fields.append(T.StructField("ts_month", T.StringType(), True))
+    return T.StructType(fields)
+
+
 def run_grid_stream(spark: SparkSession, source: str, root: str, hourly: bool = False,
                     max_files_per_trigger: int | None = None) -> str:
     """Consume everything available under ``source`` and stop.
