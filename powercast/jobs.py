@@ -24,7 +24,11 @@ from powercast.session import output_path
 from powercast.sources.tables import Tables
 
 
-def _chain(spark: SparkSession, tables_dir: str, materialize: bool = False) -> Chain:
+def _chain(spark: SparkSession, tables_dir: str, materialize: bool = True) -> Chain:
+    """The model chain over one table folder.  Its shared intermediates (the
+    panel, the designs, each fitted model, the demand forecast) are written
+    once to the work folder, which cuts the lineage and keeps a query that
+    needs them several times from recomputing the chain."""
     return Chain(Tables(spark, tables_dir), materialize=materialize)
 
 
@@ -184,7 +188,7 @@ def condition_number(spark, tables_dir):
 def model_report(spark, tables_dir):
     """Write the long model report and return it."""
     path = _out(spark, tables_dir, "model_report")
-    rp.model_report(_chain(spark, tables_dir, materialize=True)).write.mode(
+    rp.model_report(_chain(spark, tables_dir)).write.mode(
         "overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -228,7 +232,7 @@ def forecast_series(spark, tables_dir):
 def demand_outlook(spark, tables_dir):
     """Run the whole chain with each model fitted once, write the outlook and
     the model report beside it, and return the written outlook."""
-    chain = _chain(spark, tables_dir, materialize=True)
+    chain = _chain(spark, tables_dir)
     out = _out(spark, tables_dir, "demand_outlook")
     chain.outlook().write.mode("overwrite").parquet(f"{out}/outlook")
     rp.model_report(chain).write.mode("overwrite").parquet(f"{out}/model_report")
