@@ -7,6 +7,10 @@ larger id.  Every analytic below starts from the valid readings; filters on
 zone and quantity are applied to the raw rows first, which is equivalent
 because a series code names its zone and quantity, and lets the scan skip
 row groups.  Local calendars come from each zone's IANA time zone.
+
+The analytics take either the raw feed or the curated table written by
+``load_grid_readings`` (see ``valid_of``): at scale, curate once and point
+the analytics at the curated table, whose zone partitions prune on read.
 """
 
 from __future__ import annotations
@@ -97,6 +101,19 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     return g.select(*CURATED_COLUMNS)
 
 
+def valid_of(readings: DataFrame) -> DataFrame:
+    """The valid readings of either the raw feed or the curated table.
+
+    The curated table (recognised by its ``n_versions`` column) already
+    holds one valid row per interval and is returned as is, so analytics
+    over it skip the two aggregates over the feed; the raw feed is
+    curated on the fly.
+    """
+    if "n_versions" in readings.columns:
+        return readings
+    return valid_readings(readings)
+
+
 def rejected_readings(raw: DataFrame) -> DataFrame:
     return raw.filter(~consistent_with_series(raw))
 
@@ -159,7 +176,7 @@ def scan_time_range(raw: DataFrame, zone: str = "DE_LU", quantity: str = PRICE,
     lo, hi = _instant(start), _instant(end)
     f = raw.filter((F.col("bidding_zone") == zone) & (F.col("quantity") == quantity)
                    & (F.col("ts") >= lo) & (F.col("ts") < hi))
-    return valid_readings(f).select("series_code", "ts", "value", "resolution_min")
+    return valid_of(f).select("series_code", "ts", "value", "resolution_min")
 
 
 def _instant(iso: str) -> Column:
@@ -171,7 +188,7 @@ def _instant(iso: str) -> Column:
 
 def net_position_annual(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Plain sum of net-position readings per zone and local calendar year."""
-    v = with_local_time(valid_readings(_quantity(raw, NET)), zones)
+    v = with_local_time(valid_of(_quantity(raw, NET)), zones)
     return v.groupBy("bidding_zone", F.year("_local").alias("local_year")).agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("net_position"),
         F.count("value").alias("n_readings"))
@@ -184,7 +201,7 @@ def align_price_load(raw: DataFrame) -> DataFrame:
     series and the sum of the load series at that instant, kept where both
     quantities have a valid reading.
     """
-    v = valid_readings(_quantity(raw, PRICE, LOAD))
+    v = valid_of(_quantity(raw, PRICE, LOAD))
     is_p, is_l = F.col("quantity") == PRICE, F.col("quantity") == LOAD
     g = v.groupBy("bidding_zone", "ts").agg(
         F.avg(F.when(is_p, F.col("value"))).alias("price"),
@@ -208,7 +225,7 @@ def max_day_spread(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 def daily_zone_stats(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Daily price range and mean and load energy (MWh) per zone and local day."""
-    v = valid_readings(_quantity(raw, PRICE, LOAD)).filter(F.col("value").isNotNull())
+    v = valid_of(_quantity(raw, PRICE, LOAD)).filter(F.col("value").isNotNull())
     v = with_local_time(v, zones)
     p = F.when(F.col("quantity") == PRICE, F.col("value"))
     energy = F.when(F.col("quantity") == LOAD, F.col("value") * F.col("resolution_min") / 60.0)
@@ -218,7 +235,7 @@ def daily_zone_stats(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _valid_prices(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    v = valid_readings(_quantity(raw, PRICE)).filter(F.col("value").isNotNull())
+    v = valid_of(_quantity(raw, PRICE)).filter(F.col("value").isNotNull())
     return with_local_time(v, zones)
 
 
@@ -279,7 +296,7 @@ def _epoch_s(c: str | Column) -> Column:
 
 def resample_hourly(raw: DataFrame) -> DataFrame:
     """Every series on a UTC hourly grid: mean of the hour's non-NULL values."""
-    v = valid_readings(raw)
+    v = valid_of(raw)
     hour = F.timestamp_seconds(F.floor(_epoch_s("ts") / 3600) * 3600)
     g = v.groupBy("series_code", hour.alias("hour")).agg(
         F.avg("value").alias("value"), F.count("value").cast("int").alias("n_values"),
@@ -300,7 +317,7 @@ def completeness_report(raw: DataFrame) -> DataFrame:
     the years without any reading (rows with nothing received) come from
     small windows over that table, so the readings are scanned once.
     """
-    v = valid_readings(raw).withColumn("year", F.year(utc_wallclock("ts")))
+    v = valid_of(raw).withColumn("year", F.year(utc_wallclock("ts")))
     w = Window.partitionBy("series_code", "year").orderBy("ts")
     gap = (_epoch_s("ts") - _epoch_s(F.lag("ts").over(w))) / 60 - F.col("resolution_min")
     per_year = v.select("series_code", "year", "ts", "resolution_min", "value",
@@ -435,7 +452,7 @@ def zone_demand_share(raw: DataFrame, zones: DataFrame, areas: DataFrame,
                       demand_targets: DataFrame) -> DataFrame:
     """Share of each zone's load energy drawn by its reporting industrial areas,
     per local year (areas report GWh; load readings are MW over intervals)."""
-    load = with_local_time(valid_readings(_quantity(raw, LOAD)).filter(
+    load = with_local_time(valid_of(_quantity(raw, LOAD)).filter(
         F.col("value").isNotNull()), zones)
     zl = load.groupBy("bidding_zone", F.year("_local").alias("year")).agg(
         (F.sum(F.col("value") * F.col("resolution_min") / 60.0) / 1000.0).alias("zone_load_gwh"),
