@@ -183,3 +183,47 @@ def test_completeness_across_an_empty_year(spark):
     assert (got[2020].received, got[2020].missing_value, got[2020].longest_gap_min) == (0, 0, 0)
     assert (got[2021].received, got[2021].longest_gap_min) == (2, 120)
     assert (got[2022].received, got[2022].longest_gap_min) == (1, 0)
+
+
+def test_load_weighted_price_pairs_and_zero_load(spark):
+    t = dt.datetime
+    p2, l2 = "DE_LU:day_ahead_price:000002", "DE_LU:actual_load:000002"
+    ts = [t(2023, 12, 31, 23, 0, tzinfo=UTC), t(2024, 1, 1, 0, 0, tzinfo=UTC),
+          t(2024, 1, 1, 1, 0, tzinfo=UTC), t(2024, 1, 1, 2, 0, tzinfo=UTC),
+          t(2023, 12, 31, 22, 0, tzinfo=UTC)]
+    raw = _readings(spark, [
+        _r(1, gr.PRICE, ts[0], 10.0), _r(2, gr.LOAD, ts[0], 100.0),
+        _r(3, gr.PRICE, ts[1], 20.0), _r(4, gr.PRICE, ts[1], 40.0, series=p2),
+        _r(5, gr.LOAD, ts[1], 50.0), _r(6, gr.LOAD, ts[1], 150.0, series=l2),
+        _r(7, gr.PRICE, ts[2], None), _r(8, gr.LOAD, ts[2], 80.0),
+        _r(9, gr.PRICE, ts[3], 5.0),
+        _r(10, gr.PRICE, ts[4], 7.0), _r(11, gr.LOAD, ts[4], 0.0),
+    ])
+    got = {r.local_year: r for r in gr.load_weighted_price(raw, _zones(spark)).collect()}
+    # Brute force over the pairs with both values: (10, 100) and (mean 30, sum 200).
+    pairs = [(10.0, 100.0), (30.0, 200.0)]
+    want = sum(p * q for p, q in pairs) / sum(q for _, q in pairs)
+    assert got[2024].weighted_price == pytest.approx(want)
+    assert got[2024].base_price == pytest.approx(20.0) and got[2024].n_pairs == 2
+    assert got[2023].weighted_price is None and got[2023].base_price == 7.0
+    assert got[2023].n_pairs == 1
+
+
+def test_scan_time_range_bounds_and_codes(spark):
+    t = dt.datetime
+    start = t(2020, 1, 1, tzinfo=UTC)
+    fr = _r(6, gr.PRICE, t(2020, 3, 1, tzinfo=UTC), 9.0, series="FR:day_ahead_price:000001")
+    fr["bidding_zone"] = "FR"
+    raw = _readings(spark, [
+        _r(1, gr.PRICE, t(2019, 12, 31, 23, 0, tzinfo=UTC), 1.0),
+        _r(2, gr.PRICE, start, 2.0),
+        _r(3, gr.PRICE, start, 3.0, rcv=start + dt.timedelta(days=2)),
+        _r(4, gr.PRICE, t(2020, 6, 1, tzinfo=UTC), None),
+        _r(5, gr.PRICE, t(2021, 1, 1, tzinfo=UTC), 4.0),
+        _r(7, gr.LOAD, t(2020, 3, 1, tzinfo=UTC), 8.0),
+        fr,
+    ])
+    got = {_utc(r.ts): r.value for r in gr.scan_time_range(raw).collect()}
+    assert got == {start: 3.0, t(2020, 6, 1, tzinfo=UTC): None}
+    assert [r.value for r in gr.scan_time_range(raw, zone="FR").collect()] == [9.0]
+    assert gr.scan_time_range(raw, zone="fr").count() == 0
