@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word is a run of characters other than ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+#: Words are parted by ASCII white space.
+SPACES = r"[\x20\x09-\x0D]+"
 
 
 def unused(df: DataFrame, name: str) -> str:
@@ -17,9 +19,16 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def words_in(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    counted = F.when(inner == "", 0).otherwise(F.size(F.split(inner, SPACES)))
+    return F.when(text.isNull(), 0).otherwise(counted).cast("long")
 
 
 def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:

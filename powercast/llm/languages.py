@@ -9,6 +9,7 @@ filters' false positives, and the language with most n-grams wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +21,8 @@ from powercast.llm.columns import may_learn
 
 UNDETERMINED = "und"
 SPACE = 32
-#: Odd multipliers that spread the characters of an n-gram over 64 bits.
-MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
-                0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+#: An odd multiplier that spreads the characters of an n-gram over 64 bits.
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def letters() -> np.ndarray:
@@ -41,49 +41,54 @@ def text_codes(texts: list[str], is_letter: np.ndarray) -> tuple[np.ndarray, np.
     return np.where(is_letter[codes], codes, SPACE), starts
 
 
-def ngrams(codes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the n-grams that have a letter and no space but at their ends."""
-    n = len(codes) - order + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def ngrams(codes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the n-grams of 2, 3, ... ``longest`` characters, and where they begin.
+
+    Only those that have a letter, and a space at most at their ends.  The
+    hash of a longer n-gram is carried on from that of the shorter one.
+    """
     gap = codes == SPACE
-    keep = ~(gap[:n] & gap[order - 1:]) if order == 2 else np.ones(n, bool)
-    for i in range(1, order - 1):
-        keep &= ~gap[i:n + i]
-    at = np.flatnonzero(keep)
-    hashed = np.full(len(at), order, np.uint64)
-    for i in range(order):
-        hashed = (hashed ^ codes[at + i]) * MIX[i]
-        hashed ^= hashed >> np.uint64(29)
-    return hashed, at
+    hashed = codes.astype(np.uint64)
+    keep = np.ones(len(codes), bool)
+    for order in range(2, longest + 1):
+        n = max(len(codes) - order + 1, 0)
+        hashed = hashed[:n] * MIX ^ codes[order - 1:order - 1 + n]
+        if order > 2:
+            keep = keep[:n] & ~gap[order - 2:order - 2 + n]
+            yield (hashed * MIX)[keep], keep
+        else:
+            some = ~(gap[:n] & gap[1:])
+            yield (hashed * MIX)[some], some
+            keep = keep[:n]
 
 
 @dataclass
 class LanguageFilters:
     languages: list[str]
-    orders: tuple[int, ...]
+    longest: int
     slots: np.ndarray
     false_positives: np.ndarray
 
-    def contained(self, hashed: np.ndarray) -> np.ndarray:
-        """Bitmask of the languages that contain each n-gram: one row of 8-bit words each."""
-        last = np.uint64(len(self.slots) - 1)
-        return self.slots[hashed & last] & self.slots[(hashed >> np.uint64(32)) & last]
+    def contained(self, hashed: np.ndarray, word: int) -> np.ndarray:
+        """Bitmask of the languages 8 * word, ... that contain each n-gram."""
+        slots = self.slots[word]
+        return slots.take(_slot(hashed, 40, slots)) & slots.take(_slot(hashed, 20, slots))
 
     def identify(self, texts: list[str | None], is_letter: np.ndarray,
-                 block: int = 1 << 20) -> tuple[list[str], np.ndarray]:
+                 block: int = 1 << 18) -> tuple[list[str], np.ndarray]:
         """Language and score (share of n-grams it contains, corrected) of each text."""
-        counts = np.zeros((len(texts), 8 * self.slots.shape[1]))
+        counts = np.zeros((len(texts), 8 * len(self.slots)))
         totals = np.zeros(len(texts))
         for rows, codes, starts in _blocks(texts, is_letter, block):
-            for order in self.orders:
-                hashed, at = ngrams(codes, order)
-                text = np.searchsorted(starts, at, "right") - 1
-                np.add.at(totals, rows, np.bincount(text, minlength=len(rows)))
-                for w, masks in enumerate(self.contained(hashed).T):
+            text = np.repeat(np.arange(len(rows)) * 256, np.diff(starts))
+            for hashed, keep in ngrams(codes, self.longest):
+                base = text[:len(keep)][keep]
+                for w in range(len(self.slots)):
                     # one count per text and mask value, then the bits of the values
-                    seen = np.bincount(text * 256 + masks, minlength=256 * len(rows))
-                    np.add.at(counts[:, 8 * w:8 * w + 8], rows, seen.reshape(-1, 256) @ BITS)
+                    seen = np.bincount(base + self.contained(hashed, w), minlength=256 * len(rows))
+                    seen = seen.reshape(-1, 256)
+                    np.add.at(counts[:, 8 * w:8 * w + 8], rows, seen @ BITS)
+                np.add.at(totals, rows, seen.sum(axis=1))
         n = len(self.languages)
         if not n:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
@@ -96,7 +101,11 @@ class LanguageFilters:
 
 
 #: Bits of every byte value.
-BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
+BITS = (np.arange(256.0)[:, None] // 2 ** np.arange(8)) % 2
+
+
+def _slot(hashed: np.ndarray, shift: int, slots: np.ndarray) -> np.ndarray:
+    return ((hashed >> np.uint64(shift)) & np.uint64(len(slots) - 1)).astype(np.int64)
 
 
 def _blocks(texts, is_letter, block):
@@ -125,11 +134,11 @@ def _blocks(texts, is_letter, block):
 
 def _coded(rows, held, is_letter):
     codes, starts = text_codes(held, is_letter)
-    return np.array(rows), codes, starts[:-1]
+    return np.array(rows), codes, starts
 
 
-def fit_filters(texts: list[str], languages: list[str], orders: tuple[int, ...] = (2, 3, 4, 5),
-                slot_bits: int = 18, contrast: float = 0.4, least: int = 2) -> LanguageFilters:
+def fit_filters(texts: list[str], languages: list[str], longest: int = 4, slot_bits: int = 18,
+                contrast: float = 0.4, least: int = 2) -> LanguageFilters:
     """Put each n-gram into the filters of the languages where it is common.
 
     An n-gram belongs to a language if at least ``least`` of the language's
@@ -138,23 +147,22 @@ def fit_filters(texts: list[str], languages: list[str], orders: tuple[int, ...]
     """
     names = sorted(set(languages))
     is_letter = letters()
-    slots = np.zeros((1 << slot_bits, max(1, -(-len(names) // 8))), np.uint8)
-    for order in orders:
-        found = []
-        for name in names:
-            codes, _ = text_codes([t for t, x in zip(texts, languages, strict=True) if x == name],
-                                  is_letter)
-            found.append(np.unique(ngrams(codes, order)[0], return_counts=True))
-        every = np.unique(np.concatenate([f[0] for f in found])) if found else np.zeros(0, np.uint64)
+    slots = np.zeros((max(1, -(-len(names) // 8)), 1 << slot_bits), np.uint8)
+    found = []
+    for name in names:
+        codes, _ = text_codes([t for t, x in zip(texts, languages, strict=True) if x == name], is_letter)
+        found.append([np.unique(h, return_counts=True) for h, _ in ngrams(codes, longest)])
+    for same_order in zip(*found, strict=True):
+        every = np.unique(np.concatenate([hashed for hashed, _ in same_order]))
         often = np.zeros((len(names), len(every)))
-        for row, (hashed, n) in zip(often, found, strict=True):
+        for row, (hashed, n) in zip(often, same_order, strict=True):
             row[np.searchsorted(every, hashed)] = np.where(n >= least, n / max(n.sum(), 1), 0)
         for i, row in enumerate(often):
             hashed = every[(row > 0) & (row >= contrast * often.max(axis=0))]
-            for h in (hashed, hashed >> np.uint64(32)):
-                slots[h & np.uint64(len(slots) - 1), i // 8] |= np.uint8(1 << i % 8)
-    fill = np.array([((slots[:, i // 8] >> i % 8) & 1).mean() for i in range(len(names))])
-    return LanguageFilters(names, orders, slots, fill ** 2)
+            for shift in (40, 20):
+                slots[i // 8, _slot(hashed, shift, slots[0])] |= np.uint8(1 << i % 8)
+    fill = np.array([((slots[i // 8] >> i % 8) & 1).mean() for i in range(len(names))])
+    return LanguageFilters(names, longest, slots, fill ** 2)
 
 
 def learning_texts(docs: DataFrame, per_language: int = 400, longest: int = 20_000,

@@ -12,11 +12,14 @@ row, in Spark's own expressions: no shuffle and no Python.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from powercast.llm.columns import let
+
 #: Licence notices as they stand in files and pages.
 TEMPLATES = {
     "Apache-2.0": (
@@ -86,15 +89,10 @@ def anchor_words(templates: list[list[str]], least: float) -> list[str]:
     return sorted(chosen)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _grams(passage: Column) -> Column:
     """The set of word bigrams of a passage."""
     plain = F.regexp_replace(F.lower(passage), r"(?U)[\W_]+", " ")
-    return _let(F.split(F.trim(plain), " "), lambda words: F.array_distinct(F.transform(
+    return let(F.split(F.trim(plain), " "), lambda words: F.array_distinct(F.transform(
         F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
         lambda w, i: F.concat_ws(" ", F.get(words, i), w))))
 
@@ -111,7 +109,7 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8,
     if not known:
         return docs.select("*", F.expr("cast(array() as array<struct<license:string,dice:double>>)")
                            .alias("licenses"))
-    anchors = r"(?iU)\b(" + "|".join(map(re.escape, anchor_words([g for _, g in known], least))) + r")\b"
+    anchors = anchor_words([g for _, g in known], least)
     table = F.array(*[F.struct(F.lit(n).alias("license"), F.array(*map(F.lit, g)).alias("grams"))
                       for n, g in known])
 
@@ -123,13 +121,16 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8,
             (2.0 * F.size(F.array_intersect(grams, t["grams"])) / (n + F.size(t["grams"]))).alias("dice"),
             t["license"].alias("license")))
 
+    def anchored(passage: Column) -> Column:
+        return let(F.lower(passage), lambda p: reduce(or_, [p.contains(w) for w in anchors]))
+
     body = F.col(text)
     lines = F.split(body, r"[\n\r]+")
     paragraphs = F.filter(F.split(body, r"\r?\n[ \t]*\r?\n"), lambda p: p.contains("\n"))
-    passages = F.array_distinct(F.filter(F.concat(lines, paragraphs), lambda p: p.rlike(anchors)))
+    passages = F.array_distinct(F.filter(F.concat(lines, paragraphs), anchored))
     found = F.filter(F.flatten(F.transform(F.transform(passages, _grams), compared)),
                      lambda m: m["dice"] >= least)
-    ranked = _let(found, lambda all_found: F.transform(
+    ranked = let(found, lambda all_found: F.transform(
         F.array_sort(F.transform(
             F.array_distinct(F.transform(all_found, lambda m: m["license"])),
             lambda name: F.struct(
@@ -138,4 +139,4 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8,
                 name.alias("license")))),
         lambda m: F.struct(m["license"].alias("license"), (-m["less"]).alias("dice"))))
     none = F.expr("cast(array() as array<struct<license:string,dice:double>>)")
-    return docs.select("*", F.when(body.rlike(anchors), ranked).otherwise(none).alias("licenses"))
+    return docs.select("*", F.when(anchored(body), ranked).otherwise(none).alias("licenses"))

@@ -82,11 +82,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     """
     size, total, target, copies, taken = (
         unused(docs, n) for n in ("size", "source_size", "target", "copies", "taken"))
-    key, cell, expect, start = (
-        unused(docs, n) for n in ("mix_source", "mix_cell", "mix_expect", "mix_start"))
+    key, cell, tie, expect, start = (unused(docs, n) for n in (
+        "mix_source", "mix_cell", "mix_tie", "mix_expect", "mix_start"))
     placed = (
         docs.withColumn(size, words_in(docs[text]))
         .withColumn(cell, _cell(F.col(size), F.col(doc_id), parts))
+        .withColumn(tie, F.xxhash64(F.col(text)))
         # null becomes a value of its own, so that the join is a plain equality
         .withColumn(key, F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("null")))
     )
@@ -111,14 +112,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
                     F.sum(F.col("documents") * F.col("expect")).over(along), F.lit(0))
                  ).alias(start))
     )
-    inside = Window.partitionBy(key, cell).orderBy(size, doc_id, F.xxhash64(F.col(text)))
+    inside = Window.partitionBy(key, cell).orderBy(size, doc_id, tie)
     end = F.col(start) + F.row_number().over(inside) * F.col(expect)
     marks = F.shiftright(end, UNIT_BITS) - F.shiftright(end - F.col(expect), UNIT_BITS)
     return (
-        placed.join(starts, [key, cell])
+        # every cell has a start; an outer join spares a null test of the keys, which would
+        # count the words of each text again
+        placed.join(starts, [key, cell], "left")
         .withColumn(copies, marks.cast("int"))
         .withColumn(taken, F.col(copies) * F.col(size))
-        .drop(key, cell, expect, start)
+        .drop(key, cell, tie, expect, start)
     )
 
 
