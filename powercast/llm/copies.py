@@ -74,6 +74,11 @@ def shingles(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
+def unit_of(shingle_set: np.ndarray) -> bytes | None:
+    """A digest that texts with equal shingle sets share; null without shingles."""
+    return blake2b(shingle_set.tobytes(), digest_size=16).digest() if len(shingle_set) else None
+
+
 def labels(sets: list[np.ndarray], trees: int, digits: int) -> np.ndarray:
     """A label per set and tree: ``digits`` min-hashes of eight bits, the first in the highest place."""
     sizes = np.array([len(s) for s in sets])
@@ -147,17 +152,19 @@ def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall:
         units, found = [], []
         for i in range(0, len(column), 1024):
             sets = shingles(column[i:i + 1024])
-            units += [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+            units += map(unit_of, sets)
             found.append(labels(sets, trees, digits).view(np.int64).reshape(-1))
         flat = np.concatenate(found) if found else np.zeros(0, np.int64)
         ends = pa.array(np.arange(len(units) + 1) * trees, pa.int32())
         return pa.StructArray.from_arrays([pa.array(units, pa.binary()), pa.ListArray.from_arrays(ends, flat)],
                                           names=["unit", "labels"])
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<digest binary, shingles binary>")
     def shingle_set(column: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for i in range(0, len(column), 1024)
-                         for s in shingles(column[i:i + 1024])], pa.binary())
+        sets = [s for i in range(0, len(column), 1024) for s in shingles(column[i:i + 1024])]
+        return pa.StructArray.from_arrays(
+            [pa.array(map(unit_of, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
+            names=["digest", "shingles"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     sketched = materialize(rows.select("id", sketch("text").alias("s")).select("id", "s.*"), "copies-sketches")
@@ -181,10 +188,9 @@ def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall:
                           .otherwise(F.hex("root")))
               .select("unit", "first", "copies", "lot", own.alias("own"), cells.alias("cells")))
     texts = rows.withColumnRenamed("id", "first").join(placed, "first").select(
-        "unit", "copies", "lot", "own", "cells", shingle_set("text").alias("shingles"))
+        "unit", "copies", "lot", "own", "cells", shingle_set("text").alias("s")).select("*", "s.*")
     # a doubled id may stand at several texts: only the one that is the unit counts
-    sets = texts.withColumn("digest", _digest(F.col("shingles"))).filter("digest = unit").drop("digest")
-    sets = sets.dropDuplicates(["unit"])
+    sets = texts.filter("digest = unit").dropDuplicates(["unit"])
     pairs = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
              .select("unit", "copies", "shingles", "lot", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high"),
@@ -209,11 +215,6 @@ def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall:
                     F.coalesce("linked", F.lit(0)).alias("links")))
 
 
-@F.arrow_udf("binary")
-def _digest(column: pa.Array) -> pa.Array:
-    return pa.array([s and blake2b(s, digest_size=16).digest() for s in column.to_pylist()], pa.binary())
-
-
 def drop_near_copies(docs: DataFrame, similar: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each class of near copies: the one with the least id.
 
