@@ -63,7 +63,8 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     found = pii.find_personal_data(docs, pii.learn_patterns(docs))
     base = F.filter("personal", lambda s: s["kind"] != pii.FOUND)
-    counts = [F.size(F.filter("personal", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("personal", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(pii.joined(base), 256).alias("base_sha256"),
                         pii.joined(F.col("personal")).alias("spans"))
