@@ -32,8 +32,9 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_network(spark: SparkSession, tables_dir: str) -> toxicity.Network:
     """The network, trained on the labelled documents that are not held out."""
-    sample = toxicity.learning_texts(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
-    return toxicity.fit(sample["text"].tolist(), sample["mark"].tolist())
+    labels = _table(spark, tables_dir, "labels")
+    sample = toxicity.learning_texts(_table(spark, tables_dir, "documents"), labels)
+    return toxicity.fit(sample["text"].tolist(), sample["mark"].tolist(), toxicity.toxic_share(labels))
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -182,12 +182,15 @@ def _window_ids(places, first, length, blank):
     return np.where(mask, places[np.minimum(at, len(places) - 1)], blank), mask
 
 
-def fit(texts: list[str], labels: list[int], rounds: int = 6, steps: int = 40, batch: int = 128, seed: int = 7) -> Network:
+def fit(texts: list[str], labels: list[int], share: float | None = None, rounds: int = 8, steps: int = 60,
+        batch: int = 128, seed: int = 7) -> Network:
     """Train on texts marked toxic (1) or not (0).
 
     Only a few windows of a toxic text are toxic, so each round learns from the window of each that looks worst so far, and from one more
     of each clean text.  The embeddings start from how much more often their
     word or n-gram occurs in toxic texts.
+    ``share`` is how many of all texts are toxic; the scores allow for it, where
+    the sample has more of them.
     """
     fresh = _without_copies(pa.array(texts, pa.string()))
     marks = np.array(labels, np.float32)[fresh]
@@ -210,7 +213,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 6, steps: int = 40, b
     text, first, length = windows(ends)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in weights.items()}
     seen = np.full(BUCKETS, 1e-4, np.float32)
-    step = 0
+    step, toxic = 0, 0.0
     for _ in range(rounds):
         inputs = embed(table, buckets, starts)
         if step:
@@ -224,6 +227,7 @@ def fit(texts: list[str], labels: list[int], rounds: int = 6, steps: int = 40, b
         clean = np.flatnonzero(marks[text] == 0)
         chosen = np.concatenate([worst, draw.choice(clean, min(len(clean), len(worst)), replace=False)])
         lots = np.concatenate([draw.permutation(chosen) for _ in range(steps * batch // len(chosen) + 1)])
+        toxic = float(marks[text[lots[:steps * batch]]].mean())
         for rows in lots[:steps * batch].reshape(steps, batch):
             ids, mask = _window_ids(places, first[rows], length[rows], len(words))
             used, local = np.unique(ids, return_inverse=True)
@@ -242,6 +246,8 @@ def fit(texts: list[str], labels: list[int], rounds: int = 6, steps: int = 40, b
             np.add.at(seen, own, (pull ** 2).mean(axis=1))
             np.add.at(table, own, -0.005 * pull / np.sqrt(seen[own])[:, None])
             inputs[real] -= 0.005 * pull / np.sqrt(seen[own])[:, None]
+    if share and 0 < share < 1:
+        weights["level"] += np.float32(np.log(share / (1 - share)) - np.log(toxic / (1 - toxic)))
     return network
 
 
@@ -282,7 +288,12 @@ def _start_from_counts(table, buckets, starts, places, ends, marks, least=5) ->
     return often
 
 
-def learning_texts(docs: DataFrame, labels: DataFrame, per_label: int = 1500, longest: int = 20_000,
+def toxic_share(labels: DataFrame, doc_id: str = "doc_id", mark: str = "toxic") -> float | None:
+    """Share of toxic documents among those marked and not held out; null without any."""
+    return labels.filter(may_learn(F.col(doc_id)) & F.col(mark).isin(0, 1)).agg(F.avg(mark)).first()[0]
+
+
+def learning_texts(docs: DataFrame, labels: DataFrame, per_label: int = 2500, longest: int = 10_000,
                    doc_id: str = "doc_id", text: str = "text", mark: str = "toxic"):
     """A bounded sample to learn from, as pandas: ``per_label`` texts marked 0 and as many marked 1.
 
