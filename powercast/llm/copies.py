@@ -19,13 +19,13 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powercast.llm.columns import unused
 from powercast.llm.components import connected_components
+from powercast.llm.words import split_words
 from powercast.session import materialize
 
 SHINGLE = 5
@@ -48,16 +48,9 @@ def shingles(texts: pa.Array) -> list[np.ndarray]:
 
     A text of fewer words is one shingle; one without words has none.
     """
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
-    words = pc.list_flatten(lists)
-    words_in = pc.list_value_length(lists).to_numpy()
-    real = pc.not_equal(words, "")
-    ends = np.cumsum(words_in)
-    kept = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))
-    ends = kept[ends]
-    coded = words.filter(real).dictionary_encode()
-    hashed = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    each = hashed[coded.indices.to_numpy()] if len(hashed) else hashed
+    words, places, ends = split_words(texts)
+    hashed = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
+    each = hashed[places]
     run = np.zeros(max(len(each) - SHINGLE + 1, 0), np.uint64)
     for i in range(SHINGLE):
         run = run * MIX + each[i:i + len(run)]

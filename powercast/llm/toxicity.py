@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powercast.llm.columns import may_learn
+from powercast.llm.words import split_words
 
 #: Words of a window, and from the start of one to that of the next.
 WINDOW, STRIDE = 64, 48
@@ -30,13 +31,6 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 BORDER = 32
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct lower-case words, the word number at each place, and where each text ends."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
-    coded = pc.list_flatten(lists).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())
-
-
 def features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of each word's features, and where each word's begin; the word itself comes first.
 
@@ -98,7 +92,7 @@ def _gates(x, h, u, state):
 
 @dataclass
 class Network:
-    """Embedding table and weights; ``rate`` is the share of toxic texts it learned from."""
+    """Embedding table and weights; ``rate`` is the share of toxic texts, the score of one without words."""
 
     table: np.ndarray
     weights: dict[str, np.ndarray]
@@ -195,7 +189,7 @@ def fit(texts: list[str], labels: list[int], share: float | None = None, rounds:
     fresh = _without_copies(pa.array(texts, pa.string()))
     marks = np.array(labels, np.float32)[fresh]
     draw = np.random.default_rng(seed)
-    rate = float(np.clip(marks.mean() if len(marks) else 0.0, 0.01, 0.99))
+    rate = float(np.clip(share or (marks.mean() if len(marks) else 0), 0.01, 0.99))
     words, places, ends = split_words(pa.array(texts, pa.string()).take(pa.array(fresh)))
     shapes = {"attend": (2 * STATE,), "out": (2 * STATE,), "level": (1,)}
     for d in range(2):
@@ -314,7 +308,7 @@ def learning_texts(docs: DataFrame, labels: DataFrame, per_label: int = 2500, lo
 def score_toxicity(docs: DataFrame, network: Network, text: str = "text", name: str = "toxicity") -> DataFrame:
     """``docs`` with the score of each text, 0 to 1 (higher: more likely toxic).
 
-    Null and empty texts score the share of toxic texts in the training sample.
+    Null and empty texts score the share of toxic texts.
     """
     held = docs.sparkSession.sparkContext.broadcast(network)
 
