@@ -143,11 +143,13 @@ def fit_ols(design: DataFrame, target: str, regressors: Sequence[str],
         return f"_c[{a * size + b}] + _m_{a} * _m_{b}"
 
     terms = terms_of(regs)
+    # one model over all rows may have more of them than an INT holds
+    count = "INT" if keys else "BIGINT"
     out = [*[q(k) for k in keys],
-           "CAST(_n AS INT) AS n_obs",
-           "CAST(_n_rows - _n AS INT) AS n_dropped",
+           f"CAST(_n AS {count}) AS n_obs",
+           f"CAST(_n_rows - _n AS {count}) AS n_dropped",
            f"{status} AS status",
-           f"CAST({v} AS INT) AS df_resid",
+           f"CAST({v} AS {count}) AS df_resid",
            f"CASE WHEN {keep} THEN {ssr} END AS ssr",
            f"CASE WHEN {keep} THEN {tss} END AS tss",
            f"_m_{p} AS mean_y",

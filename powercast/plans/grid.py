@@ -15,6 +15,7 @@ the analytics at the curated table, whose zone partitions prune on read.
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +26,6 @@ from powercast.functions.columns import local_wallclock, utc_wallclock
 
 PRICE, LOAD, NET = "day_ahead_price", "actual_load", "net_position"
 UNITS = {PRICE: "EUR/MWh", LOAD: "MW", NET: "MW"}
-RESOLUTIONS = (15, 30, 60)
 INTERVAL = ["series_code", "ts"]
 CURATED_COLUMNS = ["series_code", "ts", "bidding_zone", "quantity", "unit", "resolution_min",
                    "value", "received_at", "reading_id", "n_versions"]
@@ -35,7 +35,7 @@ def consistent_with_series(raw: DataFrame) -> Column:
     """True where zone, quantity, unit and resolution agree with the series.
 
     A series code is ``<zone>:<quantity>:<digits>``; the unit must be the
-    quantity's unit and the resolution a whole fraction of an hour.
+    quantity's unit and the resolution positive.
     """
     parts = F.split(F.col("series_code"), ":")
     unit_map = F.create_map(*[x for q, u in UNITS.items() for x in (F.lit(q), F.lit(u))])
@@ -43,10 +43,12 @@ def consistent_with_series(raw: DataFrame) -> Column:
     return (F.coalesce(
         (parts[0] == F.col("bidding_zone")) & (parts[1] == F.col("quantity"))
         & (expected_unit.isNull() | (expected_unit == F.col("unit")))
-        & F.col("resolution_min").isin(*RESOLUTIONS), F.lit(False)))
+        & (F.col("resolution_min") > 0), F.lit(False)))
 
 
-SERIES_DIMS = ["bidding_zone", "quantity", "unit", "resolution_min"]
+# Zone, quantity and unit follow from the series code; readings of one interval
+# may differ in resolution.
+SERIES_DIMS = ["bidding_zone", "quantity", "unit"]
 
 
 def distinct_readings(raw: DataFrame, consistent_only: bool = True) -> DataFrame:
@@ -58,7 +60,7 @@ def distinct_readings(raw: DataFrame, consistent_only: bool = True) -> DataFrame
     one task.  Strings are grouping keys, so the aggregate stays hash-based.
     """
     r = raw.filter(consistent_with_series(raw)) if consistent_only else raw
-    return r.groupBy(*INTERVAL, *SERIES_DIMS, "received_at", "reading_id").agg(
+    return r.groupBy(*INTERVAL, *SERIES_DIMS, "resolution_min", "received_at", "reading_id").agg(
         F.max("value").alias("value"))
 
 
@@ -93,14 +95,26 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     result does not depend on row order, and resends never count as
     versions.
     """
-    k = version_order()
     g = distinct_readings(raw).groupBy(*INTERVAL, *SERIES_DIMS).agg(
-        F.max_by("value", k).alias("value"), F.max_by("received_at", k).alias("received_at"),
-        F.max_by("reading_id", k).alias("reading_id"),
-        F.count(F.lit(1)).cast("int").alias("n_versions"))
+        *_winning(), F.count(F.lit(1)).cast("int").alias("n_versions"))
     return g.select(*CURATED_COLUMNS)
 
 
+def _winning() -> list[Column]:
+    """Aggregates that take the latest reading's columns."""
+    k = version_order()
+    return [F.max_by(c, k).alias(c) for c in ("value", "resolution_min", "received_at", "reading_id")]
+
+
+def latest_readings(raw: DataFrame) -> DataFrame:
+    """The valid reading of each interval, without counting versions.
+
+    A resent copy cannot change which reading is the latest, so one aggregate,
+    combined map-side, is enough.
+    """
+    return raw.filter(consistent_with_series(raw)).groupBy(*INTERVAL, *SERIES_DIMS).agg(*_winning())
+
+
 def valid_of(readings: DataFrame) -> DataFrame:
     """The valid readings of either the raw feed or the curated table.
 
@@ -111,7 +125,7 @@ def valid_of(readings: DataFrame) -> DataFrame:
     """
     if "n_versions" in readings.columns:
         return readings
-    return valid_readings(readings)
+    return latest_readings(readings)
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:
@@ -140,7 +154,7 @@ with d as (select distinct reading_id, series_code, bidding_zone, quantity, unit
              and split_part(series_code, ':', 2) = quantity
              and (quantity not in ('day_ahead_price', 'actual_load', 'net_position')
                   or unit = case quantity when 'day_ahead_price' then 'EUR/MWh' else 'MW' end)
-             and resolution_min in (15, 30, 60)),
+             and resolution_min > 0),
 r as (select *, row_number() over (partition by series_code, ts
                                    order by received_at desc, reading_id desc) as rn,
              count(*) over (partition by series_code, ts) as nv
@@ -151,10 +165,16 @@ from r where rn = 1
 """
 
 
-def _quantity(raw: DataFrame, *quantities: str, zone: str | None = None) -> DataFrame:
+def _quantity(raw: DataFrame, *quantities: str, zone: str | None = None,
+              start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Readings of some quantities, of one zone and from ``start`` up to before ``end`` if given."""
     f = raw.filter(F.col("quantity").isin(*quantities))
     if zone is not None:
         f = f.filter(F.col("bidding_zone") == zone)
+    if start is not None:
+        f = f.filter(F.col("ts") >= F.lit(start))
+    if end is not None:
+        f = f.filter(F.col("ts") < F.lit(end))
     return f
 
 
@@ -186,22 +206,24 @@ def _instant(iso: str) -> Column:
     return F.lit(dt)
 
 
-def net_position_annual(raw: DataFrame, zones: DataFrame) -> DataFrame:
+def net_position_annual(raw: DataFrame, zones: DataFrame, zone: str | None = None,
+                        start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Plain sum of net-position readings per zone and local calendar year."""
-    v = with_local_time(valid_of(_quantity(raw, NET)), zones)
+    v = with_local_time(valid_of(_quantity(raw, NET, zone=zone, start=start, end=end)), zones)
     return v.groupBy("bidding_zone", F.year("_local").alias("local_year")).agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("net_position"),
         F.count("value").alias("n_readings"))
 
 
-def align_price_load(raw: DataFrame) -> DataFrame:
+def align_price_load(raw: DataFrame, zone: str | None = None,
+                     start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Day-ahead price beside load per zone at identical instants.
 
     One aggregate per (zone, ts) instead of a join: the mean of the price
     series and the sum of the load series at that instant, kept where both
     quantities have a valid reading.
     """
-    v = valid_of(_quantity(raw, PRICE, LOAD))
+    v = valid_of(_quantity(raw, PRICE, LOAD, zone=zone, start=start, end=end))
     is_p, is_l = F.col("quantity") == PRICE, F.col("quantity") == LOAD
     g = v.groupBy("bidding_zone", "ts").agg(
         F.avg(F.when(is_p, F.col("value"))).alias("price"),
@@ -210,10 +232,12 @@ def align_price_load(raw: DataFrame) -> DataFrame:
     return g.filter(F.col("_hp") & F.col("_hl")).select("bidding_zone", "ts", "price", "load")
 
 
-def max_day_spread(raw: DataFrame, zones: DataFrame) -> DataFrame:
+def max_day_spread(raw: DataFrame, zones: DataFrame, zone: str | None = None,
+                   start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Largest daily high-low price spread per zone and local year, the local
     day it occurred on (earliest on ties) and the number of priced days."""
-    a = with_local_time(align_price_load(raw).filter(F.col("price").isNotNull()), zones)
+    a = with_local_time(align_price_load(raw, zone, start, end).filter(
+        F.col("price").isNotNull()), zones)
     days = a.groupBy("bidding_zone", F.to_date("_local").alias("local_day")).agg(
         (F.max("price") - F.min("price")).alias("spread"))
     return days.groupBy("bidding_zone", F.year("local_day").alias("local_year")).agg(
@@ -416,17 +440,14 @@ def grid_validation_report(raw: DataFrame) -> DataFrame:
     and ``superseded`` (a later correction replaced it).  ``quarantine`` is
     true for flags that make the reading unusable.
     """
-    readings = distinct_readings(raw, consistent_only=False)
-    # The latest version per interval is a grouped aggregate (combined
-    # map-side) joined back on the interval, so an interval with very many
-    # versions is split by the skew-join handling instead of landing whole in
-    # one window task.  The join is null-safe, so readings without a series
-    # or start are still reported.
-    readings = readings.withColumn("_order", version_order())
-    latest = readings.groupBy(*INTERVAL).agg(F.max("_order").alias("_latest")).select(
-        F.col("series_code").alias("_s"), F.col("ts").alias("_t"), "_latest")
-    d = readings.join(latest, readings["series_code"].eqNullSafe(latest["_s"])
-                      & readings["ts"].eqNullSafe(latest["_t"])).drop("_s", "_t")
+    readings = distinct_readings(raw, consistent_only=False).withColumn("_order", version_order())
+    # Only intervals with several usable readings have a superseded one, so the
+    # side that is joined back holds a small share of the feed.
+    usable = consistent_with_series(readings)
+    latest = (readings.filter(usable).groupBy(*INTERVAL)
+              .agg(F.max("_order").alias("_latest"), F.count(F.lit(1)).alias("_n"))
+              .filter("_n > 1").drop("_n"))
+    d = readings.join(latest, INTERVAL, "left")
     lag_min = (_epoch_s("received_at") - _epoch_s("ts")) / 60.0
     measured = F.col("quantity").isin(LOAD, NET)
     flags = F.array(
@@ -439,7 +460,7 @@ def grid_validation_report(raw: DataFrame) -> DataFrame:
         F.when((_epoch_s("ts") % (F.col("resolution_min") * 60)) != 0, F.lit("misaligned_ts")),
         F.when(measured & (lag_min < F.col("resolution_min")), F.lit("measured_before_end")),
         F.when(lag_min > LATE_AFTER_MIN, F.lit("late_arrival")),
-        F.when(F.col("_order") != F.col("_latest"), F.lit("superseded")))
+        F.when(consistent_with_series(d) & (F.col("_order") < F.col("_latest")), F.lit("superseded")))
     flagged = d.select("reading_id", "series_code", "bidding_zone", "quantity", "ts", "value",
                        "received_at", F.explode(F.filter(flags, lambda x: x.isNotNull()))
                        .alias("flag"))
@@ -541,7 +562,7 @@ with d as (select distinct reading_id, series_code, bidding_zone, quantity, unit
              resolution_min, ts, value, received_at from grid_readings
            where split_part(series_code, ':', 1) = bidding_zone
              and split_part(series_code, ':', 2) = quantity
-             and resolution_min in (15, 30, 60)),
+             and resolution_min > 0),
 g as (select series_code, ts,
    arg_min_null(value, (received_at, reading_id)) as first_value, min(received_at) as first_received,
    arg_max_null(value, (received_at, reading_id)) as final_value, max(received_at) as final_received,

@@ -33,6 +33,10 @@ SDMX_COLUMNS = {
     "OBS_STATUS": "obs_status",
     "LAST_UPDATE": "last_update",
 }
+# Other names of the area column, the first one found counts.
+AREA_COLUMNS = ("REF_AREA", "LOCATION", "COUNTRY")
+# Columns whose cells hold a code, with or without a label after it.
+CODED = {"ref_area", "measure", "scenario", "time_period", "unit_mult", "obs_status"}
 
 
 def read_delimited(spark: SparkSession, path: str, table: str, sep: str = ";") -> DataFrame:
@@ -52,6 +56,19 @@ def _code(c: Column) -> Column:
     return F.nullif(F.trim(F.split(c, ":", 2).getItem(0)), F.lit(""))
 
 
+def _columns_by_id(headers: list[str]) -> dict[str, str]:
+    """Header of each dimension id; a code column comes before its label column.
+
+    Spark numbers headers that differ only in case (``SCENARIO``, ``Scenario``).
+    """
+    found: dict[str, str] = {}
+    for header in sorted(headers, key=lambda h: h.split(":", 1)[0].isupper()):
+        found[header.split(":", 1)[0].strip().rstrip("0123456789").upper()] = header
+    area = next((a for a in AREA_COLUMNS if a in found), None)
+    period = next((p for p in ("TIME_PERIOD", "TIME") if p in found), None)
+    return found | ({"REF_AREA": found[area]} if area else {}) | ({"TIME_PERIOD": found[period]} if period else {})
+
+
 def read_sdmx_csv(spark: SparkSession, path: str, sep: str = ",",
                   measure: str | None = None) -> DataFrame:
     """Read an SDMX-CSV extract as ``macro_observations`` rows.
@@ -62,13 +79,17 @@ def read_sdmx_csv(spark: SparkSession, path: str, sep: str = ",",
     not carry the column.
     """
     raw = spark.read.option("header", True).option("sep", sep).csv(path)
-    by_id = {h.split(":", 1)[0].strip().upper(): h for h in raw.columns}
+    by_id = _columns_by_id(raw.columns)
+    for wanted in ("REF_AREA", "TIME_PERIOD"):
+        if wanted not in by_id:
+            raise ValueError(f"the extract has no column {wanted}: {', '.join(raw.columns)}")
     schema = SCHEMAS["macro_observations"]
     cols = []
     for sdmx_id, name in SDMX_COLUMNS.items():
         target = schema[name].dataType
         if sdmx_id in by_id:
-            cell = _code(F.col(f"`{by_id[sdmx_id]}`"))
+            cell = F.col(f"`{by_id[sdmx_id]}`")
+            cell = _code(cell) if name in CODED else F.nullif(F.trim(cell), F.lit(""))
             if name == "last_update":
                 cell = F.to_timestamp(cell)
             value = cell.cast(target)
