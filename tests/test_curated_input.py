@@ -41,7 +41,9 @@ def _same(a, b):
 def test_curated_table_is_passed_through(feeds):
     _, raw, curated = feeds
     assert gr.valid_of(curated) is curated
-    _same(gr.valid_of(raw).select(*gr.CURATED_COLUMNS), curated.select(*gr.CURATED_COLUMNS))
+    _same(gr.valid_readings(raw), curated.select(*gr.CURATED_COLUMNS))
+    uncounted = [c for c in gr.CURATED_COLUMNS if c != "n_versions"]
+    _same(gr.valid_of(raw).select(*uncounted), curated.select(*uncounted))
 
 
 @pytest.mark.parametrize("name", WITH_ZONES + ALONE)
