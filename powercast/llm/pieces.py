@@ -157,9 +157,9 @@ class Pieces:
         codes[starts] = SPACE
         solved = np.full(len(codes), -2, np.int32)
         low = 0
-        for high in (*range(1, 17), 20, 24, 32, CHUNK):
+        for high in (*range(1, 17), 20, 24, 32, 64, 128, 256, 512, 1024):
             rows = np.flatnonzero((lengths > low) & (lengths <= high))
-            for some in np.array_split(rows, -(-len(rows) // 20_000) or 1):
+            for some in np.array_split(rows, -(-len(rows) * high // 400_000) or 1):
                 if len(some):
                     at = starts[some][:, None] + np.arange(high)
                     inside = np.arange(high) < lengths[some][:, None]
@@ -167,7 +167,7 @@ class Pieces:
                                             lengths[some])
                     solved[at[inside]] = ids[inside]
             low = high
-        for i in np.flatnonzero(lengths > CHUNK):
+        for i in np.flatnonzero(lengths > low):
             solved[starts[i]:starts[i] + lengths[i]] = self.solve_giant(codes[starts[i]:starts[i] + lengths[i]])
         ids, many = self._with_bytes(solved, codes)
         return ids, np.add.reduceat(many, starts) if len(words) else many
