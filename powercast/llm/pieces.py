@@ -26,6 +26,8 @@ SPACE, LITERAL = 0x2581, 0x110000
 #: Fills up the last chunk.
 BLANK = 0x110001
 CHUNK = 64
+#: Bytes of text encoded at a time.
+PART = 1 << 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -175,15 +177,16 @@ class Pieces:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text; null for null, none for an empty text."""
         texts = texts.cast(pa.large_string())
-        lists = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+        lists = pc.split_pattern(texts, " ")
         coded = pc.list_flatten(lists).dictionary_encode()
         ids, many = self.encode_words(coded.dictionary.to_pylist())
         places = coded.indices.to_numpy()
+        word_ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
         size = many[places]
+        size[word_ends[pc.fill_null(pc.equal(texts, ""), False).to_numpy(zero_copy_only=False)] - 1] = 0
         ends = np.cumsum(size, dtype=np.int32)
         begin = (np.cumsum(many, dtype=np.int32) - many)[places]
         flat = ids.take(np.repeat(begin - ends + size, size) + np.arange(size.sum(), dtype=np.int32))
-        word_ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
         offsets = np.append(0, ends)[np.append(0, word_ends)]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()),
                                         mask=texts.is_null())
@@ -224,13 +227,20 @@ def load_pieces(model_file: str) -> Pieces:
                   float(scores.min()) - 10, max(n for _, _, n in found.values()), as_bytes, byte_ids)
 
 
+def in_parts(texts: pa.Array) -> list[pa.Array]:
+    """``texts`` in slices of about ``PART`` bytes, or one text where it is longer."""
+    past = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // PART
+    cuts = [0, *(np.flatnonzero(np.diff(past)) + 1).tolist(), len(texts)]
+    return [texts[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
 def encode_texts(docs: DataFrame, pieces: Pieces, text: str = "text", name: str = "pieces") -> DataFrame:
     """``docs`` with the piece ids of each text; null for null, an empty array for an empty text."""
     held = docs.sparkSession.sparkContext.broadcast(pieces)
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        parts = [held.value.encode(column[i:i + 4096]) for i in range(0, len(column), 4096)]
+        parts = [held.value.encode(part) for part in in_parts(column)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return docs.select("*", encode(F.col(text)).alias(name))

@@ -159,6 +159,23 @@ def test_pieces_round_trip(spark, model):
     assert [r.decoded for r in done.orderBy("doc_id").collect()] == texts
 
 
+def test_slices_encode_like_whole_arrays(model):
+    texts = pa.array(["first text", "", None, "two words", "", "the end " * 50, " "])
+    whole = model.encode(texts).to_pylist()
+    assert whole[1:3] == [[], None]
+    for start in range(len(texts)):
+        assert model.encode(texts[start:]).to_pylist() == whole[start:]
+
+
+def test_parts_hold_all_texts(monkeypatch):
+    monkeypatch.setattr(pieces, "PART", 10)
+    texts = pa.array(["a" * 4, None, "b" * 25, "", "c" * 3, "d" * 3, "e" * 9])
+    parts = pieces.in_parts(texts)
+    assert len(parts) > 2
+    assert [t for part in parts for t in part.to_pylist()] == texts.to_pylist()
+    assert pieces.in_parts(texts[:0]) == []
+
+
 @pytest.mark.parametrize("word", ["thething" * 40, prose("abcdethionrs", 700, 4).replace(" ", ""), "a" * 129])
 def test_giant_words_get_the_best_pieces(model, word):
     codes = np.array([pieces.SPACE, *map(ord, word)])
