@@ -5,18 +5,18 @@ Every micro-batch is merged into the curated readings table by interval
 second table, ``versions``, keeps one row per (interval, reading id) seen,
 so resends change nothing and ``n_versions`` is a count over that table; a
 late correction still replaces an older reading, and an older reading
-arriving after a newer one never does.  Both merges are idempotent: a
-replayed batch (or one replayed after only one of the two tables was
-swapped in) leaves the tables unchanged, so Spark's at-least-once
-``foreachBatch`` plus the query checkpoint give exactly-once results across
-stops and restarts.
+arriving after a newer one never does.  Both merges are idempotent, so
+Spark's at-least-once ``foreachBatch`` plus the query checkpoint give
+exactly-once results across stops and restarts.
 
 Storage is plain Parquet partitioned by the UTC month of the interval
 (``ts_month``).  A batch rewrites only the months it touches: readings
 arrive roughly in time order, and even late ones touch a few months.  The
-merged months are first written to a staging folder under the checkpoint
+merged months are first written to a staging folder in the query's checkpoint
 (keyed by batch id), then swapped in with dynamic partition overwrite, so
-no table is read and overwritten by the same job.
+no table is read and overwritten by the same job.  A swap removes old months
+before it moves new ones in; if it is interrupted, the batch's next run swaps
+the complete staged months in again and does not read the damaged tables.
 
 Optionally the same batch refreshes an hourly table (mean and count of
 valid values per zone, quantity and UTC hour) for the months it touched,
@@ -34,6 +34,7 @@ from powercast.functions.columns import utc_wallclock
 from powercast.plans.grid import (
     CURATED_COLUMNS, INTERVAL, consistent_with_series, version_order)
 from powercast.sources.tables import SCHEMAS
+from powercast.streaming.files import exists, mark
 
 _PAYLOAD = ["bidding_zone", "quantity", "unit", "resolution_min", "value", "received_at",
             "reading_id"]
@@ -44,13 +45,6 @@ def _month(ts: str) -> F.Column:
     return F.date_format(utc_wallclock(ts), "yyyy-MM")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _latest_payload(rows: DataFrame) -> DataFrame:
     """One row per interval: the payload of its latest version.  Each column
     is a ``max_by`` over the exact version order, so the aggregate stays
@@ -94,7 +88,11 @@ def hourly_from_readings(readings: DataFrame) -> DataFrame:
 
 
 class CuratedGridSink:
-    """``foreachBatch`` function merging micro-batches into the curated table."""
+    """``foreachBatch`` function merging micro-batches into the curated table.
+
+    Batch ids count within one query checkpoint, so ``staging_path`` belongs
+    inside it: a query that starts afresh must not find another's batches.
+    """
 
     def __init__(self, table_path: str, staging_path: str, hourly_path: str | None = None):
         self.table_path = table_path
@@ -106,32 +104,46 @@ class CuratedGridSink:
         return f"{self.table_path}_versions"
 
     def _months(self, spark: SparkSession, path: str, schema, months) -> DataFrame:
-        if _exists(spark, path):
+        if exists(spark, path):
             return spark.read.schema(schema).parquet(path).filter(F.col("ts_month").isin(months))
         return spark.createDataFrame([], schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new_versions = batch_versions(batch)
-        # The months a batch touches: a short list, bounded by the feed's span.
-        months = [r[0] for r in new_versions.select(_month("ts")).distinct().collect()]
-        if not months:
-            return
         stage = f"{self.staging_path}/batch={batch_id}"
+        if not exists(spark, f"{stage}/_staged"):
+            new_versions = batch_versions(batch)
+            # The months a batch touches: a short list, bounded by the feed's span.
+            months = [r[0] for r in new_versions.select(_month("ts")).distinct().collect()]
+            if not months:
+                return
+            self._stage(batch, new_versions, months, stage)
+            mark(spark, f"{stage}/_staged")
+        self._swap_in(spark, stage)
+
+    def _stage(self, batch: DataFrame, new_versions: DataFrame, months: list[str],
+               stage: str) -> None:
+        """Write the touched months as they will be after the batch."""
+        spark = batch.sparkSession
         merge_versions(self._months(spark, self.versions_path, _versions_schema(), months),
                        new_versions).write.mode("overwrite").parquet(f"{stage}/versions")
         versions = spark.read.parquet(f"{stage}/versions")
         existing = self._months(spark, self.table_path, _table_schema(), months)
         merge_intervals(existing, batch_candidates(batch), versions).write.mode(
             "overwrite").parquet(f"{stage}/table")
+
+    def _swap_in(self, spark: SparkSession, stage: str) -> None:
+        """Replace the touched months of every table by the staged ones."""
         merged = spark.read.parquet(f"{stage}/table")
-        for df, path in ((versions, self.versions_path), (merged, self.table_path)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("ts_month").parquet(path))
+        _replace_months(spark.read.parquet(f"{stage}/versions"), self.versions_path)
+        _replace_months(merged, self.table_path)
         if self.hourly_path:
-            (hourly_from_readings(merged).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("ts_month")
-             .parquet(self.hourly_path))
+            _replace_months(hourly_from_readings(merged), self.hourly_path)
+
+
+def _replace_months(rows: DataFrame, path: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ts_month").parquet(path))
 
 
 def _table_schema():
@@ -152,22 +164,23 @@ def _versions_schema():
 
 
 def run_grid_stream(spark: SparkSession, source: str, root: str, hourly: bool = False,
-                    max_files_per_trigger: int | None = None) -> str:
+                    max_files_per_trigger: int = 1000) -> str:
     """Consume everything available under ``source`` and stop.
 
     ``root`` holds the curated table (``table``), the hourly table
     (``hourly``) and the query checkpoint; running again resumes from the
-    checkpoint and only processes new files.  Returns ``root``.
+    checkpoint and only processes new files.  A micro-batch takes at most
+    ``max_files_per_trigger`` files, so a long backlog is merged in steps.
+    Returns ``root``.
     """
-    reader = spark.readStream.schema(SCHEMAS["grid_readings"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS["grid_readings"]).option(
+        "maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(source):
         # A table stored as one file: stream its folder, filtered to that file.
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
     stream = reader.parquet(source)
-    sink = CuratedGridSink(os.path.join(root, "table"), os.path.join(root, "staging"),
+    sink = CuratedGridSink(os.path.join(root, "table"), os.path.join(root, "checkpoint", "staging"),
                            os.path.join(root, "hourly") if hourly else None)
     q = (stream.writeStream.foreachBatch(sink)
          .option("checkpointLocation", os.path.join(root, "checkpoint"))

@@ -10,8 +10,10 @@ rows seen, whatever the split.  Keys known only from features are kept
 The table is Parquet partitioned by a hash bucket of the area code; a batch
 rewrites only the buckets it touches, after staging its merged buckets
 under the table's ``_staging`` folder.  A marker per committed batch id lets
-a rerun skip batches already merged and resume after a failed one; merging
-the same rows again changes nothing.
+a rerun skip batches already merged; merging the same rows again changes
+nothing.  Replacing buckets removes the old ones first; if that is interrupted,
+the next merge, of whatever batch, first puts the complete staged buckets in.
+Merges of one table run one at a time.
 """
 
 from __future__ import annotations
@@ -20,16 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powercast.plans.panel import PANEL_KEYS, PRICES, TARGETS
+from powercast.streaming.files import exists, mark, names_in
 
 MEASURES = [*PRICES, *TARGETS]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def batch_rows(features: DataFrame | None = None, targets: DataFrame | None = None) -> DataFrame:
     """Stack a batch of feature and/or target rows into the panel's columns."""
     parts = []
@@ -64,21 +61,36 @@ class PanelTable:
         return f"{self.path}/_commits/{batch_id}"
 
     def committed(self, batch_id: int) -> bool:
-        p, fs = _fs(self.spark, self._marker(batch_id))
-        return fs.exists(p)
+        return exists(self.spark, self._marker(batch_id))
 
     def _exists(self) -> bool:
-        p, fs = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return False
-        return any(not s.getPath().getName().startswith(("_", "."))
-                   for s in fs.listStatus(p))
+        return any(not name.startswith(("_", ".")) for name in names_in(self.spark, self.path))
+
+    def _stage(self, batch_id: int | str) -> str:
+        return f"{self.path}/_staging/batch={batch_id}"
+
+    def _swap_in(self, batch_id: int | str) -> None:
+        """Replace the touched buckets by the staged ones and commit the batch."""
+        (self.spark.read.parquet(self._stage(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        mark(self.spark, self._marker(batch_id))
+
+    def _finish_interrupted(self) -> None:
+        """Swap in a batch that was staged in full but not committed; there is one at most."""
+        done = set(names_in(self.spark, f"{self.path}/_commits"))
+        for name in names_in(self.spark, f"{self.path}/_staging"):
+            batch_id = name.removeprefix("batch=")
+            if batch_id not in done and exists(self.spark, f"{self._stage(batch_id)}/_staged"):
+                self._swap_in(batch_id)
 
     def merge(self, batch_id: int, features: DataFrame | None = None,
               targets: DataFrame | None = None) -> bool:
         """Merge one batch; returns False if this batch id was already merged."""
         if self.committed(batch_id):
             return False
+        self._finish_interrupted()
+        if self.committed(batch_id):
+            return True
         new = batch_rows(features, targets).withColumn("bucket", self._bucket()) \
             .withColumn("_prio", F.lit(1))
         touched = [r[0] for r in new.select("bucket").distinct().collect()]
@@ -92,12 +104,9 @@ class PanelTable:
                 for c in MEASURES]
         merged = both.groupBy(*PANEL_KEYS, "bucket").agg(
             *pick, F.max("has_target").alias("has_target"))
-        stage = f"{self.path}/_staging/batch={batch_id}"
-        merged.select(*cols).write.mode("overwrite").parquet(stage)
-        (self.spark.read.parquet(stage).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
-        p, fs = _fs(self.spark, self._marker(batch_id))
-        fs.create(p, True).close()
+        merged.select(*cols).write.mode("overwrite").parquet(self._stage(batch_id))
+        mark(self.spark, f"{self._stage(batch_id)}/_staged")
+        self._swap_in(batch_id)
         return True
 
     def read(self) -> DataFrame:

@@ -12,12 +12,14 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from powercast.plans.grid import valid_readings
 from powercast.sources.tables import read_table
 from powercast.streaming.grid import (
     CuratedGridSink, read_curated_stream_table, read_hourly_table, run_grid_stream)
+from powercast.streaming.panel import PanelTable
 
 
 def _hourly_batch(valid):
@@ -68,3 +70,47 @@ def test_stream_matches_batch_after_restart_and_replay(spark, sf0001):
     sink(spark.read.parquet(os.path.join(source, "p1-0.parquet")), 999)
     _same(read_curated_stream_table(spark, root), expected)
     _same(read_hourly_table(spark, root), _hourly_batch(expected))
+
+
+def _stop_between_removal_and_replacement(table):
+    """Remove the table's partitions, as a swap does first, and fail."""
+    def stopped(*_):
+        for name in os.listdir(table):
+            if "=" in name:
+                shutil.rmtree(os.path.join(table, name))
+        raise RuntimeError("stopped")
+    return stopped
+
+
+def test_readings_survive_an_interrupted_swap(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "grid_readings")
+    half = F.pmod(F.hash("reading_id"), F.lit(2))
+    paths = [str(tmp_path / name) for name in ("table", "staging", "hourly")]
+    CuratedGridSink(*paths)(raw.filter(half == 0), 0)
+    sink = CuratedGridSink(*paths)
+    sink._swap_in = _stop_between_removal_and_replacement(paths[0])
+    with pytest.raises(RuntimeError, match="stopped"):
+        sink(raw.filter(half == 1), 1)
+    CuratedGridSink(*paths)(raw.filter(half == 1), 1)
+    _same(read_curated_stream_table(spark, str(tmp_path)), valid_readings(raw))
+    _same(read_hourly_table(spark, str(tmp_path)), _hourly_batch(valid_readings(raw)))
+
+
+@pytest.mark.parametrize("retried_first", [True, False])
+def test_panel_survives_an_interrupted_swap(spark, sf0001, tmp_path, retried_first):
+    features = read_table(spark, sf0001, "market_features")
+    targets = read_table(spark, sf0001, "demand_targets")
+    old = F.col("year") < 2015
+    whole = PanelTable(spark, str(tmp_path / "whole"))
+    whole.merge(1, features, targets)
+    path = str(tmp_path / "panel")
+    PanelTable(spark, path).merge(1, features.filter(old), targets)
+    table = PanelTable(spark, path)
+    table._swap_in = _stop_between_removal_and_replacement(path)
+    newer = features.filter(~old & (F.col("year") < 2020))
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.merge(2, newer)
+    table = PanelTable(spark, path)
+    for batch_id, rows in [(2, newer), (3, features.filter(F.col("year") >= 2020))][::1 if retried_first else -1]:
+        table.merge(batch_id, rows)
+    _same(table.read(), whole.read())
