@@ -1,27 +1,31 @@
 """Personal data: fixed patterns, and identifiers found by their context.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-their form.  These sure finds are seeds: the words before them, together with
-the shape of what follows, become lexical patterns.  Spark counts which pattern
-stands before which value in the whole corpus and scores patterns and values in
-turn, and the patterns that nearly always stand before known identifiers mark
-further values of that shape, which no fixed pattern knows.
+their form.  These sure finds are seeds: Spark counts which words stand beside
+which value in the whole corpus, and words that nearly always stand beside known
+identifiers become cues.  A cue marks values of any form, which no fixed pattern
+knows, and these lead to further cues.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from powercast.llm.words import split_words
 from powercast.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 #: Kind of the spans that only their context gives away.
 FOUND = "id"
+#: Kind of the rows that count a word of the corpus; cues have the kinds 0 to 3.
+WORD = 4
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
@@ -70,19 +74,29 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def shape(value: str) -> str:
-    """Form of a value: digits as 9, letters as a, runs of letters and digits mixed as x."""
-    form = re.sub(r"[^\W_]+", lambda m: f"9{{{len(m[0])}}}" if m[0].isdecimal() else
-                  "a" if m[0].isalpha() else f"x{{{len(m[0])}}}", value)
-    return form if len(form) <= 60 else f"{form[:40]}~{len(value)}"
+def _last_words(text: str, end: int) -> list[str]:
+    return [w.strip(EDGES).lower() for w in text[max(0, end - 80):end].split()[-2:]]
 
 
-def contexts(text: str):
-    """(pattern, value, start, end) of every run of signs with a digit or an ``@``.
+def _next_words(text: str, start: int) -> list[str]:
+    return [w.strip(EDGES).lower() for w in text[start:start + 80].split(None, 2)[:2]]
 
-    The pattern is the word before it, in lower case, and the value's shape.
+
+def cues(text: str, start: int, end: int) -> tuple[str, str, str, str]:
+    """One and two words before a value, then one and two after it; ``_`` stands for the value.
+
+    A cue is empty where there is no such word.
     """
-    at = 0
+    before = [w for w in _last_words(text, start) if w]
+    after = [w for w in _next_words(text, end) if w]
+    return (f"{before[-1]} _" if before else "", f"{before[0]} {before[1]} _" if len(before) > 1 else "",
+            f"_ {after[0]}" if after else "", f"_ {after[0]} {after[1]}" if len(after) > 1 else "")
+
+
+def values(text: str, known: list[tuple[int, int, int]]):
+    """(start, end, whether known) of the known spans and of every other run of signs with a digit or an ``@``."""
+    yield from ((start, end, True) for start, _, end in known)
+    at, i, reach = 0, 0, 0
     while m := SIGN.search(text, at):
         start = m.start()
         while start > at and not text[start - 1].isspace():
@@ -94,64 +108,81 @@ def contexts(text: str):
         if len(value) < 6:
             continue
         first = start + whole.index(value)
-        before = text[max(0, start - 40):start].split()[-1:]
-        word = "".join(before).strip(".,;").lower()
-        yield f"{word} {shape(value)}", value, first, first + len(value)
-
-
-def with_known(text: str, known: list[tuple[int, int, int]]):
-    """The contexts of a text, each with whether its value overlaps a known span."""
-    i, reach = 0, 0
-    for pattern, value, start, end in contexts(text):
-        while i < len(known) and known[i][0] < end:
+        while i < len(known) and known[i][0] < first + len(value):
             reach = max(reach, known[i][2])
             i += 1
-        yield pattern, value, start, end, reach > start
-
-
-def learn_patterns(docs: DataFrame, text: str = "text", rounds: int = 3, grow: int = 1000,
-                   support: int = 5, sure: float = 0.8) -> list[str]:
-    """Patterns that mark personal data, found by bootstrapping over the whole corpus.
-
-    The corpus is read once and pre-aggregated to a graph of patterns and the
-    values behind them.  In each round a pattern is scored by the share of its
-    values that are known and by how many these are; the best ``grow`` with at
-    least ``support`` known values and a share of ``sure`` are admitted, and a
-    value behind two admitted patterns becomes known itself.  So at most
-    ``rounds * grow`` patterns exist, whatever the size of the corpus.
+        if reach <= first:
+            yield first, first + len(value), False
+
+
+def _word_counts(texts: pa.Array) -> Counter:
+    """How often each word occurs in the texts, in the form that cues have."""
+    counts: Counter = Counter()
+    for i in range(0, len(texts), 1024):
+        words, places, _ = split_words(texts[i:i + 1024])
+        for word, n in zip(words.to_pylist(), np.bincount(places, minlength=len(words)).tolist(), strict=True):
+            counts[word.strip(EDGES)] += n
+    return counts
+
+
+def learn_patterns(docs: DataFrame, text: str = "text", support: int = 5, sure: float = 0.8,
+                   near: float = 0.05) -> list[str]:
+    """Cues that mark personal data, found by bootstrapping over the whole corpus.
+
+    The corpus is read once and pre-aggregated to a graph of cues and the values
+    beside them, whatever form these have.  A cue is admitted if at least
+    ``support`` of its values and a share of ``sure`` are known, and if its words
+    stand beside a value at least with frequency ``near``: words that are common
+    anywhere tell nothing.  A value becomes known itself once cues of one kind
+    mark half of its occurrences, and leads to further cues.  This goes on until
+    no cue is new.  Returned are all cues that mark more than the fixed patterns
+    find; their number grows with the vocabulary, not with the documents.
     """
-    @F.arrow_udf("array<struct<pattern string, value long, known boolean>>")
+    @F.arrow_udf("array<struct<kind int, cue string, value long, known boolean, n long>>")
     def pairs(column: pa.Array) -> pa.Array:
         rows = []
         for body in column.to_pylist():
-            found: dict = {}
-            for pattern, value, _, _, known in with_known(body, known_spans(body)) if body else ():
-                digest = int.from_bytes(sha256(value.encode("utf-8", "replace")).digest()[:8], "big", signed=True)
-                found[pattern, digest] = found.get((pattern, digest), False) or known
-            rows.append([{"pattern": p, "value": v, "known": k} for (p, v), k in found.items()])
-        return pa.array(rows, pa.list_(pa.struct(
-            [("pattern", pa.string()), ("value", pa.int64()), ("known", pa.bool_())])))
-
-    graph = materialize(
-        docs.select(F.explode(pairs(F.col(text))).alias("p")).groupBy("p.pattern", "p.value")
-        .agg(F.max("p.known").alias("known")), "pii-patterns")
-    admitted: list[str] = []
-    for _ in range(rounds):
-        by_value = (graph.groupBy("value").agg(
-            F.max("known").alias("seed"),
-            F.count_if(F.col("pattern").isin(admitted)).alias("marks"))
-            .filter(F.col("seed") | (F.col("marks") >= 2)).select("value", F.lit(1).alias("hit")))
-        hits = F.sum("hit")
-        scored = (graph.join(by_value, "value", "left").groupBy("pattern")
-                  .agg(hits.alias("hits"), (hits / F.count("*")).alias("share"))
-                  .filter((F.col("hits") >= support) & (F.col("share") >= sure)
-                          & ~F.col("pattern").isin(admitted))
-                  .orderBy((F.col("share") * F.log2("hits")).desc(), "pattern").limit(grow))
-        new = [r.pattern for r in scored.select("pattern").collect()]
-        if not new:
-            break
-        admitted += new
-    return admitted
+            found: Counter = Counter()
+            for start, end, known in values(body, known_spans(body)) if body else ():
+                digest = int.from_bytes(sha256(body[start:end].encode("utf-8", "replace")).digest()[:8], "big",
+                                        signed=True)
+                found.update((kind, cue, digest, known) for kind, cue in enumerate(cues(body, start, end)))
+            rows.append([{"kind": k, "cue": c, "value": v, "known": old, "n": n}
+                         for (k, c, v, old), n in found.items()])
+        if rows:
+            rows[0] += [{"kind": WORD, "cue": w, "value": None, "known": None, "n": n}
+                        for w, n in _word_counts(column).items() if w]
+        return pa.array(rows, pa.list_(pa.struct([
+            ("kind", pa.int32()), ("cue", pa.string()), ("value", pa.int64()), ("known", pa.bool_()),
+            ("n", pa.int64())])))
+
+    counted = materialize(
+        docs.select(F.explode(pairs(F.col(text))).alias("p")).groupBy("p.kind", "p.cue", "p.value", "p.known")
+        .agg(F.sum("p.n").alias("n")), "pii-cues")
+    edges = counted.filter(F.col("kind") != WORD)
+    words = counted.filter(F.col("kind") == WORD).select(F.col("cue").alias("word"), F.col("n").alias("often"))
+    beside = (edges.filter("cue != ''").groupBy("cue").agg(F.count("*").alias("values"), F.sum("n").alias("n"))
+              .filter(F.col("values") >= support))
+    telling = (beside.withColumn("word", F.explode(F.array_remove(F.split("cue", " "), "_")))
+               .join(words, "word", "left").groupBy("cue").agg(F.min("often").alias("often"), F.first("n").alias("n"))
+               .filter(F.coalesce("often", "n") * near <= F.col("n")).select("cue"))
+    graph = materialize(edges.join(telling, "cue"), "pii-graph")
+    totals = edges.filter("kind = 0 and not known").groupBy("value").agg(F.sum("n").alias("total"))
+    totals = materialize(totals.join(graph.select("value").distinct(), "value", "left_semi"), "pii-values")
+
+    marked, size = totals.select("value").limit(0), 0
+    while True:
+        hits = F.count_if(F.col("known") | F.col("hit").isNotNull())
+        admitted = materialize(
+            graph.join(marked.withColumn("hit", F.lit(1)), "value", "left").groupBy("cue")
+            .agg(hits.alias("hits"), F.count("*").alias("values"))
+            .filter((F.col("hits") >= support) & (F.col("hits") >= sure * F.col("values"))).select("cue"), "pii-admitted")
+        before, size = size, admitted.count()
+        more = graph.filter("not known").join(admitted, "cue")
+        if size == before:
+            return sorted(r.cue for r in more.select("cue").distinct().collect())
+        marked = materialize(more.groupBy("value", "kind").agg(F.sum("n").alias("n")).join(totals, "value")
+                             .filter(F.col("n") * 2 >= F.col("total")).select("value").distinct(), "pii-marked")
 
 
 def all_spans(text: str, patterns: frozenset[str]) -> tuple[list, list]:
@@ -159,8 +190,8 @@ def all_spans(text: str, patterns: frozenset[str]) -> tuple[list, list]:
     known = known_spans(text)
     if not patterns:
         return known, []
-    return known, [(start, len(KINDS), end) for pattern, _, start, end, old in with_known(text, known)
-                   if pattern in patterns and not old]
+    return known, [(start, len(KINDS), end) for start, end, old in values(text, known)
+                   if not old and not patterns.isdisjoint(cues(text, start, end))]
 
 
 def find_personal_data(docs: DataFrame, patterns: list[str], text: str = "text") -> DataFrame:

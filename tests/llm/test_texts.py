@@ -97,17 +97,24 @@ def test_fixed_patterns_match_their_expressions():
 
 
 def test_context_reveals_identifiers(spark):
-    rows = [(i, f"{prose(WORDS, 5, i)} account 10.0.{i}.77 end", "a") for i in range(40)]
-    rows += [(90, "account 10.0.9.777 end", "a"), (91, None, "a"), (92, "", "a"), (93, "room 10.0.9.888 end", "a")]
+    # addresses and identity numbers are made up for the test
+    rows = [(i, f"{prose(WORDS, 5, i)} account 10.0.{i}.77 {prose(WORDS, 4, -i).replace(" ", "")}", "a") for i in range(40)]
+    rows += [(50 + i, f"{prose(WORDS, 5, i)} account X{i}234567 {prose(WORDS, 4, i).replace(" ", "")}", "a") for i in range(8)]
+    rows += [(60 + i, f"{prose(WORDS, 5, -i)} passport X{i}234567", "a") for i in range(8)]
+    rows += [(90, "account 10.0.9.777 end", "a"), (91, None, "a"), (92, "", "a"), (93, "room 10.0.9.888 end", "a"),
+             (94, "her passport: KL-99-ab.", "a")]
     table = docs(spark, rows)
-    learned = pii.learn_patterns(table, sure=0.5, support=5)
-    assert learned and all(p.startswith("account ") for p in learned)
+    learned = pii.learn_patterns(table)
+    assert {"account _", "passport _"} <= set(learned)
+    assert all("account" in p or "passport" in p for p in learned)
     found = {r.doc_id: [(s.kind, r.text[s.start:s.end]) for s in r.personal]
-             for r in pii.find_personal_data(table, ["account 9{2}.9{1}.9{1}.9{3}"]).collect()}
+             for r in pii.find_personal_data(table, learned).collect()}
     assert found[90] == [("id", "10.0.9.777")] and found[3] == [("ip", "10.0.3.77")]
+    assert found[50] == found[60] == [("id", "X0234567")] and found[94] == [("id", "KL-99-ab")]
     assert found[91] == found[92] == found[93] == []
-    hidden = {r.doc_id: r.text for r in pii.mask_personal_data(table, []).collect()}
-    assert hidden[3].endswith("account <ip> end") and hidden[91] is None and hidden[92] == ""
+    hidden = {r.doc_id: r.text for r in pii.mask_personal_data(table, learned).collect()}
+    assert "account <ip> " in hidden[3] and hidden[94] == "her passport: <id>."
+    assert hidden[91] is None and hidden[92] == ""
 
 
 def test_toxicity_learns_words_and_stems(spark):
