@@ -117,6 +117,14 @@ def test_context_reveals_identifiers(spark):
     assert hidden[91] is None and hidden[92] == ""
 
 
+def test_cues_lead_to_cues_until_none_is_new(spark):
+    # numbers are made up: those of a step stand beside its word and the next one
+    rows = [f"word0 10.0.{i}.{k}" for i in range(8) for k in range(4)]
+    rows += [f"word{step + near} N{step}-{i}00" for step in range(7) for i in range(6) for near in (0, 1)]
+    learned = pii.learn_patterns(docs(spark, [(i, t, "a") for i, t in enumerate(rows)]), sure=0.5)
+    assert learned == [f"word{step} _" for step in range(8)]
+
+
 def test_toxicity_learns_words_and_stems(spark):
     bad = ["zzblarg", "grotzen", "grotzel", "grotzix"]
     texts = [prose(WORDS, 60, i) for i in range(240)]
