@@ -1,16 +1,16 @@
 """Find licence notices by comparing passages with licence templates.
 
 Texts and templates are normalised alike (lower case, letters and digits only)
-and compared by the Dice coefficient of their sets of word bigrams.  A passage
-is one line, or one paragraph of several lines.  Two bounds spare comparisons
-without losing a match: a template is a candidate only if the sizes allow the
-coefficient, and a passage is looked at only if it has one of a few anchor
-words without which no template can reach it.  Everything happens inside the
-row, in Spark's own expressions: no shuffle and no Python.
+and compared by the Dice coefficient of their sets of word bigrams.  Line breaks
+and comment signs play no part: each template is laid over the text wherever
+they share one of a few anchor words, without which no passage can reach it, in
+windows of about the template's length.  Everything happens inside the row, in
+Spark's own expressions: no shuffle and no Python.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from functools import reduce
 from operator import or_
@@ -30,6 +30,7 @@ TEMPLATES = {
     ),
     "MIT": (
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files (the \"Software\"), to deal in the Software "
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
@@ -38,25 +39,43 @@ TEMPLATES = {
     ),
     "BSD": (
         "Released under the BSD License.",
+        "Licensed under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met:",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation, either version "
-        "3 of the License, or (at your option) any later version.",
+    "ISC": (
+        "Released under the ISC License.",
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this permission "
+        "notice appear in all copies.",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-        "License.",
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "This work is dedicated to the public domain under Creative Commons CC0 1.0 Universal.",
     ),
 }
+for _name, _title, _versions in (("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")),
+                                 ("AGPL", "Affero General", ("3",))):
+    for _version in _versions:
+        TEMPLATES[f"{_name}-{_version if '.' in _version else _version + '.0'}"] = (
+            f"This work is licensed under the GNU {_title} Public License, version {_version}.",
+            f"GNU {_title} Public License, version {_version}",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of "
+            f"the GNU {_title} Public License as published by the Free Software Foundation, either version "
+            f"{_version} of the License, or (at your option) any later version.")
+for _name, _title in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC", "Attribution-NonCommercial"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version, _area in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES[f"CC-{_name}-{_version}"] = (
+            f"Licensed under CC {_name} {_version}.",
+            f"This work is licensed under a Creative Commons {_title} {_version} {_area} License.")
 
 #: Frequent words that make poor anchors.
 COMMON = frozenset("a and any are as at be by following for free in is it may not of or other "
@@ -89,12 +108,21 @@ def anchor_words(templates: list[list[str]], least: float) -> list[str]:
     return sorted(chosen)
 
 
-def _grams(passage: Column) -> Column:
-    """The set of word bigrams of a passage."""
-    plain = F.regexp_replace(F.lower(passage), r"(?U)[\W_]+", " ")
-    return let(F.split(F.trim(plain), " "), lambda words: F.array_distinct(F.transform(
-        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-        lambda w, i: F.concat_ws(" ", F.get(words, i), w))))
+def _grams(words: Column) -> Column:
+    """The set of bigrams of an array of words."""
+    return F.array_distinct(F.zip_with(
+        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def _stretches(size: int, least: float) -> list[int]:
+    """By how many words a window may be longer or shorter than a template of ``size`` bigrams."""
+    most, steps = int(size * (2 - least) / least) - size, [0]
+    step = 1
+    while step <= most:
+        steps += [step, -step]
+        step += max(1, step // 2)
+    return [d for d in steps if size + d >= size * least / (2 - least)]
 
 
 def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8,
@@ -102,41 +130,61 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8,
     """``docs`` with ``licenses``: the licences found, each once, the most similar first.
 
     An entry has ``license`` and ``dice``, its best coefficient in the text;
-    equal ones stand in order of name.  Null and empty texts have an empty list.
+    equal ones stand in order of name.  A passage must have the numbers of the
+    template, which tell versions apart, and where passages overlap, only the
+    most similar licence counts.  Null and empty texts have an empty list.
     """
-    known = [(name, bigrams(normal_words(t))) for name, texts in templates.items() for t in texts]
-    known = [(name, grams) for name, grams in known if grams]
+    none = F.expr("cast(array() as array<struct<license:string,dice:double>>)")
+    known = [(name, normal_words(t)) for name, texts in templates.items() for t in texts]
+    known = [(name, words) for name, words in known if len(words) > 1]
     if not known:
-        return docs.select("*", F.expr("cast(array() as array<struct<license:string,dice:double>>)")
-                           .alias("licenses"))
-    anchors = anchor_words([g for _, g in known], least)
-    table = F.array(*[F.struct(F.lit(n).alias("license"), F.array(*map(F.lit, g)).alias("grams"))
-                      for n, g in known])
-
-    def compared(grams: Column) -> Column:
-        n = F.size(grams)
-        low, high = least / (2 - least), (2 - least) / least
-        fits = F.filter(table, lambda t: (n >= F.size(t["grams"]) * low) & (n <= F.size(t["grams"]) * high))
-        return F.transform(fits, lambda t: F.struct(
-            (2.0 * F.size(F.array_intersect(grams, t["grams"])) / (n + F.size(t["grams"]))).alias("dice"),
-            t["license"].alias("license")))
-
-    def anchored(passage: Column) -> Column:
-        return let(F.lower(passage), lambda p: reduce(or_, [p.contains(w) for w in anchors]))
+        return docs.select("*", none.alias("licenses"))
+    rows, anchors = [], set()
+    for name, words in known:
+        grams = bigrams(words)
+        own = anchor_words([grams], least)
+        anchors.update(own)
+        rows.append((name, grams, sorted({w for w in words if w.isdecimal()}), len(words),
+                     [(w, i) for i, w in enumerate(words) if w in own], _stretches(len(grams), least)))
+    table = F.from_json(F.lit(json.dumps([dict(zip(
+        ("license", "grams", "numbers", "size", "places", "stretches"),
+        (*r[:4], [{"word": w, "at": i} for w, i in r[4]], r[5]), strict=True)) for r in rows])),
+        "array<struct<license string, grams array<string>, numbers array<string>, size int, "
+        "places array<struct<word string, at int>>, stretches array<int>>>")
+
+    def windows(t: Column, hits: Column) -> Column:
+        """Begin and end of the passages to compare with a template."""
+        starts = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(
+            F.filter(t["places"], lambda p: p["word"] == h["word"]), lambda p: h["at"] - p["at"]))))
+        return F.array_distinct(F.flatten(F.transform(starts, lambda s: F.flatten(F.transform(
+            t["stretches"], lambda d: F.array(
+                F.struct(F.greatest(s, F.lit(0)).alias("begin"), (s + t["size"] + d).alias("end")),
+                F.struct(F.greatest(s - d, F.lit(0)).alias("begin"), (s + t["size"]).alias("end"))))))))
+
+    def compared(words: Column, t: Column, w: Column) -> Column:
+        passage = F.slice(words, w["begin"] + 1, F.greatest(w["end"] - w["begin"], F.lit(0)))
+        return let(_grams(passage), lambda grams: F.struct(
+            F.when(F.size(F.array_except(t["numbers"], passage)) == 0,
+                   2.0 * F.size(F.array_intersect(grams, t["grams"])) / (F.size(grams) + F.size(t["grams"])))
+            .otherwise(0.0).alias("dice"), t["license"].alias("license"), w["begin"].alias("begin"), w["end"].alias("end")))
+
+    def found(words: Column) -> Column:
+        hits = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
+                        lambda h: h["word"].isin(sorted(anchors)))
+        return let(hits, lambda some: F.filter(F.flatten(F.transform(table, lambda t: F.transform(
+            windows(t, some), lambda w: compared(words, t, w)))), lambda m: m["dice"] >= least))
+
+    def ranked(matches: Column) -> Column:
+        best = F.filter(matches, lambda m: ~F.exists(matches, lambda o: (
+            (o["license"] != m["license"]) & (o["dice"] > m["dice"]) & (o["begin"] < m["end"]) & (m["begin"] < o["end"]))))
+        return let(best, lambda kept: F.transform(F.array_sort(F.transform(
+            F.array_distinct(F.transform(kept, lambda m: m["license"])), lambda name: F.struct(
+                (-F.array_max(F.transform(F.filter(kept, lambda m: m["license"] == name), lambda m: m["dice"])))
+                .alias("less"), name.alias("license")))),
+            lambda m: F.struct(m["license"].alias("license"), (-m["less"]).alias("dice"))))
 
     body = F.col(text)
-    lines = F.split(body, r"[\n\r]+")
-    paragraphs = F.filter(F.split(body, r"\r?\n[ \t]*\r?\n"), lambda p: p.contains("\n"))
-    passages = F.array_distinct(F.filter(F.concat(lines, paragraphs), anchored))
-    found = F.filter(F.flatten(F.transform(F.transform(passages, _grams), compared)),
-                     lambda m: m["dice"] >= least)
-    ranked = let(found, lambda all_found: F.transform(
-        F.array_sort(F.transform(
-            F.array_distinct(F.transform(all_found, lambda m: m["license"])),
-            lambda name: F.struct(
-                (-F.array_max(F.transform(F.filter(all_found, lambda m: m["license"] == name),
-                                          lambda m: m["dice"]))).alias("less"),
-                name.alias("license")))),
-        lambda m: F.struct(m["license"].alias("license"), (-m["less"]).alias("dice"))))
-    none = F.expr("cast(array() as array<struct<license:string,dice:double>>)")
-    return docs.select("*", F.when(anchored(body), ranked).otherwise(none).alias("licenses"))
+    plain = F.split(F.trim(F.regexp_replace(F.lower(body), r"(?U)[\W_]+", " ")), " ")
+    anchored = let(F.lower(body), lambda p: reduce(or_, [p.contains(w) for w in sorted(anchors)]))
+    return docs.select("*", F.when(anchored, let(plain, lambda words: let(found(words), ranked)))
+                       .otherwise(none).alias("licenses"))

@@ -57,6 +57,20 @@ def test_licences(spark):
         assert row.source in [x.license for x in row.licenses]
 
 
+def test_licences_within_other_words(spark):
+    # notices are made up from the wording of common licences
+    gpl = licenses.TEMPLATES["GPL-2.0"][2].split()
+    cases = {"© 2021 Jane Doe. Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+             "This text is released under the MIT License, see the file LICENSE.": ["MIT"],
+             "You get it under the GNU General Public License, version 2, as ever": ["GPL-2.0"],
+             "Licensed under the Apache Software License, Version 2.0, and more words follow": ["Apache-2.0"],
+             "GNU General Public License, version 1": [],
+             "/* x\n#\n" + "\n#\n# ".join(" ".join(gpl[i:i + 9]) for i in range(0, len(gpl), 9)) + "\n#\n y */": ["GPL-2.0"],
+             "some prose " * 500 + licenses.TEMPLATES["CC-BY-NC-4.0"][1] + " more prose" * 500: ["CC-BY-NC-4.0"]}
+    found = licenses.scan_licenses(docs(spark, [(i, t, "a") for i, t in enumerate(cases)])).orderBy("doc_id").collect()
+    assert [[x.license for x in r.licenses] for r in found] == [*cases.values()]
+
+
 def test_urls(spark):
     cases = {"https://A.org/x?q#f": ("a.org", "/x", "org/", "allow"),
              "http://w.example.org/en/12": ("w.example.org", "/en/12", "example.org/en/1", "block"),
