@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powercast.llm.columns import unused
@@ -129,14 +129,17 @@ def _verified(group: pd.DataFrame, similar: float) -> pd.DataFrame:
                          "links": (linked[some] @ group["copies"].to_numpy(np.float64)).astype(np.int64)})
 
 
-def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall: float = 0.99,
-                doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, class_id, links) for every document.
+def text_key(text: str) -> Column:
+    """A digest of the text itself."""
+    return F.unhex(F.md5(F.col(text)))
 
-    ``class_id`` is the least id among the documents that are linked, directly
-    or through others; ``links`` counts the other documents whose similarity is
-    at least ``similar``.  Null texts and texts without words link to none, and
-    such a document is its own class.  Repeated rows count as copies.
+
+def _classes(docs: DataFrame, similar: float, trees: int, recall: float,
+             doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """(id, key, unit, labels) of every document; and of every unit its class and links.
+
+    A unit is represented by ``first``, its least id, and ``key``, the digest of
+    a text with that id: ids may be null or stand at several texts.
     """
     digits = prefix_length(similar, trees, recall)
 
@@ -160,9 +163,12 @@ def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall:
             names=["digest", "shingles"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    sketched = materialize(rows.select("id", sketch("text").alias("s")).select("id", "s.*"), "copies-sketches")
+    sketched = materialize(rows.select("id", text_key("text").alias("key"), sketch("text").alias("s"))
+                           .select("id", "key", "s.*"), "copies-sketches")
     units = materialize(sketched.filter("unit is not null").groupBy("unit").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("labels").alias("labels")),
+        F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("least"),
+        F.count("*").alias("copies"), F.any_value("labels").alias("labels"))
+        .select("unit", F.col("least.id").alias("first"), F.col("least.key").alias("key"), "copies", "labels"),
         "copies-units")
     prefixes = units.select("unit", F.posexplode("labels").alias("tree", "label"))
     least = (prefixes.groupBy("tree", "label").agg(F.min("unit").alias("b"), F.max("unit").alias("last"))
@@ -179,10 +185,10 @@ def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall:
     placed = (groups.withColumnRenamed("node", "unit").join(sizes, "root").join(units.drop("labels"), "unit")
               .withColumn("lot", F.when(cells == 1, F.pmod(F.xxhash64("root"), F.lit(lots)).cast("string"))
                           .otherwise(F.hex("root")))
-              .select("unit", "first", "copies", "lot", own.alias("own"), cells.alias("cells")))
-    texts = rows.withColumnRenamed("id", "first").join(placed, "first").select(
+              .select("unit", "first", "key", "copies", "lot", own.alias("own"), cells.alias("cells")))
+    texts = rows.join(placed, F.col("id").eqNullSafe(F.col("first")) & (text_key("text") == F.col("key"))).select(
         "unit", "copies", "lot", "own", "cells", shingle_set("text").alias("s")).select("*", "s.*")
-    # a doubled id may stand at several texts: only the one that is the unit counts
+    # rows may be repeated
     sets = texts.filter("digest = unit").dropDuplicates(["unit"])
     pairs = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
              .select("unit", "copies", "shingles", "lot", F.least("own", "other").alias("low"),
@@ -198,22 +204,43 @@ def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall:
     named = classes.join(units.select(F.col("unit").alias("node"), "first"), "node")
     class_ids = named.groupBy("root").agg(F.min("first").alias("class"))
     counts = verified.groupBy(F.col("unit").alias("node")).agg(F.sum("links").alias("linked"))
-    by_unit = (units.select(F.col("unit").alias("node"), "first", "copies")
-               .join(classes.join(class_ids, "root").select("node", "class"), "node", "left")
+    by_unit = (units.select(F.col("unit").alias("node"), "first", "key", "copies")
+               .join(classes.join(class_ids, "root").select("node", "root", "class"), "node", "left")
                .join(counts, "node", "left")
-               .select(F.col("node").alias("unit"), F.coalesce("class", "first").alias("class"),
+               .select(F.col("node").alias("unit"), "first", "key", F.coalesce("root", "node").alias("root"),
+                       F.coalesce("class", "first").alias("class"),
                        (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("linked")))
-    return (sketched.select("id", "unit").join(materialize(by_unit, "copies-classes"), "unit", "left")
+    return sketched, materialize(by_unit, "copies-classes")
+
+
+def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall: float = 0.99,
+                doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, class_id, links) for every document.
+
+    ``class_id`` is the least id among the documents that are linked, directly
+    or through others; ``links`` counts the other documents whose similarity is
+    at least ``similar``.  Null texts and texts without words link to none, and
+    such a document is its own class.  Repeated rows count as copies.
+    """
+    sketched, by_unit = _classes(docs, similar, trees, recall, doc_id, text)
+    return (sketched.select("id", "unit").join(by_unit.select("unit", "class", "linked"), "unit", "left")
             .select(F.col("id").alias("doc_id"), F.coalesce("class", "id").alias("class_id"),
                     F.coalesce("linked", F.lit(0)).alias("links")))
 
 
 def drop_near_copies(docs: DataFrame, similar: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each class of near copies: the one with the least id.
+    """``docs`` with one document of each class of near copies: one with the least id.
 
-    Of rows that repeat an id, one stays.
+    Only texts decide what is a copy, so different texts with one id, or without
+    any, all stay, and so does every document without words.
     """
-    key = unused(docs, "kept_id")
-    kept = near_copies(docs, similar, doc_id=doc_id, text=text).filter("class_id <=> doc_id")
-    return (docs.join(kept.select(F.col("doc_id").alias(key)).distinct(), F.col(doc_id).eqNullSafe(F.col(key)),
-                      "left_semi").dropDuplicates([doc_id]))
+    sketched, by_unit = _classes(docs, similar, 24, 0.99, doc_id, text)
+    key, kept_id, kept_key = (unused(docs, name) for name in ("text_key", "kept_id", "kept_key"))
+    kept = by_unit.groupBy("root").agg(F.min(F.struct(
+        F.col("first").isNull().alias("none"), "first", "key")).alias("least")).select(
+        F.col("least.first").alias(kept_id), F.col("least.key").alias(kept_key))
+    keyed = docs.withColumn(key, text_key(text))
+    chosen = keyed.join(kept, F.col(doc_id).eqNullSafe(F.col(kept_id)) & (F.col(key) == F.col(kept_key)),
+                        "left_semi").dropDuplicates([doc_id, key])
+    wordless = sketched.filter("unit is null").select(F.col("key").alias(kept_key)).distinct()
+    return chosen.union(keyed.join(wordless, F.col(key).eqNullSafe(F.col(kept_key)), "left_semi")).drop(key)

@@ -177,6 +177,17 @@ def test_near_copies_equal_all_pairs(spark):
     assert len(kept) == len({min(alike[i] | {i}) for i in sets})
 
 
+def test_distinct_texts_stay_whatever_their_ids(spark):
+    texts = [prose(WORDS, 60, i) for i in range(4)]
+    near = texts[0] + " changed"
+    rows = [(None, texts[0], "a"), (None, near, "a"), (None, texts[1], "a"), (7, texts[2], "a"), (7, texts[3], "a"),
+            (8, texts[3], "a"), (None, None, "a"), (None, "", "a"), (None, "", "a")]
+    kept = [r.text for r in copies.drop_near_copies(docs(spark, rows)).collect()]
+    assert len(kept) == 7 and len({texts[0], near} & set(kept)) == 1
+    assert {*texts[1:], None, ""} <= set(kept) and kept.count("") == 2
+    assert sorted(r.links for r in copies.near_copies(docs(spark, rows)).collect()) == [0, 0, 0, 0, 0, 1, 1, 1, 1]
+
+
 @pytest.fixture(scope="module")
 def model():
     return pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
