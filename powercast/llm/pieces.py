@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding by a max-plus scan.
 
 A text becomes the sequence of vocabulary pieces with the largest sum of scores.
-Words are independent, as no piece has a space but at its start, so the words of
-a batch are solved together, each distinct one once.  A giant word (text without
+No piece has a space after another sign, so words, each with all the spaces before
+it, are independent: those of a batch are solved together, each distinct one once.  A giant word (text without
 spaces, encoded data) is cut into chunks.  Every chunk yields a matrix: the best
 score from each state at its start to each state at its end, the state being how
 many characters a piece reaches over the border.  The matrices are combined in
@@ -151,12 +151,15 @@ class Pieces:
         return out, many
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words one after the other, and how many each has; each word follows a space."""
+        """Ids of all words one after the other, and how many each has.
+
+        Each word follows a space, besides those that it begins with itself.
+        """
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         codes = np.frombuffer("".join(f" {w}" for w in words).encode("utf-32-le"), "<u4").astype(np.int64)
         codes = np.where(codes == SPACE, LITERAL, codes)
         starts = np.cumsum(lengths) - lengths
-        codes[starts] = SPACE
+        codes[codes == ord(" ")] = SPACE
         solved = np.full(len(codes), -2, np.int32)
         low = 0
         for high in (*range(1, 17), 20, 24, 32, 64, 128, 256, 512, 1024):
@@ -179,9 +182,19 @@ class Pieces:
         texts = texts.cast(pa.large_string())
         lists = pc.split_pattern(texts, " ")
         coded = pc.list_flatten(lists).dictionary_encode()
-        ids, many = self.encode_words(coded.dictionary.to_pylist())
-        places = coded.indices.to_numpy()
+        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         word_ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        # an empty word is one more space before the next word of its text, if there is one
+        closed = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[places]
+        closed[word_ends[word_ends > 0] - 1] = True
+        last = np.flatnonzero(closed)
+        spaces = np.diff(last, prepend=-1) - 1
+        places, spaced = places[last].astype(np.int64), np.flatnonzero(spaces)
+        more, which = np.unique(spaces[spaced] * len(words) + places[spaced], return_inverse=True)
+        places[spaced] = len(words) + which
+        words += [" " * (m // len(words)) + words[m % len(words)] for m in more.tolist()]
+        word_ends = np.append(0, np.cumsum(closed))[word_ends]
+        ids, many = self.encode_words(words)
         size = many[places]
         size[word_ends[pc.fill_null(pc.equal(texts, ""), False).to_numpy(zero_copy_only=False)] - 1] = 0
         ends = np.cumsum(size, dtype=np.int32)
@@ -199,8 +212,8 @@ def load_pieces(model_file: str) -> Pieces:
     """Read a SentencePiece model file.
 
     Scores are log-probabilities by Zipf's law: a model built by merges stores
-    only the rank of a piece, as a negative score.  Pieces with a space after
-    their start are left out, so that words are independent.
+    only the rank of a piece, as a negative score.  A model with pieces that go on
+    after the end of a word is refused, as words would not be independent.
     """
     import sentencepiece
 
@@ -213,7 +226,9 @@ def load_pieces(model_file: str) -> Pieces:
         if model.is_byte(i):
             as_bytes[i] = bytes([int(piece[1:-1], 16)])
             byte_ids[as_bytes[i][0]] = i
-        elif as_bytes[i] and not model.is_unused(i) and chr(SPACE) not in piece[1:]:
+        elif as_bytes[i] and not model.is_unused(i):
+            if chr(SPACE) in piece.lstrip(chr(SPACE)):
+                raise ValueError(f"piece {i} has a space after another sign")
             hashed = 0
             for c in piece:
                 hashed = (hashed * int(BASE) + ord(c) + 1) % (1 << 64)

@@ -229,6 +229,21 @@ def test_giant_words_get_the_best_pieces(model, word):
     assert sum(score[i] for i in ids[ids != -2].tolist()) == pytest.approx(best[-1])
 
 
+@pytest.mark.parametrize("text", ["a      b", "   the thing", "if so:\n        the end   of  it    ", " " * 40, "a" + " " * 1500 + "b"])
+def test_runs_of_spaces_get_the_best_pieces(model, text):
+    score = dict(zip(model.ids.tolist(), model.scores.tolist(), strict=True))
+    by_text = {model.as_bytes[i].decode(): s for i, s in score.items()}
+    by_text["\n"] = model.unknown
+    whole, best = " " + text, [0.0]
+    for end in range(1, len(whole) + 1):
+        best.append(max(best[end - n] + by_text.get(whole[end - n:end], -np.inf)
+                        for n in range(1, min(end, model.longest) + 1)))
+    ids = model.encode(pa.array(["", text, None, "x"])).to_pylist()[1]
+    assert any("  " in model.as_bytes[i].decode() for i in ids)
+    assert sum(score.get(i, model.unknown) for i in ids) == pytest.approx(best[-1])
+    assert model.decode(ids) == text
+
+
 def test_empty_tables(spark, model):
     none = docs(spark, [])
     network, filters = toxicity.fit([], []), languages.fit_filters([], [])
