@@ -1,9 +1,9 @@
 """Near copies: documents whose sets of five-word shingles are similar enough.
 
-Candidates come from a MinHash LSH forest.  Each of its trees gives a document
-a label of eight hash digits; documents that share a prefix of their labels in
-some tree are candidates.  The prefix starts at full length and is shortened
-until pairs at the threshold are found with the wanted probability.  Then every
+Candidates come from MinHash bands.  Each band gives a document a label of up to
+eight hash digits, and documents that share a label are candidates.  Labels are
+as long as they can be while pairs at the threshold are found with the wanted
+probability.  Then every
 candidate is verified on the full shingle sets.
 
 Texts with equal sets are one unit from the start, and a group of candidates is

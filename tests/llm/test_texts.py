@@ -169,7 +169,7 @@ def test_near_copies_equal_all_pairs(spark):
     for a in alike:
         while (more := set().union(*(alike[b] for b in alike[a])) if alike[a] else set()) - alike[a]:
             alike[a] |= more
-    found = copies.near_copies(docs(spark, rows), trees=64).collect()
+    found = copies.near_copies(docs(spark, rows)).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: r.class_id for r in found} == {i: min(alike[i] | {i}) for i in sets}
     assert {r.links for r in found if r.doc_id in (100, 101, 102)} == {0}
