@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of Parquet tables: one function of (spark, tables_dir) each.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url).
+quality, toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url).
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powercast.llm import (copies, languages, licenses, mixing, nearest, pieces, pii, products,
-                           toxicity, urls)
+from powercast.llm import (audit, bayes, copies, languages, licenses, mixing, nearest, pieces, pii,
+                           products, toxicity, urls)
 from powercast.llm.columns import held_out
 from powercast.sources.tables import table_path
 
@@ -106,6 +106,16 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "language.*")
 
 
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quality filter removes per language, in every order of the filters."""
+    return audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near duplicates of every document, and which one of each group to keep."""
+    return bayes.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without toxic texts."""
     scored = toxicity.score_toxicity(docs, toxicity_network(spark, tables_dir), name="toxicity_score")
