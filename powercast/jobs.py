@@ -21,7 +21,8 @@ from powercast.plans import panel as pn
 from powercast.plans import reports as rp
 from powercast.plans.outlook import ACTIVITY, DEMAND, DEMAND_CONTROLS, PRICE, Chain
 from powercast.session import output_path
-from powercast.sources.tables import Tables
+from powercast.sources.tables import Tables, table_path
+from powercast.streaming.grid import run_grid_stream
 
 
 def _chain(spark: SparkSession, tables_dir: str, materialize: bool = True) -> Chain:
@@ -366,19 +367,15 @@ def zone_demand_share(spark, tables_dir):
 
 
 # -- streaming ----------------------------------------------------------------
+def _stream(spark, tables_dir, name):
+    return run_grid_stream(spark, table_path(tables_dir, "grid_readings"), _out(spark, tables_dir, name))
+
+
 def stream_grid_upsert(spark, tables_dir):
     """Consume the readings table as a stream into the curated table."""
-    from powercast.streaming.grid import read_curated_stream_table, run_grid_stream
-    from powercast.sources.tables import table_path
-    root = _out(spark, tables_dir, "stream_grid_upsert")
-    run_grid_stream(spark, table_path(tables_dir, "grid_readings"), root)
-    return read_curated_stream_table(spark, root)
+    return _stream(spark, tables_dir, "stream_grid_upsert").curated()
 
 
 def stream_zone_hourly(spark, tables_dir):
-    """Consume the readings stream and maintain hourly zone means."""
-    from powercast.streaming.grid import read_hourly_table, run_grid_stream
-    from powercast.sources.tables import table_path
-    root = _out(spark, tables_dir, "stream_zone_hourly")
-    run_grid_stream(spark, table_path(tables_dir, "grid_readings"), root, hourly=True)
-    return read_hourly_table(spark, root)
+    """Consume the readings stream and return its hourly zone means."""
+    return _stream(spark, tables_dir, "stream_zone_hourly").hourly()

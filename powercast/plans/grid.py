@@ -3,10 +3,11 @@
 The raw feed resends readings (same ``reading_id``) and corrects intervals
 (a new ``reading_id`` for the same series and start, received later).  The
 valid reading of an interval is the one received last, ties going to the
-larger id.  Every analytic below starts from the valid readings; filters on
-zone and quantity are applied to the raw rows first, which is equivalent
-because a series code names its zone and quantity, and lets the scan skip
-row groups.  Local calendars come from each zone's IANA time zone.
+larger id.  A series is known by its earliest received reading: readings of
+another quantity, unit or resolution are rejected and count nowhere.  Every
+analytic below starts from the valid readings; filters on quantity and time
+reach the raw rows, so that the scan can skip row groups.  Local calendars come
+from each zone's IANA time zone.
 
 The analytics take either the raw feed or the curated table written by
 ``load_grid_readings`` (see ``valid_of``): at scale, curate once and point
@@ -23,45 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from powercast.functions.columns import local_wallclock, utc_wallclock
+from powercast.session import materialize
 
 PRICE, LOAD, NET = "day_ahead_price", "actual_load", "net_position"
-UNITS = {PRICE: "EUR/MWh", LOAD: "MW", NET: "MW"}
 INTERVAL = ["series_code", "ts"]
 CURATED_COLUMNS = ["series_code", "ts", "bidding_zone", "quantity", "unit", "resolution_min",
                    "value", "received_at", "reading_id", "n_versions"]
 
 
-def consistent_with_series(raw: DataFrame) -> Column:
-    """True where zone, quantity, unit and resolution agree with the series.
-
-    A series code is ``<zone>:<quantity>:<digits>``; the unit must be the
-    quantity's unit and the resolution positive.
-    """
-    parts = F.split(F.col("series_code"), ":")
-    unit_map = F.create_map(*[x for q, u in UNITS.items() for x in (F.lit(q), F.lit(u))])
-    expected_unit = unit_map[F.col("quantity")]
-    return (F.coalesce(
-        (parts[0] == F.col("bidding_zone")) & (parts[1] == F.col("quantity"))
-        & (expected_unit.isNull() | (expected_unit == F.col("unit")))
-        & (F.col("resolution_min") > 0), F.lit(False)))
-
-
-# Zone, quantity and unit follow from the series code; readings of one interval
-# may differ in resolution.
-SERIES_DIMS = ["bidding_zone", "quantity", "unit"]
-
-
-def distinct_readings(raw: DataFrame, consistent_only: bool = True) -> DataFrame:
-    """One row per reading id.
-
-    Resends are exact copies, so grouping by every column keeps one of each;
-    the partial aggregate collapses copies map-side, before the shuffle, so
-    even a reading resent as a large share of the feed never lands whole in
-    one task.  Strings are grouping keys, so the aggregate stays hash-based.
-    """
-    r = raw.filter(consistent_with_series(raw)) if consistent_only else raw
-    return r.groupBy(*INTERVAL, *SERIES_DIMS, "resolution_min", "received_at", "reading_id").agg(
-        F.max("value").alias("value"))
+#: What all readings of a series have in common.
+KIND = ["quantity", "unit", "resolution_min"]
 
 
 # Version order within an interval packed into one exact decimal: receipt
@@ -85,60 +57,123 @@ def version_order(missing_receipt_first: bool = True) -> Column:
     return us * F.lit(Decimal(_ID_SPAN)) + rid
 
 
-def valid_readings(raw: DataFrame) -> DataFrame:
-    """One row per (series_code, ts): the valid reading and ``n_versions``.
+def unusual_series(raw: DataFrame) -> DataFrame:
+    """Kinds and zones of the series that come in more than one, written once.
 
-    The latest ``received_at`` wins and ties go to the larger reading id.
-    Two hash aggregates, each combined map-side: the first collapses resent
-    copies to one row per reading, the second keeps the largest
-    (received_at, reading_id) per interval and counts the readings.  The
-    result does not depend on row order, and resends never count as
-    versions.
+    A row per series, zone and kind (quantity, unit, resolution), with ``foreign``
+    true for every kind but that of the series' earliest received reading.  The
+    feed is reduced to a few rows per series before the shuffle, and series with
+    one kind and zone, normally all of them, have no row here.
     """
-    g = distinct_readings(raw).groupBy(*INTERVAL, *SERIES_DIMS).agg(
-        *_winning(), F.count(F.lit(1)).cast("int").alias("n_versions"))
-    return g.select(*CURATED_COLUMNS)
+    kinds = raw.groupBy("series_code", "bidding_zone", *KIND).agg(
+        F.min(version_order(missing_receipt_first=False)).alias("earliest"))
+    series = Window.partitionBy("series_code")
+    kind = F.struct(*KIND)
+    found = kinds.select(
+        "series_code", "bidding_zone", *KIND, F.count(F.lit(1)).over(series).alias("several"),
+        (kind != F.first(kind).over(series.orderBy("earliest", *KIND))).alias("foreign"))
+    return materialize(found.filter("several > 1").drop("several"), "unusual-series")
+
+
+def _same_kind(a: str, b: str) -> Column:
+    """Null-safe equality of series and kind."""
+    same = F.lit(True)
+    for c in ["series_code", *KIND]:
+        same = same & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
+    return same
+
+
+def without_foreign(raw: DataFrame, unusual: DataFrame) -> DataFrame:
+    """The readings that agree with their series."""
+    return raw.alias("r").join(unusual.filter("foreign").alias("u"), _same_kind("r", "u"), "left_anti")
+
 
+def _per_interval(unusual: DataFrame) -> tuple[list[str], list[str]]:
+    """Grouping keys and payload of an interval.
 
-def _winning() -> list[Column]:
+    Strings as keys keep the aggregates hash-based.  The zone is a key unless
+    some series really changes its zone.
+    """
+    moving = not unusual.filter("not foreign").groupBy("series_code").count().filter("count > 1").isEmpty()
+    zone = ["bidding_zone"]
+    return [*INTERVAL, *KIND, *([] if moving else zone)], ["value", "received_at", "reading_id", *(zone if moving else [])]
+
+
+def _latest(payload: list[str]) -> list[Column]:
     """Aggregates that take the latest reading's columns."""
     k = version_order()
-    return [F.max_by(c, k).alias(c) for c in ("value", "resolution_min", "received_at", "reading_id")]
+    return [F.max_by(c, k).alias(c) for c in payload]
 
 
-def latest_readings(raw: DataFrame) -> DataFrame:
-    """The valid reading of each interval, without counting versions.
+def distinct_readings(raw: DataFrame) -> DataFrame:
+    """One row per reading id.
 
-    A resent copy cannot change which reading is the latest, so one aggregate,
-    combined map-side, is enough.
+    Resends are exact copies, so grouping by every column keeps one of each;
+    the partial aggregate collapses copies map-side, before the shuffle, so
+    even a reading resent as a large share of the feed never lands whole in
+    one task.  Strings are grouping keys, so the aggregate stays hash-based.
     """
-    return raw.filter(consistent_with_series(raw)).groupBy(*INTERVAL, *SERIES_DIMS).agg(*_winning())
+    return raw.groupBy(*INTERVAL, "bidding_zone", *KIND, "received_at", "reading_id").agg(
+        F.max("value").alias("value"))
 
 
-def valid_of(readings: DataFrame) -> DataFrame:
+def valid_readings(raw: DataFrame) -> DataFrame:
+    """One row per (series_code, ts): the valid reading and ``n_versions``.
+
+    The latest ``received_at`` wins and ties go to the larger reading id.
+    Two hash aggregates, each combined map-side: the first collapses resent
+    copies to one row per reading, the second keeps the largest
+    (received_at, reading_id) per interval and counts the readings.  The
+    result does not depend on row order, and resends never count as
+    versions.
+    """
+    unusual = unusual_series(raw)
+    keys, payload = _per_interval(unusual)
+    return distinct_readings(without_foreign(raw, unusual)).groupBy(*keys).agg(
+        *_latest(payload), F.count(F.lit(1)).cast("int").alias("n_versions")).select(*CURATED_COLUMNS)
+
+
+def valid_of(readings: DataFrame, *quantities: str, zone: str | None = None,
+             start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The valid readings of either the raw feed or the curated table.
 
-    The curated table (recognised by its ``n_versions`` column) already
-    holds one valid row per interval and is returned as is, so analytics
-    over it skip the two aggregates over the feed; the raw feed is
-    curated on the fly.
+    Only those of some quantities, of one zone and from ``start`` up to before
+    ``end``, if given.  The curated table (recognised by its ``n_versions``
+    column) already holds one valid row per interval, so analytics over it skip
+    the aggregates over the feed.  The raw feed is curated on the fly: a resent
+    copy cannot change which reading is the latest, so one aggregate is enough.
     """
+    def chosen(rows: DataFrame) -> DataFrame:
+        if quantities:
+            rows = rows.filter(F.col("quantity").isin(*quantities))
+        if start is not None:
+            rows = rows.filter(F.col("ts") >= F.lit(start))
+        return rows if end is None else rows.filter(F.col("ts") < F.lit(end))
+
     if "n_versions" in readings.columns:
-        return readings
-    return latest_readings(readings)
+        valid = chosen(readings)
+    else:
+        unusual = unusual_series(readings)
+        keys, payload = _per_interval(unusual)
+        valid = without_foreign(chosen(readings), unusual).groupBy(*keys).agg(*_latest(payload))
+    return valid if zone is None else valid.filter(F.col("bidding_zone") == zone)
 
 
-def rejected_readings(raw: DataFrame) -> DataFrame:
-    return raw.filter(~consistent_with_series(raw))
+def rejected_readings(raw: DataFrame, unusual: DataFrame | None = None) -> DataFrame:
+    """The readings that contradict their series."""
+    unusual = unusual_series(raw) if unusual is None else unusual
+    return raw.alias("r").join(unusual.filter("foreign").alias("u"), _same_kind("r", "u"), "left_semi")
 
 
 def load_grid_readings(raw: DataFrame, path: str, quarantine_path: str | None = None) -> None:
     """Write the curated readings table (overwriting any earlier run) and,
     optionally, the rows rejected as inconsistent with their series.
 
-    The table is partitioned by zone so that zone filters prune files.
+    The table is partitioned by zone so that zone filters prune files, and each
+    file is in order of time so that a time range skips row groups.
     """
-    valid_readings(raw).write.mode("overwrite").partitionBy("bidding_zone").parquet(path)
+    valid_readings(raw).sortWithinPartitions("bidding_zone", "ts").write.mode("overwrite").partitionBy(
+        "bidding_zone").parquet(path)
     if quarantine_path:
         rejected_readings(raw).write.mode("overwrite").parquet(quarantine_path)
 
@@ -147,37 +182,27 @@ def read_curated(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CURATED_COLUMNS)
 
 
-VALID_READINGS_SQL = """
+_ACCEPTED_SQL = """
 with d as (select distinct reading_id, series_code, bidding_zone, quantity, unit,
-             resolution_min, ts, value, received_at from grid_readings
-           where split_part(series_code, ':', 1) = bidding_zone
-             and split_part(series_code, ':', 2) = quantity
-             and (quantity not in ('day_ahead_price', 'actual_load', 'net_position')
-                  or unit = case quantity when 'day_ahead_price' then 'EUR/MWh' else 'MW' end)
-             and resolution_min > 0),
+             resolution_min, ts, value, received_at from grid_readings),
+k as (select *, first_value({'q': quantity, 'u': unit, 'r': resolution_min}) over (
+        partition by series_code order by received_at, reading_id
+        rows between unbounded preceding and unbounded following) as kind from d),
+a as (select * exclude (kind) from k
+      where {'q': quantity, 'u': unit, 'r': resolution_min} is not distinct from kind)
+"""
+
+VALID_READINGS_SQL = _ACCEPTED_SQL + """,
 r as (select *, row_number() over (partition by series_code, ts
                                    order by received_at desc, reading_id desc) as rn,
              count(*) over (partition by series_code, ts) as nv
-      from d)
+      from a)
 select series_code, ts, bidding_zone, quantity, unit, resolution_min, value, received_at,
        reading_id, cast(nv as integer) as n_versions
 from r where rn = 1
 """
 
 
-def _quantity(raw: DataFrame, *quantities: str, zone: str | None = None,
-              start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    """Readings of some quantities, of one zone and from ``start`` up to before ``end`` if given."""
-    f = raw.filter(F.col("quantity").isin(*quantities))
-    if zone is not None:
-        f = f.filter(F.col("bidding_zone") == zone)
-    if start is not None:
-        f = f.filter(F.col("ts") >= F.lit(start))
-    if end is not None:
-        f = f.filter(F.col("ts") < F.lit(end))
-    return f
-
-
 def with_local_time(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Attach each reading's local wall-clock time (``_local``) from its zone.
 
@@ -193,23 +218,19 @@ def scan_time_range(raw: DataFrame, zone: str = "DE_LU", quantity: str = PRICE,
                     start: str = "2020-01-01T00:00:00Z",
                     end: str = "2021-01-01T00:00:00Z") -> DataFrame:
     """Valid readings of one zone and quantity with ``start <= ts < end``."""
-    lo, hi = _instant(start), _instant(end)
-    f = raw.filter((F.col("bidding_zone") == zone) & (F.col("quantity") == quantity)
-                   & (F.col("ts") >= lo) & (F.col("ts") < hi))
-    return valid_of(f).select("series_code", "ts", "value", "resolution_min")
+    return valid_of(raw, quantity, zone=zone, start=_instant(start), end=_instant(end)).select(
+        "series_code", "ts", "value", "resolution_min")
 
 
-def _instant(iso: str) -> Column:
-    """A timestamp literal for an ISO-8601 instant, independent of session zone."""
-    from datetime import datetime
-    dt = datetime.fromisoformat(iso.replace("Z", "+00:00"))
-    return F.lit(dt)
+def _instant(iso: str) -> datetime:
+    """An ISO-8601 instant, independent of the session's time zone."""
+    return datetime.fromisoformat(iso.replace("Z", "+00:00"))
 
 
 def net_position_annual(raw: DataFrame, zones: DataFrame, zone: str | None = None,
                         start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """Plain sum of net-position readings per zone and local calendar year."""
-    v = with_local_time(valid_of(_quantity(raw, NET, zone=zone, start=start, end=end)), zones)
+    v = with_local_time(valid_of(raw, NET, zone=zone, start=start, end=end), zones)
     return v.groupBy("bidding_zone", F.year("_local").alias("local_year")).agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("net_position"),
         F.count("value").alias("n_readings"))
@@ -223,7 +244,7 @@ def align_price_load(raw: DataFrame, zone: str | None = None,
     series and the sum of the load series at that instant, kept where both
     quantities have a valid reading.
     """
-    v = valid_of(_quantity(raw, PRICE, LOAD, zone=zone, start=start, end=end))
+    v = valid_of(raw, PRICE, LOAD, zone=zone, start=start, end=end)
     is_p, is_l = F.col("quantity") == PRICE, F.col("quantity") == LOAD
     g = v.groupBy("bidding_zone", "ts").agg(
         F.avg(F.when(is_p, F.col("value"))).alias("price"),
@@ -249,7 +270,7 @@ def max_day_spread(raw: DataFrame, zones: DataFrame, zone: str | None = None,
 
 def daily_zone_stats(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Daily price range and mean and load energy (MWh) per zone and local day."""
-    v = valid_of(_quantity(raw, PRICE, LOAD)).filter(F.col("value").isNotNull())
+    v = valid_of(raw, PRICE, LOAD).filter(F.col("value").isNotNull())
     v = with_local_time(v, zones)
     p = F.when(F.col("quantity") == PRICE, F.col("value"))
     energy = F.when(F.col("quantity") == LOAD, F.col("value") * F.col("resolution_min") / 60.0)
@@ -259,7 +280,7 @@ def daily_zone_stats(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _valid_prices(raw: DataFrame, zones: DataFrame) -> DataFrame:
-    v = valid_of(_quantity(raw, PRICE)).filter(F.col("value").isNotNull())
+    v = valid_of(raw, PRICE).filter(F.col("value").isNotNull())
     return with_local_time(v, zones)
 
 
@@ -322,12 +343,11 @@ def resample_hourly(raw: DataFrame) -> DataFrame:
     """Every series on a UTC hourly grid: mean of the hour's non-NULL values."""
     v = valid_of(raw)
     hour = F.timestamp_seconds(F.floor(_epoch_s("ts") / 3600) * 3600)
-    g = v.groupBy("series_code", hour.alias("hour")).agg(
-        F.avg("value").alias("value"), F.count("value").cast("int").alias("n_values"),
-        F.first("resolution_min").alias("_res"))
+    # a series has one resolution
+    g = v.groupBy("series_code", hour.alias("hour"), "resolution_min").agg(
+        F.avg("value").alias("value"), F.count("value").cast("int").alias("n_values"))
     return g.select("series_code", "hour", "value", "n_values",
-                    (F.col("n_values") == (F.lit(60) / F.col("_res")).cast("int"))
-                    .alias("complete"))
+                    (F.col("n_values") * F.col("resolution_min") == 60).alias("complete"))
 
 
 def completeness_report(raw: DataFrame) -> DataFrame:
@@ -360,7 +380,7 @@ def completeness_report(raw: DataFrame) -> DataFrame:
     # Each year with readings also stands for the empty years up to the next.
     rows = spanned.select(
         "*", F.explode(F.sequence("year", F.coalesce(F.col("_next") - 1, "year"))).alias("_y"))
-    step = F.col("_res") * 60
+    step = F.nullif(F.col("_res") * 60, F.lit(0))
     y0 = F.unix_seconds(F.to_utc_timestamp(F.make_timestamp_ntz(
         F.col("_y"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)), "UTC"))
     y1 = F.unix_seconds(F.to_utc_timestamp(F.make_timestamp_ntz(
@@ -411,7 +431,7 @@ def correction_audit(raw: DataFrame) -> DataFrame:
     the valid readings.
     """
     last, first = version_order(), version_order(missing_receipt_first=False)
-    g = distinct_readings(raw).groupBy(*INTERVAL).agg(
+    g = distinct_readings(without_foreign(raw, unusual_series(raw))).groupBy(*INTERVAL).agg(
         F.min_by("value", first).alias("first_value"),
         F.min_by("received_at", first).alias("first_received"),
         F.max_by("value", last).alias("final_value"),
@@ -431,8 +451,8 @@ LATE_AFTER_MIN = 1440.0
 def grid_validation_report(raw: DataFrame) -> DataFrame:
     """Flag implausible readings for review; one row per (reading, flag).
 
-    Flags: ``inconsistent_series`` (zone, quantity, unit or resolution
-    contradict the series code; such rows are quarantined), ``missing_value``,
+    Flags: ``inconsistent_series`` (quantity, unit or resolution differ from the
+    series' earliest received reading; such rows are quarantined), ``missing_value``,
     ``price_out_of_bounds`` (outside the clearing price bounds),
     ``negative_load``, ``misaligned_ts`` (start not on the resolution grid),
     ``measured_before_end`` (load or net position received before the
@@ -440,27 +460,29 @@ def grid_validation_report(raw: DataFrame) -> DataFrame:
     and ``superseded`` (a later correction replaced it).  ``quarantine`` is
     true for flags that make the reading unusable.
     """
-    readings = distinct_readings(raw, consistent_only=False).withColumn("_order", version_order())
+    unusual = unusual_series(raw)
+    foreign = unusual.filter("foreign").select("series_code", *KIND, F.lit(True).alias("_foreign")).distinct()
+    readings = distinct_readings(raw).alias("r").join(foreign.alias("f"), _same_kind("r", "f"), "left").select(
+        "r.*", F.coalesce("_foreign", F.lit(False)).alias("_foreign"), version_order().alias("_order"))
     # Only intervals with several usable readings have a superseded one, so the
     # side that is joined back holds a small share of the feed.
-    usable = consistent_with_series(readings)
-    latest = (readings.filter(usable).groupBy(*INTERVAL)
+    latest = (readings.filter("not _foreign").groupBy(*INTERVAL)
               .agg(F.max("_order").alias("_latest"), F.count(F.lit(1)).alias("_n"))
               .filter("_n > 1").drop("_n"))
     d = readings.join(latest, INTERVAL, "left")
     lag_min = (_epoch_s("received_at") - _epoch_s("ts")) / 60.0
     measured = F.col("quantity").isin(LOAD, NET)
     flags = F.array(
-        F.when(~consistent_with_series(d), F.lit("inconsistent_series")),
+        F.when(F.col("_foreign"), F.lit("inconsistent_series")),
         F.when(F.col("value").isNull(), F.lit("missing_value")),
         F.when((F.col("quantity") == PRICE)
                & ((F.col("value") < PRICE_FLOOR) | (F.col("value") > PRICE_CAP)),
                F.lit("price_out_of_bounds")),
         F.when((F.col("quantity") == LOAD) & (F.col("value") < 0), F.lit("negative_load")),
-        F.when((_epoch_s("ts") % (F.col("resolution_min") * 60)) != 0, F.lit("misaligned_ts")),
+        F.when((_epoch_s("ts") % F.nullif(F.col("resolution_min") * 60, F.lit(0))) != 0, F.lit("misaligned_ts")),
         F.when(measured & (lag_min < F.col("resolution_min")), F.lit("measured_before_end")),
         F.when(lag_min > LATE_AFTER_MIN, F.lit("late_arrival")),
-        F.when(consistent_with_series(d) & (F.col("_order") < F.col("_latest")), F.lit("superseded")))
+        F.when(~F.col("_foreign") & (F.col("_order") < F.col("_latest")), F.lit("superseded")))
     flagged = d.select("reading_id", "series_code", "bidding_zone", "quantity", "ts", "value",
                        "received_at", F.explode(F.filter(flags, lambda x: x.isNotNull()))
                        .alias("flag"))
@@ -473,7 +495,7 @@ def zone_demand_share(raw: DataFrame, zones: DataFrame, areas: DataFrame,
                       demand_targets: DataFrame) -> DataFrame:
     """Share of each zone's load energy drawn by its reporting industrial areas,
     per local year (areas report GWh; load readings are MW over intervals)."""
-    load = with_local_time(valid_of(_quantity(raw, LOAD)).filter(
+    load = with_local_time(valid_of(raw, LOAD).filter(
         F.col("value").isNotNull()), zones)
     zl = load.groupBy("bidding_zone", F.year("_local").alias("year")).agg(
         (F.sum(F.col("value") * F.col("resolution_min") / 60.0) / 1000.0).alias("zone_load_gwh"),
@@ -542,7 +564,7 @@ from vl where quantity = 'day_ahead_price' and value is not null group by 1, 2
 RESAMPLE_HOURLY_SQL = _V + """
 select series_code, date_trunc('hour', ts) as hour, avg(value) as value,
   cast(count(value) as integer) as n_values,
-  count(value) = cast(60 / any_value(resolution_min) as integer) as complete
+  count(value) = 60.0 / any_value(resolution_min) as complete
 from v group by 1, 2
 """
 
@@ -557,17 +579,12 @@ select bidding_zone, quantity, cast(date_trunc('month', timezone('UTC', ts)) as
 from l group by 1, 2, 3
 """
 
-CORRECTION_AUDIT_SQL = """
-with d as (select distinct reading_id, series_code, bidding_zone, quantity, unit,
-             resolution_min, ts, value, received_at from grid_readings
-           where split_part(series_code, ':', 1) = bidding_zone
-             and split_part(series_code, ':', 2) = quantity
-             and resolution_min > 0),
+CORRECTION_AUDIT_SQL = _ACCEPTED_SQL + """,
 g as (select series_code, ts,
    arg_min_null(value, (received_at, reading_id)) as first_value, min(received_at) as first_received,
    arg_max_null(value, (received_at, reading_id)) as final_value, max(received_at) as final_received,
    cast(count(*) as integer) as n_versions
- from d group by 1, 2)
+ from a group by 1, 2)
 select series_code, ts, first_value, first_received, final_value, final_received, n_versions,
   final_value - first_value as change
 from g where n_versions > 1

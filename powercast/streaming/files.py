@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _at(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, none if it does not exist."""
     p, fs = _at(spark, path)

@@ -1,197 +1,99 @@
 """Consume grid readings as a stream and keep the curated table current.
 
-Every micro-batch is merged into the curated readings table by interval
-(series_code, ts): the reading received last wins (ties: larger id).  A
-second table, ``versions``, keeps one row per (interval, reading id) seen,
-so resends change nothing and ``n_versions`` is a count over that table; a
-late correction still replaces an older reading, and an older reading
-arriving after a newer one never does.  Both merges are idempotent, so
-Spark's at-least-once ``foreachBatch`` plus the query checkpoint give
-exactly-once results across stops and restarts.
-
-Storage is plain Parquet partitioned by the UTC month of the interval
-(``ts_month``).  A batch rewrites only the months it touches: readings
-arrive roughly in time order, and even late ones touch a few months.  The
-merged months are first written to a staging folder in the query's checkpoint
-(keyed by batch id), then swapped in with dynamic partition overwrite, so
-no table is read and overwritten by the same job.  A swap removes old months
-before it moves new ones in; if it is interrupted, the batch's next run swaps
-the complete staged months in again and does not read the damaged tables.
-
-Optionally the same batch refreshes an hourly table (mean and count of
-valid values per zone, quantity and UTC hour) for the months it touched,
-recomputed from the merged readings, so superseded readings stop counting.
+Every micro-batch is appended, without resent copies, in a folder of its own
+named for the batch; a batch that Spark runs again after a failure replaces that
+folder.  So a batch costs what it holds, whatever has been stored before, and no
+stored file ever changes.
+
+Readings are merged when the table is read, by the rules of the batch jobs: a
+series is known by its earliest received reading, and of each interval the
+reading received last is valid.  Both can change with any later batch, since
+readings arrive out of order, and all that is needed to tell is still there.
+From time to time the batches so far are merged into one folder, which readers
+then take instead; the old ones can be deleted by whoever keeps the storage.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from powercast.functions.columns import utc_wallclock
-from powercast.plans.grid import (
-    CURATED_COLUMNS, INTERVAL, consistent_with_series, version_order)
+from powercast.plans.grid import CURATED_COLUMNS, distinct_readings, valid_readings
 from powercast.sources.tables import SCHEMAS
-from powercast.streaming.files import exists, mark
+from powercast.streaming.files import exists, is_file, names_in
 
-_PAYLOAD = ["bidding_zone", "quantity", "unit", "resolution_min", "value", "received_at",
-            "reading_id"]
+STORED = T.StructType([f for f in SCHEMAS["grid_readings"].fields if f.name != "note"])
 HOURLY_COLUMNS = ["bidding_zone", "quantity", "hour", "mean_value", "n_values"]
 
 
-def _month(ts: str) -> F.Column:
-    return F.date_format(utc_wallclock(ts), "yyyy-MM")
-
-
-def _latest_payload(rows: DataFrame) -> DataFrame:
-    """One row per interval: the payload of its latest version.  Each column
-    is a ``max_by`` over the exact version order, so the aggregate stays
-    hash-based and combines map-side."""
-    k = version_order()
-    return rows.groupBy(*INTERVAL).agg(*[F.max_by(c, k).alias(c) for c in _PAYLOAD])
-
-
-def batch_candidates(batch: DataFrame) -> DataFrame:
-    """Reduce a batch to one candidate per interval (its latest reading)."""
-    return _latest_payload(batch.filter(consistent_with_series(batch)))
-
-
-def batch_versions(batch: DataFrame) -> DataFrame:
-    """The distinct (interval, reading id) pairs of a batch."""
-    r = batch.filter(consistent_with_series(batch))
-    return r.select(*INTERVAL, "reading_id").distinct()
-
-
-def merge_versions(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Every reading id seen per interval, once (idempotent)."""
-    return existing.select(*INTERVAL, "reading_id").unionByName(
-        new.select(*INTERVAL, "reading_id")).distinct().withColumn("ts_month", _month("ts"))
-
-
-def merge_intervals(existing: DataFrame, candidates: DataFrame,
-                    versions: DataFrame) -> DataFrame:
-    """Merge table rows and batch candidates per interval (idempotent), with
-    ``n_versions`` counted from the merged versions."""
-    both = existing.select(*INTERVAL, *_PAYLOAD).unionByName(
-        candidates.select(*INTERVAL, *_PAYLOAD))
-    counts = versions.groupBy(*INTERVAL).agg(F.count(F.lit(1)).cast("int").alias("n_versions"))
-    return _latest_payload(both).join(counts, on=INTERVAL, how="left").select(
-        *INTERVAL, *_PAYLOAD, "n_versions", _month("ts").alias("ts_month"))
-
-
-def hourly_from_readings(readings: DataFrame) -> DataFrame:
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
-    return readings.groupBy("bidding_zone", "quantity", hour.alias("hour"), "ts_month").agg(
-        F.avg("value").alias("mean_value"), F.count("value").alias("n_values"))
-
-
-class CuratedGridSink:
-    """``foreachBatch`` function merging micro-batches into the curated table.
-
-    Batch ids count within one query checkpoint, so ``staging_path`` belongs
-    inside it: a query that starts afresh must not find another's batches.
-    """
-
-    def __init__(self, table_path: str, staging_path: str, hourly_path: str | None = None):
-        self.table_path = table_path
-        self.staging_path = staging_path
-        self.hourly_path = hourly_path
-
-    @property
-    def versions_path(self) -> str:
-        return f"{self.table_path}_versions"
-
-    def _months(self, spark: SparkSession, path: str, schema, months) -> DataFrame:
-        if exists(spark, path):
-            return spark.read.schema(schema).parquet(path).filter(F.col("ts_month").isin(months))
-        return spark.createDataFrame([], schema)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stage = f"{self.staging_path}/batch={batch_id}"
-        if not exists(spark, f"{stage}/_staged"):
-            new_versions = batch_versions(batch)
-            # The months a batch touches: a short list, bounded by the feed's span.
-            months = [r[0] for r in new_versions.select(_month("ts")).distinct().collect()]
-            if not months:
-                return
-            self._stage(batch, new_versions, months, stage)
-            mark(spark, f"{stage}/_staged")
-        self._swap_in(spark, stage)
-
-    def _stage(self, batch: DataFrame, new_versions: DataFrame, months: list[str],
-               stage: str) -> None:
-        """Write the touched months as they will be after the batch."""
-        spark = batch.sparkSession
-        merge_versions(self._months(spark, self.versions_path, _versions_schema(), months),
-                       new_versions).write.mode("overwrite").parquet(f"{stage}/versions")
-        versions = spark.read.parquet(f"{stage}/versions")
-        existing = self._months(spark, self.table_path, _table_schema(), months)
-        merge_intervals(existing, batch_candidates(batch), versions).write.mode(
-            "overwrite").parquet(f"{stage}/table")
-
-    def _swap_in(self, spark: SparkSession, stage: str) -> None:
-        """Replace the touched months of every table by the staged ones."""
-        merged = spark.read.parquet(f"{stage}/table")
-        _replace_months(spark.read.parquet(f"{stage}/versions"), self.versions_path)
-        _replace_months(merged, self.table_path)
-        if self.hourly_path:
-            _replace_months(hourly_from_readings(merged), self.hourly_path)
-
-
-def _replace_months(rows: DataFrame, path: str) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ts_month").parquet(path))
-
-
-def _table_schema():
-    from pyspark.sql import types as T
-    raw = {f.name: f.dataType for f in SCHEMAS["grid_readings"].fields}
-    fields = [T.StructField(c, raw[c], True) for c in [*INTERVAL, *_PAYLOAD]]
-    fields.append(T.StructField("n_versions", T.IntegerType(), True))
-    fields.append(T.StructField("ts_month", T.StringType(), True))
-    return T.StructType(fields)
-
-
-def _versions_schema():
-    from pyspark.sql import types as T
-    raw = {f.name: f.dataType for f in SCHEMAS["grid_readings"].fields}
-    fields = [T.StructField(c, raw[c], True) for c in [*INTERVAL, "reading_id"]]
-    fields.append(T.StructField("ts_month", T.StringType(), True))
-    return T.StructType(fields)
-
-
-def run_grid_stream(spark: SparkSession, source: str, root: str, hourly: bool = False,
-                    max_files_per_trigger: int = 1000) -> str:
+class ReadingsTable:
+    """Distinct readings below ``path``: ``batches/<id>`` as they came, ``merged/<id>`` all up to that batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch; the same id again replaces it.  Usable as ``foreachBatch`` function."""
+        distinct_readings(batch).select(STORED.names).sortWithinPartitions("ts").write.mode("overwrite").parquet(
+            f"{self.path}/batches/{batch_id}")
+
+    def _complete(self, kind: str) -> list[int]:
+        """Ids of the folders that were written to the end."""
+        return sorted(int(name) for name in names_in(self.spark, f"{self.path}/{kind}")
+                      if exists(self.spark, f"{self.path}/{kind}/{name}/_SUCCESS"))
+
+    def _parts(self) -> tuple[list[int], list[int]]:
+        """The newest merged folder, if any, and the batches after it."""
+        merged = self._complete("merged")[-1:]
+        return merged, [b for b in self._complete("batches") if not merged or b > merged[0]]
+
+    def readings(self) -> DataFrame:
+        """All readings stored so far; a resent one can stand in several batches."""
+        merged, batches = self._parts()
+        paths = [f"{self.path}/merged/{m}" for m in merged] + [f"{self.path}/batches/{b}" for b in batches]
+        if not paths:
+            return self.spark.createDataFrame([], STORED)
+        return self.spark.read.schema(STORED).parquet(*paths)
+
+    def merge(self, after: int = 1) -> None:
+        """Merge the batches into one folder if there are at least ``after`` new ones."""
+        _, batches = self._parts()
+        if len(batches) >= max(after, 1):
+            distinct_readings(self.readings()).select(STORED.names).sortWithinPartitions("ts").write.mode(
+                "overwrite").parquet(f"{self.path}/merged/{batches[-1]}")
+
+    def curated(self) -> DataFrame:
+        """The valid reading of every interval, as the batch job writes them."""
+        return valid_readings(self.readings()).select(*CURATED_COLUMNS)
+
+    def hourly(self) -> DataFrame:
+        """Mean and number of the valid values per zone, quantity and UTC hour."""
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+        return self.curated().groupBy("bidding_zone", "quantity", hour.alias("hour")).agg(
+            F.avg("value").alias("mean_value"), F.count("value").alias("n_values")).select(*HOURLY_COLUMNS)
+
+
+def run_grid_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int = 1000,
+                    merge_after: int = 100) -> ReadingsTable:
     """Consume everything available under ``source`` and stop.
 
-    ``root`` holds the curated table (``table``), the hourly table
-    (``hourly``) and the query checkpoint; running again resumes from the
-    checkpoint and only processes new files.  A micro-batch takes at most
-    ``max_files_per_trigger`` files, so a long backlog is merged in steps.
-    Returns ``root``.
+    ``root`` holds the readings and the query's checkpoint; running again resumes
+    from the checkpoint and only processes new files.  A micro-batch takes at most
+    ``max_files_per_trigger`` files, so a long backlog is stored in steps, and
+    ``merge_after`` batches are merged into one.
     """
     reader = spark.readStream.schema(SCHEMAS["grid_readings"]).option(
         "maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source):
+    if is_file(spark, source):
         # A table stored as one file: stream its folder, filtered to that file.
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
-    stream = reader.parquet(source)
-    sink = CuratedGridSink(os.path.join(root, "table"), os.path.join(root, "checkpoint", "staging"),
-                           os.path.join(root, "hourly") if hourly else None)
-    q = (stream.writeStream.foreachBatch(sink)
-         .option("checkpointLocation", os.path.join(root, "checkpoint"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return root
-
-
-def read_curated_stream_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "table")).select(*CURATED_COLUMNS)
-
-
-def read_hourly_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "hourly")).select(*HOURLY_COLUMNS)
+        source, _, name = source.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    table = ReadingsTable(spark, f"{root.rstrip('/')}/readings")
+    query = (reader.parquet(source).writeStream.foreachBatch(table.append)
+             .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    table.merge(merge_after)
+    return table

@@ -26,15 +26,48 @@ def frame(spark, rows):
 
 def test_five_minute_series_is_kept_whole(spark):
     raw = frame(spark, [reading(i, 5 * i, float(i)) for i in range(12)])
-    assert grid.valid_readings(raw).count() == 12
-    assert grid.latest_readings(raw).count() == 12
+    assert grid.valid_readings(raw).count() == grid.valid_of(raw).count() == 12
 
 
-def test_one_row_per_interval_with_mixed_resolutions(spark):
-    raw = frame(spark, [reading(1, 0, 1.0, 15), reading(2, 0, 2.0, 60, received=5)])
-    for rows in (grid.valid_readings(raw).collect(), grid.latest_readings(raw).collect()):
-        assert [(r.value, r.resolution_min, r.reading_id) for r in rows] == [(2.0, 60, 2)]
-    assert grid.valid_readings(raw).first().n_versions == 2
+def ids(df):
+    return sorted(r.reading_id for r in df.collect())
+
+
+@pytest.mark.parametrize("code", ["FR:actual_load:1", "no colon", ""])
+def test_series_is_known_by_its_earliest_reading(spark, code):
+    rows = [reading(1, 0, 1.0, 15), reading(2, 15, 2.0, 15), reading(3, 15, 9.0, 60, received=5),
+            reading(4, 30, 9.0, 15, received=9, unit="kW"), reading(5, 45, 9.0, 15, quantity="net_position")]
+    raw = frame(spark, [(r[0], code, *r[2:]) for r in rows])
+    for found in (grid.valid_readings(raw), grid.valid_of(raw)):
+        assert ids(found) == [1, 2]
+    assert {r.n_versions for r in grid.valid_readings(raw).collect()} == {1}
+    assert ids(grid.rejected_readings(raw)) == [3, 4, 5]
+    assert grid.valid_of(raw, "net_position").count() == grid.correction_audit(raw).count() == 0
+
+
+def test_any_unit_and_equal_receipt(spark):
+    kilowatts = [reading(i, 5 * i, 1000.0, unit="kW") for i in range(3)]
+    assert grid.valid_readings(frame(spark, kilowatts)).count() == 3
+    # received at once: the smaller id tells what the series is
+    rows = [reading(8, 0, 1.0, 60), reading(7, 0, 2.0, 15)]
+    assert ids(grid.valid_readings(frame(spark, rows))) == [7]
+
+
+def test_series_that_moves_to_another_zone(spark):
+    first, second = reading(1, 0, 1.0), reading(2, 0, 2.0, received=5)
+    raw = frame(spark, [first, (*second[:2], "BE", *second[3:])])
+    assert [(r.bidding_zone, r.n_versions) for r in grid.valid_readings(raw).collect()] == [("BE", 2)]
+    assert grid.valid_of(raw, zone="FR").count() == 0 and ids(grid.valid_of(raw, zone="BE")) == [2]
+
+
+def test_hour_is_complete_by_the_exact_quotient(spark):
+    raw = frame(spark, [reading(i, 7 * i, 1.0, 7) for i in range(8)])
+    assert [r.complete for r in grid.resample_hourly(raw).filter("n_values = 8").collect()] != [True]
+    quarters = frame(spark, [reading(i, 15 * i, 1.0, 15) for i in range(7)])
+    assert [r.complete for r in grid.resample_hourly(quarters).orderBy("hour").collect()] == [True, False]
+    odd = frame(spark, [reading(i, 15 * i, 1.0, 0) for i in range(3)])
+    assert grid.completeness_report(odd).first().received == 3
+    assert grid.grid_validation_report(odd).count() >= 0
 
 
 def test_rejected_reading_supersedes_none(spark):

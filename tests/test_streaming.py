@@ -3,22 +3,21 @@
 The readings feed is cut into files that arrive in several micro-batches,
 out of arrival order (old readings after newer ones), with resends spread
 over batches; the stream is stopped halfway and restarted, and one batch is
-replayed into the sink.
+stored again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from powercast.plans.grid import valid_readings
-from powercast.sources.tables import read_table
-from powercast.streaming.grid import (
-    CuratedGridSink, read_curated_stream_table, read_hourly_table, run_grid_stream)
+from powercast.sources.tables import SCHEMAS, read_table
+from powercast.streaming.grid import ReadingsTable, run_grid_stream
 from powercast.streaming.panel import PanelTable
 
 
@@ -39,11 +38,10 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_stream_matches_batch_after_restart_and_replay(spark, sf0001):
+def test_stream_matches_batch_after_restart_and_replay(spark, sf0001, tmp_path):
     raw = read_table(spark, sf0001, "grid_readings")
     parts = raw.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(4)))
-    work = tempfile.mkdtemp(prefix="stream-test-")
-    staged, source = os.path.join(work, "parts"), os.path.join(work, "source")
+    staged, source, root = (str(tmp_path / name) for name in ("parts", "source", "out"))
     parts.write.partitionBy("_part").parquet(staged)
     os.makedirs(source)
 
@@ -52,24 +50,50 @@ def test_stream_matches_batch_after_restart_and_replay(spark, sf0001):
         for i, f in enumerate(sorted(x for x in os.listdir(src) if x.endswith(".parquet"))):
             shutil.copy(os.path.join(src, f), os.path.join(source, f"p{k}-{i}.parquet"))
 
-    root = os.path.join(work, "out")
     deliver(3)
     deliver(2)
-    run_grid_stream(spark, source, root, hourly=True, max_files_per_trigger=1)
+    run_grid_stream(spark, source, root, max_files_per_trigger=1)
+    before = _files(root)
     deliver(1)
     deliver(0)
-    run_grid_stream(spark, source, root, hourly=True, max_files_per_trigger=1)   # restart
+    table = run_grid_stream(spark, source, root, max_files_per_trigger=1)   # restart
+    assert before.items() <= _files(root).items()                           # stored files stay as they are
 
     expected = valid_readings(raw)
-    _same(read_curated_stream_table(spark, root), expected)
-    _same(read_hourly_table(spark, root), _hourly_batch(expected))
-
-    # Replaying a batch (as after a failure before the commit) changes nothing.
-    sink = CuratedGridSink(os.path.join(root, "table"), os.path.join(root, "staging"),
-                           os.path.join(root, "hourly"))
-    sink(spark.read.parquet(os.path.join(source, "p1-0.parquet")), 999)
-    _same(read_curated_stream_table(spark, root), expected)
-    _same(read_hourly_table(spark, root), _hourly_batch(expected))
+    _same(table.curated(), expected)
+    _same(table.hourly(), _hourly_batch(expected))
+
+    # Replaying a batch, under its own id or another, changes nothing; nor does merging.
+    again = spark.read.parquet(os.path.join(source, "p1-0.parquet"))
+    table.append(again, 999)
+    table.append(again, 999)
+    _same(table.curated(), expected)
+    table.merge()
+    _same(ReadingsTable(spark, table.path).curated(), expected)
+    table.append(again, 1000)
+    _same(table.hourly(), _hourly_batch(expected))
+
+
+def _files(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+            for d, _, names in os.walk(os.path.join(root, "readings")) for f in names if f.endswith(".parquet")}
+
+
+def test_earliest_reading_can_arrive_last(spark, tmp_path):
+    # readings are made up: the last batch brings the one that tells what the series is
+    def reading(i, hour, received, resolution):
+        ts = dt.datetime(2020, 5, 1, hour)
+        return (i, "meter 7", "FR", "actual_load", "MW", resolution, ts, float(i), ts + dt.timedelta(hours=received), None)
+
+    rows = [reading(1, 3, 9, 60), reading(2, 4, 9, 60), reading(3, 4, 12, 15), reading(4, 0, 1, 15)]
+    table = ReadingsTable(spark, str(tmp_path))
+    assert table.curated().count() == 0
+    for i, row in enumerate(rows):
+        table.append(spark.createDataFrame([row], SCHEMAS["grid_readings"]), i)
+        if i == 2:
+            assert sorted(r.reading_id for r in table.curated().collect()) == [1, 2]
+    assert sorted(r.reading_id for r in table.curated().collect()) == [3, 4]
+    _same(table.curated(), valid_readings(spark.createDataFrame(rows, SCHEMAS["grid_readings"])))
 
 
 def _stop_between_removal_and_replacement(table):
@@ -82,20 +106,6 @@ def _stop_between_removal_and_replacement(table):
     return stopped
 
 
-def test_readings_survive_an_interrupted_swap(spark, sf0001, tmp_path):
-    raw = read_table(spark, sf0001, "grid_readings")
-    half = F.pmod(F.hash("reading_id"), F.lit(2))
-    paths = [str(tmp_path / name) for name in ("table", "staging", "hourly")]
-    CuratedGridSink(*paths)(raw.filter(half == 0), 0)
-    sink = CuratedGridSink(*paths)
-    sink._swap_in = _stop_between_removal_and_replacement(paths[0])
-    with pytest.raises(RuntimeError, match="stopped"):
-        sink(raw.filter(half == 1), 1)
-    CuratedGridSink(*paths)(raw.filter(half == 1), 1)
-    _same(read_curated_stream_table(spark, str(tmp_path)), valid_readings(raw))
-    _same(read_hourly_table(spark, str(tmp_path)), _hourly_batch(valid_readings(raw)))
-
-
 @pytest.mark.parametrize("retried_first", [True, False])
 def test_panel_survives_an_interrupted_swap(spark, sf0001, tmp_path, retried_first):
     features = read_table(spark, sf0001, "market_features")
