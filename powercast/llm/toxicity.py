@@ -31,11 +31,18 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 BORDER = 32
 
 
-def features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def features(words: pa.Array, block: int = 8192) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of each word's features, and where each word's begin; the word itself comes first.
 
-    Signs at either end of a word do not count.
+    Signs at either end of a word do not count.  Words are taken in blocks, which bounds the memory.
     """
+    parts = [_features(words[i:i + block]) for i in range(0, max(len(words), 1), block)]
+    before = np.cumsum([0] + [len(buckets) for buckets, _ in parts])
+    return (np.concatenate([buckets for buckets, _ in parts]),
+            np.concatenate([starts + n for (_, starts), n in zip(parts, before[:-1], strict=True)]))
+
+
+def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     plain = pc.utf8_trim(words, characters=" .,;:!?\"'()[]{}<>*%$#&|-_=+/")
     coded = np.frombuffer("".join(f" {w} " for w in plain.to_pylist())
                           .encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
@@ -259,21 +266,24 @@ def _without_copies(texts: pa.Array) -> np.ndarray:
     return np.flatnonzero(new * 2 >= np.diff(ends, prepend=0))
 
 
-def _start_from_counts(table, buckets, starts, places, ends, marks, least=5) -> np.ndarray:
+def _start_from_counts(table, buckets, starts, places, ends, marks, least=5, block=256) -> np.ndarray:
     """Set the first two columns to the log odds of the word and of its n-grams.
 
     Returns the buckets that stand in at least ``least`` texts.  The others
     stay blank: a rare word would only tell its own text from the rest.
     """
-    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    pairs = np.unique(text * len(starts) + places)
-    text, word = pairs // len(starts), pairs % len(starts)
     stops = np.append(starts, len(buckets))
-    size = np.diff(stops)[word]
-    feature = buckets[np.repeat(stops[word] - np.cumsum(size) + size, size) + np.arange(size.sum())]
-    pairs = np.unique(np.repeat(text, size) * BUCKETS + feature)
-    counts = np.stack([np.bincount(pairs[marks[pairs // BUCKETS] == m] % BUCKETS, minlength=BUCKETS)
-                       for m in (0, 1)])
+    counts = np.zeros((2, BUCKETS), np.int64)
+    for i in range(0, len(ends), block):  # a text counts once for each feature, so blocks of texts add up
+        first, last = ends[i - 1] if i else 0, ends[min(i + block, len(ends)) - 1]
+        text = np.repeat(np.arange(i, min(i + block, len(ends))), np.diff(ends[i:i + block], prepend=first))
+        pairs = np.unique(text * len(starts) + places[first:last])
+        text, word = pairs // len(starts), pairs % len(starts)
+        size = np.diff(stops)[word]
+        feature = buckets[np.repeat(stops[word] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        pairs = np.unique(np.repeat(text, size) * BUCKETS + feature)
+        for mark in (0, 1):
+            counts[mark] += np.bincount(pairs[marks[pairs // BUCKETS] == mark] % BUCKETS, minlength=BUCKETS)
     often = counts.sum(axis=0) >= least
     table[~often] = 0
     share = (counts + 0.5) / np.array([[(marks == 0).sum() + 1], [marks.sum() + 1]])
