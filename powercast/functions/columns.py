@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,6 +12,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def names_with(df: DataFrame, part: str, without: Iterable[str] = ()) -> list[str]:
+    """Columns whose name contains ``part``, in the table's order."""
+    return [c for c in df.columns if part in c and c not in set(without)]
+
+
 def safe_log(c: str | Column) -> Column:
     """Natural log; NULL for NULL, NaN, zero or negative input."""
     x = col(c)
@@ -56,8 +63,3 @@ def local_wallclock(ts: str | Column, time_zone: str | Column) -> Column:
 def utc_wallclock(ts: str | Column) -> Column:
     """Wall-clock time of an instant in UTC, as TIMESTAMP_NTZ."""
     return F.convert_timezone(None, F.lit("UTC"), col(ts))
-
-
-def nonzero_ratio(num: Column, den: Column) -> Column:
-    """``num / den``; NULL when den is NULL or 0 (never raises)."""
-    return F.when(den != 0, num / den)

@@ -13,6 +13,7 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from powercast.plans import elasticities as el
 from powercast.plans import flows as fl
 from powercast.plans import fx as fxp
 from powercast.plans import grid as gr
@@ -76,6 +77,11 @@ def observed_series(spark, tables_dir):
     return pn.observed_series(t.market_features, t.demand_targets)
 
 
+def price_paths(spark, tables_dir):
+    t = Tables(spark, tables_dir)
+    return pn.price_paths(t.market_features, t.scenario_features)
+
+
 def sector_year_summary(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return pn.sector_year_summary(t.areas, t.demand_targets)
@@ -166,6 +172,19 @@ def pooled_activity_model(spark, tables_dir):
     return rp.pooled_activity_model(_chain(spark, tables_dir))
 
 
+def demand_iv_model(spark, tables_dir):
+    return el.demand_iv_model(_chain(spark, tables_dir))
+
+
+def break_year_scan(spark, tables_dir):
+    return el.break_year_scan(_chain(spark, tables_dir))
+
+
+def price_elasticity_by_zone(spark, tables_dir):
+    c = _chain(spark, tables_dir)
+    return el.price_elasticity_by_zone(c, c.t.areas)
+
+
 def ols_fitted(spark, tables_dir):
     return rp.ols_fitted(_chain(spark, tables_dir))
 
@@ -222,6 +241,14 @@ def demand_forecast(spark, tables_dir):
         "area_code", "scenario", "year", "hat_ln_demand")
 
 
+def demand_forecast_intervals(spark, tables_dir):
+    return el.demand_forecast_intervals(_chain(spark, tables_dir))
+
+
+def demand_change_drivers(spark, tables_dir):
+    return el.demand_change_drivers(_chain(spark, tables_dir))
+
+
 def in_sample_series(spark, tables_dir):
     return _chain(spark, tables_dir).in_sample_series()
 
@@ -266,6 +293,11 @@ def sector_outlook(spark, tables_dir):
     return rp.sector_outlook(c, c.t.areas)
 
 
+def power_cost_outlook(spark, tables_dir):
+    c = _chain(spark, tables_dir)
+    return rp.power_cost_outlook(c, c.t.areas)
+
+
 # -- border flows -------------------------------------------------------------
 def load_border_flows(spark, tables_dir):
     """Normalise the flow records, write them and return the written table."""
@@ -291,6 +323,14 @@ def border_balance(spark, tables_dir):
     return fl.border_balance(_flows(spark, tables_dir))
 
 
+def border_flow_match(spark, tables_dir):
+    return fl.border_flow_match(_flows(spark, tables_dir))
+
+
+def net_position_vs_flows(spark, tables_dir):
+    return fl.net_position_vs_flows(*_grid(spark, tables_dir), _flows(spark, tables_dir))
+
+
 # -- grid readings ------------------------------------------------------------
 def load_grid_readings(spark, tables_dir):
     """Curate the raw feed into the readings table (rerun overwrites)."""

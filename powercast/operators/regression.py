@@ -19,7 +19,9 @@ of products.
 The model table has one row per series: ``keys``, ``n_obs``, ``n_dropped``,
 ``status`` ('ok', 'insufficient', 'singular'), ``df_resid``, ``ssr``, ``tss``,
 ``coef__<term>``, ``se__<term>`` for the terms ``const`` and each regressor,
-and ``xtx`` (the uncentred ``X'X / n`` with the ones column, row-major).
+``xtx`` (the uncentred ``X'X / n`` with the ones column, row-major), ``centre``
+(the regressors' means) and ``spread`` (the inverse of their covariances,
+row-major), from which the uncertainty of a prediction follows.
 
 Projections are written as Spark SQL text and parsed once per column: the
 same plan as the equivalent Column calls, built without thousands of round
@@ -155,7 +157,11 @@ def fit_ols(design: DataFrame, target: str, regressors: Sequence[str],
            f"_m_{p} AS mean_y",
            *[f"CASE WHEN {keep} THEN {e} END AS {q('coef__' + t)}" for e, t in zip(coefs, terms)],
            *[f"CASE WHEN {keep} THEN {e} END AS {q('se__' + t)}" for e, t in zip(ses, terms)],
-           "array(" + ", ".join(xtx(i, j) for i in range(size) for j in range(size)) + ") AS xtx"]
+           "array(" + ", ".join(xtx(i, j) for i in range(size) for j in range(size)) + ") AS xtx",
+           "CAST(array(" + ", ".join(f"_m_{j}" for j in range(p)) + ") AS ARRAY<DOUBLE>) AS centre",
+           f"CASE WHEN {keep} THEN CAST(array("
+           + ", ".join(f"-{sw(i, j)}" for i in range(p) for j in range(p))
+           + ") AS ARRAY<DOUBLE>) END AS spread"]
     return _sel(mom, out)
 
 
@@ -173,14 +179,16 @@ def model_terms(model: DataFrame, regressors: Sequence[str], keys: Sequence[str]
         f"'std_error', {q('se__' + t)})" for t in terms) + ")"
     m = _sel(model, [*kq, "n_obs", "n_dropped", "status", "df_resid",
                      f"{t_quantile_sql('df_resid', prob)} AS _tq", f"inline({rows})"])
-    ok = "status = 'ok'"
+    return _sel(m, [*kq, *inference_sql("status = 'ok'"), "n_obs", "n_dropped", "status"])
+
+
+def inference_sql(ok: str) -> list[str]:
+    """``term`` with its statistics, from its estimate, std_error, ``df_resid`` and t quantile ``_tq``."""
     tv = "try_divide(estimate, std_error)"
-    return _sel(m, [
-        *kq, "term", "estimate", "std_error", f"CASE WHEN {ok} THEN {tv} END AS t_value",
-        f"CASE WHEN {ok} THEN {t_two_sided_p_sql(tv, 'df_resid')} END AS p_value",
-        f"CASE WHEN {ok} THEN estimate - _tq * std_error END AS ci_low",
-        f"CASE WHEN {ok} THEN estimate + _tq * std_error END AS ci_high",
-        "n_obs", "n_dropped", "status"])
+    return ["term", "estimate", "std_error", f"CASE WHEN {ok} THEN {tv} END AS t_value",
+            f"CASE WHEN {ok} THEN {t_two_sided_p_sql(tv, 'df_resid')} END AS p_value",
+            f"CASE WHEN {ok} THEN estimate - _tq * std_error END AS ci_low",
+            f"CASE WHEN {ok} THEN estimate + _tq * std_error END AS ci_high"]
 
 
 def linear_predictor_sql(regressors: Sequence[str]) -> str:
@@ -215,6 +223,24 @@ def predict(rows: DataFrame, model: DataFrame, regressors: Sequence[str], out: s
     return joined.withColumn(out, F.expr(pred)).drop("_model_status", *coef_cols)
 
 
+def predict_interval(rows: DataFrame, model: DataFrame, regressors: Sequence[str], predicted: str,
+                     keys: Sequence[str], prob: float = 0.975) -> DataFrame:
+    """``rows`` with ``half``, half the width of each prediction's two-sided interval.
+
+    The variance of a new observation at ``x`` is ``s2 (1 + x' inv(X'X) x)``; with
+    centred regressors the quadratic form is ``(1 + (x - m)' inv(C) (x - m)) / n``.
+    NULL where ``predicted`` is.
+    """
+    keys, p = list(keys), len(regressors)
+    m = _sel(model, [*[q(k) for k in keys], "n_obs AS _n", "ssr / df_resid AS _s2", "centre AS _centre",
+                     "spread AS _spread", f"{t_quantile_sql('df_resid', prob)} AS _tq"])
+    away = [f"({q(r)} - _centre[{i}])" for i, r in enumerate(regressors)]
+    form = " + ".join(f"{away[i]} * {away[j]} * _spread[{i * p + j}]" for i in range(p) for j in range(p))
+    half = f"CASE WHEN {q(predicted)} IS NOT NULL THEN _tq * sqrt(_s2 * (1 + (1 + {form}) / _n)) END"
+    return rows.join(m, on=keys, how="left").withColumn("half", F.expr(half)).drop(
+        "_n", "_s2", "_centre", "_spread", "_tq")
+
+
 def fit_statistics(model: DataFrame, n_regressors: int, keys: Sequence[str] = ()) -> DataFrame:
     """Per series: n_obs, df_model, df_resid, r2, adj_r2, F and its p-value,
     log-likelihood, AIC and BIC.  NULL where undefined (e.g. TSS = 0)."""

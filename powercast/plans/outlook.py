@@ -89,7 +89,7 @@ class Chain:
             self.t.market_features, self.t.demand_targets, with_flag=True))
 
     def macro(self) -> DataFrame:
-        return self.t.memo("macro", lambda: mp.load_macro_observations(
+        return self._keep("macro", lambda: mp.load_macro_observations(
             self.t.macro_observations))
 
     def fx_by_year(self) -> DataFrame:
@@ -109,11 +109,7 @@ class Chain:
                 *PANEL_KEYS, safe_log("production_index").alias("ln_ipi"), "gdp_growth",
                 safe_log("gas_price").alias("ln_gas"), safe_log("co2_price").alias("ln_co2"),
                 break_dummy("year", self.break_year).alias("d_break"))
-        return self.t.memo("activity_design", build)
-
-    def converted(self) -> DataFrame:
-        return self.t.memo("converted", lambda: fxp.convert_currency(
-            self.t.market_features, self.fx_by_year()))
+        return self._keep("activity_design", build)
 
     def price_design(self) -> DataFrame:
         def build():
@@ -124,7 +120,7 @@ class Chain:
                 safe_log("gas_price").alias("ln_gas"), safe_log("co2_price").alias("ln_co2"),
                 F.when(F.col("year") >= self.break_year, ln_coal)
                 .otherwise(F.when(ln_coal.isNotNull(), F.lit(0.0))).alias("d_ln_coal"))
-        return self.t.memo("price_design", build)
+        return self._keep("price_design", build)
 
     def benchmark_design(self) -> DataFrame:
         p = self.panel().join(self.fx_by_year().select("year", "fx"), on="year", how="left")
@@ -135,6 +131,12 @@ class Chain:
             safe_log(F.col("coal_price") * F.col("fx")).alias("ln_coal"),
             safe_log("production_index").alias("ln_ipi"))
 
+    def joint_design(self) -> DataFrame:
+        """The variables of all models side by side, per area and year."""
+        activity = self.activity_design().select(*PANEL_KEYS, "gdp_growth", "d_break")
+        price = self.price_design().select(*PANEL_KEYS, "d_ln_coal")
+        return self.benchmark_design().join(activity, PANEL_KEYS).join(price, PANEL_KEYS)
+
     def fitted_first_stage(self, spec: ModelSpec, out: str) -> DataFrame:
         """In-sample fitted log of a first-stage model on its complete rows."""
         design = self.activity_design() if spec is ACTIVITY else self.price_design()
@@ -215,6 +217,13 @@ class Chain:
             return out.select(*SCEN_KEYS, "hat_ln_ipi", "hat_ln_price", "hat_ln_demand")
         return self._keep("demand_forecast", build)
 
+    def scenario_drivers(self) -> DataFrame:
+        """What moves the forecasts: GDP growth and logs of the fuel prices per scenario row."""
+        growth = self.gdp_series().select(*SCEN_KEYS, "gdp_growth")
+        return self.scenarios().join(growth, on=SCEN_KEYS, how="left").select(
+            *SCEN_KEYS, "gdp_growth", safe_log("gas_price").alias("ln_gas"),
+            safe_log("co2_price").alias("ln_co2"), safe_log("coal_price").alias("ln_coal"))
+
     # -- long tables ----------------------------------------------------
     def observed_series(self) -> DataFrame:
         return observed_from_panel(self.panel())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from powercast.functions.columns import collapse_ws
+from powercast.functions.columns import collapse_ws, names_with, norm_code
 from powercast.operators.series import dedup_on, growth
 
 PANEL_KEYS = ["area_code", "year"]
@@ -253,3 +253,34 @@ r as (select *, case when n_pairs >= 2 and v1 > 0 and v2 > 0
                      then greatest(least(c / sqrt(v1 * v2), 1.0), -1.0) end as corr from s)
 select area_code, col_a, col_b, corr, round_even(corr, 2) as corr_rounded, n_pairs from r
 """
+
+
+def price_paths(market_features: DataFrame, scenario_features: DataFrame, part: str = "_price") -> DataFrame:
+    """History and scenarios of every column whose name contains ``part``, as long rows.
+
+    ``part`` is plain text and its case counts.  Exact repeats count once, and the
+    scenario is NULL for history.  Columns are taken from both tables as they are,
+    so a new price needs no change here.
+    """
+    keys = ["area_code", "scenario", "year"]
+    both = []
+    for table, scenario in ((market_features, F.lit(None).cast("string")),
+                            (scenario_features, norm_code("scenario"))):
+        found = names_with(table, part, keys)
+        rows = table.select("area_code", scenario.alias("scenario"), "year",
+                            *[F.col(f"`{c}`").cast("double").alias(c) for c in found])
+        both.append(rows.unpivot(keys, found, "indicator", "value") if found else rows.limit(0).select(
+            *keys, F.lit("").alias("indicator"), F.lit(0.0).alias("value")))
+    return both[0].unionByName(both[1]).distinct()
+
+
+PRICE_PATHS_SQL = """
+with h as (select area_code, cast(null as varchar) as scenario, year, power_price, gas_price, co2_price, coal_price
+           from market_features
+           union all
+           select area_code, lower(trim(scenario)), year, power_price, gas_price, co2_price, coal_price
+           from scenario_features)
+select distinct area_code, scenario, year, indicator, value
+from (select * from h unpivot include nulls (value for indicator in (
+        power_price, gas_price, co2_price, coal_price)))
+"""

@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 from powercast.operators.regression import (
     TERM_STATS, complete_rows, fit_ols, model_terms, predict)
 from powercast.plans.outlook import (
-    ACTIVITY, ALL_MODELS, CHAINED_MODELS, DEMAND, PANEL_KEYS, SCEN_KEYS, Chain, ModelSpec,
-    tag_model, union_models)
+    ACTIVITY, ALL_MODELS, CHAINED_MODELS, DEMAND, PANEL_KEYS, SCEN_KEYS, Chain, tag_model,
+    union_models)
 
 MODEL_LEVEL_STATS = ("n_obs", "r2", "adj_r2", "f_value", "f_p_value", "log_lik", "aic", "bic",
                      "dw", "skew", "kurtosis", "jb", "jb_p_value", "omnibus",
                      "omnibus_p_value", "cond")
 
 
-def model_coefficients(chain: Chain, spec: ModelSpec) -> DataFrame:
-    """One row per (area, term) with estimate, inference, n_obs, n_dropped, status."""
-    return chain.terms(spec)
-
-
 def ols_fitted(chain: Chain) -> DataFrame:
     return chain.stacked_fitted(CHAINED_MODELS)
 
@@ -221,3 +216,29 @@ def sector_outlook(chain: Chain, areas: DataFrame) -> DataFrame:
                     F.when(F.col("last_observed") != 0,
                            100 * (F.col("forecast_demand") / F.col("last_observed") - 1))
                     .alias("growth_pct"))
+
+
+def power_cost_outlook(chain: Chain, areas: DataFrame) -> DataFrame:
+    """Yearly power cost of industry per sector and country, observed and per scenario.
+
+    An area's cost is its demand times its price, formed before summing, so the
+    mean price is weighted by demand.  Forecasts use the computed price, not the
+    one a scenario supplies.  Areas without demand or price do not count.
+    """
+    keys = ["area_code", "scenario", "year"]
+    observed = chain.observed_series().withColumn("scenario", F.lit(None).cast("string"))
+    computed = chain.forecast_series().filter(F.col("origin") == "computed")
+    both = observed.select(*keys, "indicator", "value").unionByName(computed.select(*keys, "indicator", "value"))
+
+    def of(indicator):
+        return F.max(F.when(F.col("indicator") == indicator, F.col("value")))
+
+    counting = both.groupBy(*keys).agg(of("power_demand").alias("demand"), of("power_price").alias("price")).filter(
+        "demand IS NOT NULL AND price IS NOT NULL")
+    g = counting.join(areas.select("area_code", "sector", "country"), on="area_code").groupBy(
+        "sector", "country", "scenario", "year").agg(
+        F.sum("demand").alias("demand_gwh"), (F.sum(F.col("demand") * F.col("price")) / 1000).alias("cost_meur"),
+        F.count(F.lit(1)).alias("n_areas"))
+    return g.select("sector", "country", "scenario", "year", "demand_gwh", "cost_meur",
+                    F.when(F.col("demand_gwh") != 0, 1000 * F.col("cost_meur") / F.col("demand_gwh")).alias("mean_price"),
+                    "n_areas")

@@ -11,11 +11,14 @@ named by dimension id (``REF_AREA``, ``TIME_PERIOD``, ``OBS_VALUE`` ...),
 optionally with labels (``REF_AREA: Reference area`` in the header and
 ``FRA: France`` in the cells).  ``read_sdmx_csv`` maps such an extract onto
 the ``macro_observations`` table by header name, so downloaded extracts feed
-the same GDP jobs as the curated table.
+the same GDP jobs as the curated table.  ``read_gdp_extracts`` reads the two
+kinds of GDP extracts without a word of their codes changed.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,3 +102,47 @@ def read_sdmx_csv(spark: SparkSession, path: str, sep: str = ",",
             value = F.lit(None).cast(target)
         cols.append(value.alias(name))
     return raw.select(*cols)
+
+
+def _extract(spark: SparkSession, path: str, **columns: str) -> DataFrame:
+    """Text cells of an extract's named columns, as they stand; a missing one is an error.
+
+    Cells may hold commas, quotes (doubled) and line breaks, so a file is read by
+    one task; a large extract should land as several files.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    raw = reader.csv(path)
+    if not any(h[-1:].isdecimal() for h in raw.columns):
+        # all files of a folder must have the same header; numbered names cannot be compared
+        raw = reader.option("enforceSchema", False).csv(path)
+    picked = []
+    for name, header in columns.items():
+        # Spark numbers headers that differ only in case; a label may follow the id
+        found = [h for h in raw.columns if re.fullmatch(rf"{header}\d*(:.*)?", h, re.DOTALL)]
+        if not found and name != "last_update":
+            raise ValueError(f"the extract has no column {header}: {', '.join(raw.columns)}")
+        picked.append((F.col("`" + found[0].replace("`", "``") + "`") if found else F.lit(None).cast("string")).alias(name))
+    return raw.select(*picked)
+
+
+def read_gdp_extracts(spark: SparkSession, observations: str, projections: str) -> DataFrame:
+    """Landed GDP observations and projections as one feed in euros.
+
+    Observations come in millions of euros by ``REF_AREA``, projections in euros
+    by ``Country`` and ``Scenario``.  Columns are found by name.  One row per
+    distinct (area_code, scenario, year, gdp, last_update): every release stays,
+    and the scenario is NULL for observations.
+    """
+    common = {"year": "TIME_PERIOD", "gdp": "OBS_VALUE", "last_update": "LAST_UPDATE"}
+    seen = _extract(spark, observations, area_code="REF_AREA", **common).select(
+        "area_code", F.lit(None).cast("string").alias("scenario"), "year",
+        (_number("gdp") * 1e6).alias("gdp"), "last_update")
+    ahead = _extract(spark, projections, area_code="Country", scenario="Scenario", **common).select(
+        "area_code", F.lower(F.trim("scenario")).alias("scenario"), "year", _number("gdp").alias("gdp"), "last_update")
+    both = seen.unionByName(ahead)
+    return both.select("area_code", "scenario", F.nullif(F.trim("year"), F.lit("")).cast("int").alias("year"), "gdp",
+                       F.to_timestamp(F.nullif(F.trim("last_update"), F.lit(""))).alias("last_update")).distinct()
+
+
+def _number(name: str) -> Column:
+    return F.nullif(F.trim(name), F.lit("")).cast("double")

@@ -3,6 +3,7 @@ extracts built here (the SDMX rows are made up for the tests)."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import tempfile
@@ -11,7 +12,7 @@ import pandas as pd
 import pytest
 
 from powercast.plans import macro as mp
-from powercast.sources.delimited import read_delimited, read_sdmx_csv
+from powercast.sources.delimited import read_delimited, read_gdp_extracts, read_sdmx_csv
 from powercast.sources.tables import read_table
 
 
@@ -82,3 +83,37 @@ def test_gdp_halves_as_csv(spark):
                                   _frame(series, keys))
     with pytest.raises(ValueError):
         mp.write_gdp_halves(series, path, fmt="xlsx")
+
+
+CODES = ['FR.CHEM.1', 'a, "b": c', "two\nlines", "  spaced ", "back\\slash", "#hash"]
+
+
+def _write(path, header, rows):
+    with open(path, "w", newline="") as f:
+        csv.writer(f, quoting=csv.QUOTE_ALL).writerows([header, *rows])
+
+
+def test_extracts_keep_codes_and_releases(spark, tmp_path):
+    # codes and figures are made up for the test
+    seen, ahead = str(tmp_path / "seen.csv"), str(tmp_path / "ahead.csv")
+    first, second = "2025-03-01T10:05:00.000001Z", "2025-03-01T10:05:00.000002Z"
+    _write(seen, ["OBS_VALUE", "Extra", "REF_AREA: Area", "TIME_PERIOD", "LAST_UPDATE"],
+           [["2.5", "x", c, "2020", first] for c in CODES] + [["2.5", "y", CODES[0], "2020", first],
+                                                             ["2.5", "y", CODES[0], "2020", second], ["", "", CODES[0], "2021", first]])
+    _write(ahead, ["Country", "SCENARIO", "Scenario", "TIME_PERIOD", "OBS_VALUE", "LAST_UPDATE"],
+           [[CODES[1], "R", " Reference", "2030", "7e6", second]])
+    rows = read_gdp_extracts(spark, seen, ahead).collect()
+    assert len(rows) == len(CODES) + 3
+    assert {r.area_code for r in rows} == set(CODES)
+    assert [(r.gdp, r.scenario) for r in rows if r.year == 2030] == [(7e6, "reference")]
+    assert {r.gdp for r in rows if r.year < 2030} == {2.5e6, None}
+    assert {r.last_update.microsecond for r in rows} == {1, 2}
+
+
+@pytest.mark.parametrize("missing", ["Country", "Scenario", "TIME_PERIOD", "OBS_VALUE"])
+def test_extract_without_a_needed_column_is_refused(spark, tmp_path, missing):
+    _write(tmp_path / "seen.csv", ["REF_AREA", "TIME_PERIOD", "OBS_VALUE"], [["FR", "2020", "1"]])
+    header = [c for c in ("Country", "Scenario", "TIME_PERIOD", "OBS_VALUE") if c != missing]
+    _write(tmp_path / "ahead.csv", header, [["1"] * 3])
+    with pytest.raises(ValueError, match=missing):
+        read_gdp_extracts(spark, str(tmp_path / "seen.csv"), str(tmp_path / "ahead.csv"))

@@ -29,6 +29,9 @@ CASES = {
     "signed_flows": (jobs.signed_flows, flows.SIGNED_FLOWS_SQL),
     "net_exports": (jobs.net_exports, flows.NET_EXPORTS_SQL),
     "border_balance": (jobs.border_balance, flows.BORDER_BALANCE_SQL),
+    "border_flow_match": (jobs.border_flow_match, flows.BORDER_FLOW_MATCH_SQL),
+    "net_position_vs_flows": (jobs.net_position_vs_flows, flows.NET_POSITION_VS_FLOWS_SQL),
+    "price_paths": (jobs.price_paths, panel.PRICE_PATHS_SQL),
     "load_grid_readings": (jobs.load_grid_readings, grid.VALID_READINGS_SQL),
     "scan_time_range": (jobs.scan_time_range, grid.SCAN_TIME_RANGE_SQL),
     "net_position_annual": (jobs.net_position_annual, grid.NET_POSITION_ANNUAL_SQL),
