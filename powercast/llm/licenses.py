@@ -4,8 +4,11 @@ Texts and templates are normalised alike (lower case, letters and digits only)
 and compared by the Dice coefficient of their sets of word bigrams.  Line breaks
 and comment signs play no part: each template is laid over the text wherever
 they share one of a few anchor words, without which no passage can reach it, in
-windows of about the template's length.  Everything happens inside the row, in
-Spark's own expressions: no shuffle and no Python.
+windows of about the template's length.  Size bounds spare most comparisons: if
+the widest window shares too few bigrams, no narrower one can match.  Long texts
+are compared in stretches, each distinct one once, so that a notice repeated all
+over a text costs little.  Everything happens inside the row, in Spark's own
+expressions: no shuffle and no Python.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from powercast.llm.columns import let
+from powercast.llm.columns import let, unused
 
 #: Licence notices as they stand in files and pages.
 TEMPLATES = {
@@ -77,6 +80,9 @@ for _name, _title in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike")
             f"Licensed under CC {_name} {_version}.",
             f"This work is licensed under a Creative Commons {_title} {_version} {_area} License.")
 
+#: Words compared at a time; some around them are looked at too.
+STRETCH = 512
+
 #: Frequent words that make poor anchors.
 COMMON = frozenset("a and any are as at be by following for free in is it may not of or other "
                    "permitted person that the this to under use with without work you".split())
@@ -132,30 +138,42 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8,
     An entry has ``license`` and ``dice``, its best coefficient in the text;
     equal ones stand in order of name.  A passage must have the numbers of the
     template, which tell versions apart, and where passages overlap, only the
-    most similar licence counts.  Null and empty texts have an empty list.
+    most similar licence counts.  Null and empty texts have an empty list.  Texts
+    are read whole, however long.  If ``docs`` has a column ``licenses``, the new
+    one gets an underscore.  Repeated rows each get their result.
     """
+    name_of_result = unused(docs, "licenses")
     none = F.expr("cast(array() as array<struct<license:string,dice:double>>)")
     known = [(name, normal_words(t)) for name, texts in templates.items() for t in texts]
     known = [(name, words) for name, words in known if len(words) > 1]
     if not known:
-        return docs.select("*", none.alias("licenses"))
+        return docs.select("*", none.alias(name_of_result))
     rows, anchors = [], set()
     for name, words in known:
         grams = bigrams(words)
         own = anchor_words([grams], least)
         anchors.update(own)
-        rows.append((name, grams, sorted({w for w in words if w.isdecimal()}), len(words),
-                     [(w, i) for i, w in enumerate(words) if w in own], _stretches(len(grams), least)))
-    table = F.from_json(F.lit(json.dumps([dict(zip(
-        ("license", "grams", "numbers", "size", "places", "stretches"),
-        (*r[:4], [{"word": w, "at": i} for w, i in r[4]], r[5]), strict=True)) for r in rows])),
+        stretches = _stretches(len(grams), least)
+        rows.append({"license": name, "grams": grams, "numbers": sorted({w for w in words if w.isdecimal()}),
+                     "size": len(words), "places": [{"word": w, "at": i} for i, w in enumerate(words) if w in own],
+                     "stretches": stretches, "widest": max(stretches), "shared": len(grams) * least / (2 - least)})
+    table = F.from_json(F.lit(json.dumps(rows)),
         "array<struct<license string, grams array<string>, numbers array<string>, size int, "
-        "places array<struct<word string, at int>>, stretches array<int>>>")
+        "places array<struct<word string, at int>>, stretches array<int>, widest int, shared double>>")
+    reach = 2 * max(r["size"] + r["widest"] for r in rows)
+
+    def promising(words: Column, t: Column, s: Column) -> Column:
+        """Whether the widest window around a start has the numbers and enough bigrams of the template."""
+        begin = F.greatest(s - t["widest"], F.lit(0))
+        around = F.slice(words, begin + 1, F.greatest(s + t["size"] + t["widest"] - begin, F.lit(0)))
+        return let(around, lambda w: (F.size(F.array_except(t["numbers"], w)) == 0)
+                   & (F.size(F.array_intersect(_grams(w), t["grams"])) >= t["shared"] - 1e-9))
 
-    def windows(t: Column, hits: Column) -> Column:
+    def windows(words: Column, t: Column, hits: Column) -> Column:
         """Begin and end of the passages to compare with a template."""
         starts = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(
             F.filter(t["places"], lambda p: p["word"] == h["word"]), lambda p: h["at"] - p["at"]))))
+        starts = F.filter(starts, lambda s: promising(words, t, s))
         return F.array_distinct(F.flatten(F.transform(starts, lambda s: F.flatten(F.transform(
             t["stretches"], lambda d: F.array(
                 F.struct(F.greatest(s, F.lit(0)).alias("begin"), (s + t["size"] + d).alias("end")),
@@ -172,19 +190,32 @@ def scan_licenses(docs: DataFrame, templates=TEMPLATES, least: float = 0.8,
         hits = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
                         lambda h: h["word"].isin(sorted(anchors)))
         return let(hits, lambda some: F.filter(F.flatten(F.transform(table, lambda t: F.transform(
-            windows(t, some), lambda w: compared(words, t, w)))), lambda m: m["dice"] >= least))
+            windows(words, t, some), lambda w: compared(words, t, w)))), lambda m: m["dice"] >= least))
 
-    def ranked(matches: Column) -> Column:
-        best = F.filter(matches, lambda m: ~F.exists(matches, lambda o: (
+    def unrivalled(matches: Column) -> Column:
+        """Matches that no more similar licence overlaps."""
+        return F.filter(matches, lambda m: ~F.exists(matches, lambda o: (
             (o["license"] != m["license"]) & (o["dice"] > m["dice"]) & (o["begin"] < m["end"]) & (m["begin"] < o["end"]))))
-        return let(best, lambda kept: F.transform(F.array_sort(F.transform(
+
+    def in_stretches(words: Column) -> Column:
+        """Matches of the whole text; each belongs to the stretch in which it begins."""
+        parts = F.array_distinct(F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(STRETCH)), lambda s: F.struct(
+                F.slice(words, F.greatest(s - reach, F.lit(0)) + 1, STRETCH + 2 * reach).alias("words"),
+                F.least(s, F.lit(reach)).alias("own"))))
+        return F.flatten(F.transform(parts, lambda part: F.filter(
+            let(found(part["words"]), unrivalled),
+            lambda m: (m["begin"] >= part["own"]) & (m["begin"] < part["own"] + STRETCH))))
+
+    def ranked(kept: Column) -> Column:
+        return F.transform(F.array_sort(F.transform(
             F.array_distinct(F.transform(kept, lambda m: m["license"])), lambda name: F.struct(
                 (-F.array_max(F.transform(F.filter(kept, lambda m: m["license"] == name), lambda m: m["dice"])))
                 .alias("less"), name.alias("license")))),
-            lambda m: F.struct(m["license"].alias("license"), (-m["less"]).alias("dice"))))
+            lambda m: F.struct(m["license"].alias("license"), (-m["less"]).alias("dice")))
 
     body = F.col(text)
     plain = F.split(F.trim(F.regexp_replace(F.lower(body), r"(?U)[\W_]+", " ")), " ")
     anchored = let(F.lower(body), lambda p: reduce(or_, [p.contains(w) for w in sorted(anchors)]))
-    return docs.select("*", F.when(anchored, let(plain, lambda words: let(found(words), ranked)))
-                       .otherwise(none).alias("licenses"))
+    return docs.select("*", F.when(anchored, let(plain, lambda words: let(in_stretches(words), ranked)))
+                       .otherwise(none).alias(name_of_result))
