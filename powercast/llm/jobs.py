@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from powercast.llm import (audit, bayes, copies, languages, licenses, mixing, nearest, pieces, pii,
                            products, toxicity, urls)
-from powercast.llm.columns import held_out
+from powercast.llm.columns import held_out, unused
 from powercast.sources.tables import table_path
 
 #: A text this likely to be toxic counts as toxic.
@@ -26,7 +26,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often a mix of all sources by weight takes each document."""
-    return mixing.mix_sources(_table(spark, tables_dir, "documents")).select(
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix_sources(docs).select(
         "doc_id", "size", "source_size", "target", "taken", "copies")
 
 
@@ -78,7 +79,8 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document."""
-    return licenses.scan_licenses(_table(spark, tables_dir, "documents")).select("doc_id", "licenses")
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "licenses")
 
 
 def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +120,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_civil(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` without toxic texts."""
-    scored = toxicity.score_toxicity(docs, toxicity_network(spark, tables_dir), name="toxicity_score")
-    return scored.filter(F.col("toxicity_score") < TOXIC).select(docs.columns)
+    score = unused(docs, "toxicity_score")
+    scored = toxicity.score_toxicity(docs, toxicity_network(spark, tables_dir), name=score)
+    return scored.filter(F.col(score) < TOXIC).drop(score)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -134,9 +137,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def take_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix of ``docs`` by source weights, documents repeated as it takes them."""
-    return mixing.take_copies(mixing.mix_sources(docs)).select(docs.columns)
+    return mixing.take_copies(mixing.mix_sources(docs), unused(docs, "copies")).select(docs.columns)
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with the piece ids of their texts."""
-    return pieces.encode_texts(docs, pieces.load_pieces(piece_model()))
+    """``docs`` with the piece ids of their texts, in ``pieces`` or the next free name with underscores."""
+    return pieces.encode_texts(docs, pieces.load_pieces(piece_model()), name=unused(docs, "pieces"))

@@ -22,10 +22,16 @@ SPARE = 8
 
 
 class VantageTree:
-    """Tree over the rows of ``points``, which have length one."""
+    """Tree over the rows of ``points``, which have length one and stand in order of id.
+
+    A candidate is one number, its squared distance in whole steps followed by its
+    row, so that of equally near rows the one with the smallest id comes first.
+    """
 
     def __init__(self, points: np.ndarray):
         self.points = points
+        self.bits = len(points).bit_length()
+        self.steps = 2.0 ** (60 - self.bits)
         self.order = np.arange(len(points))
         self.root = self._split(0, len(points))
 
@@ -46,16 +52,14 @@ class VantageTree:
 
     def nearest(self, queries: np.ndarray, k: int, relax: float) -> np.ndarray:
         """Rows of the ``k`` nearest points of each query; -1 where there are fewer."""
-        best = np.full((len(queries), k), np.inf)
-        rows = np.full((len(queries), k), -1)
+        none = np.iinfo(np.int64).max
+        best = np.full((len(queries), k), none)
 
-        def offer(active, new_rows):
-            away = np.sqrt(np.maximum(2 - 2 * queries[active] @ self.points[new_rows].T, 0))
-            every = np.hstack([best[active], away])
-            named = np.hstack([rows[active], np.broadcast_to(new_rows, away.shape)])
-            kept = np.argpartition(every, k - 1, axis=1)[:, :k]
-            best[active] = np.take_along_axis(every, kept, 1)
-            rows[active] = np.take_along_axis(named, kept, 1)
+        def offer(active, rows):
+            away = np.clip(2 - 2 * queries[active] @ self.points[rows].T, 0, 4)
+            # steps of 2^-40 are far above the rounding of a product
+            found = (np.rint(away * 2.0 ** 40) * (self.steps / 2.0 ** 40)).astype(np.int64) << self.bits | rows
+            best[active] = np.partition(np.hstack([best[active], found]), k - 1, axis=1)[:, :k]
 
         def visit(node, active):
             if not len(active):
@@ -71,12 +75,12 @@ class VantageTree:
             near_first = to_near <= to_far
             visit(near, active[near_first])
             visit(far, active[~near_first])
-            worst = best[active].max(axis=1) + 1e-7
+            worst = np.sqrt((best[active].max(axis=1) >> self.bits) / self.steps) + 2e-6
             visit(far, active[near_first & (relax * to_far <= worst)])
             visit(near, active[~near_first & (relax * to_near <= worst)])
 
         visit(self.root, np.arange(len(queries)))
-        return rows
+        return np.where(best == none, -1, best & (1 << self.bits) - 1)
 
 
 def unit(matrix: np.ndarray) -> np.ndarray:
@@ -92,7 +96,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, relax:
 
     Every row is indexed.  A query never finds itself.  Vectors that are null,
     empty or zero, or hold a null or non-finite component, take no part; those
-    of different length are not compared.  Equal scores go to the smaller id.
+    of different length are not compared.  Equal scores go to the smaller id;
+    scores are rounded to 12 places, so that parallel vectors are equal.  A
+    repeated row is a row of its own.  Only the named columns are used, so others
+    may have any name.
     """
     usable = (vectors.filter(finite(F.col(vector)) & F.exists(vector, lambda x: x != 0)
                              & F.col(vec_id).isNotNull())
@@ -107,16 +114,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, relax:
     held: dict = {}
 
     def find(ids, packed, query_ids, asked) -> pd.DataFrame:
-        ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
-        if held.get("ids") is not ids.base:
-            points = unit(np.frombuffer(packed).reshape(len(ids), -1))
-            held.update(ids=ids.base, tree=VantageTree(points))
-        tree = held["tree"]
+        query_ids = np.frombuffer(query_ids, np.int64)
+        if held.get("bytes") != ids:
+            every = np.frombuffer(ids, np.int64)
+            order = np.argsort(every, kind="stable")
+            points = unit(np.frombuffer(packed).reshape(len(every), -1)[order])
+            held.update(bytes=ids, ids=every[order], tree=VantageTree(points))
+        ids, tree = held["ids"], held["tree"]
         questions = unit(np.frombuffer(asked).reshape(len(query_ids), -1))
         hits = tree.nearest(questions, k + 1 + SPARE, relax)
         query, at = np.nonzero((hits >= 0) & (ids[hits] != query_ids[:, None]))
         row = hits[query, at]
-        score = np.einsum("ij,ij->i", questions[query], tree.points[row])
+        score = np.round(np.einsum("ij,ij->i", questions[query], tree.points[row]), 12)
         order = np.lexsort((ids[row], -score, query))
         place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
         kept = order[place < k]

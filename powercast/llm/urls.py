@@ -1,4 +1,4 @@
-"""Judge URLs against host and path rules and a blocklist of site names.
+"""Judge URLs against host and path rules and words that unwanted sites have in their names.
 
 The keys are a sorted array of 64-bit xxhash digests in one file, with the full
 strings behind it.  Spark ships the file to every executor once, and the Python
@@ -31,9 +31,10 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
-#: Site names (one label of a host) of pages that are no use as training text:
-#: gambling, pill shops, trackers, link farms and adult sites.
-BLOCKED_NAMES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+#: Words in host names of sites that are no use as training text: gambling, pill
+#: shops, advertising, link farms and adult sites.
+BLOCKED_WORDS = ("adserver", "ads", "adult", "bets", "betting", "casino", "escort", "gambling", "jackpot", "lottery",
+                 "payday", "pills", "poker", "porn", "slots", "spam", "tracker", "viagra", "warez", "xxx")
 
 SPLIT = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -84,10 +85,11 @@ class Digests:
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """What the tasks need besides the file; its size is that of the path lengths."""
+    """What the tasks need besides the file: path lengths, and labels of the longest host, of the rules."""
 
     file: str
     lengths: tuple[int, ...]
+    labels: int
 
     def judge(self, urls: list[str | None], digests: Digests):
         """Host, path, rule and verdict of each URL."""
@@ -95,10 +97,10 @@ class UrlFilter:
         keys, owner = [], []
         for i, (host, path) in enumerate(parts):
             labels = host.split(".")
-            for name in set(labels):
-                keys.append(f"name {name}")
+            for word in {w for label in labels for w in label.split("-")}:
+                keys.append(f"word {word}")
                 owner.append((i, -1, None))
-            for k in range(len(labels)):
+            for k in range(max(0, len(labels) - self.labels), len(labels)):
                 suffix = ".".join(labels[k:])
                 for n in self.lengths:
                     if n <= len(path):
@@ -117,7 +119,7 @@ class UrlFilter:
                 for (h, p), (_, rule, verdict), bad in zip(parts, best, named, strict=True)]
 
 
-def build_filter(spark: SparkSession, rules=RULES, blocked_names=BLOCKED_NAMES) -> UrlFilter:
+def build_filter(spark: SparkSession, rules=RULES, blocked_words=BLOCKED_WORDS) -> UrlFilter:
     """Write the digest file and have Spark hand it to every executor.
 
     The lists are configuration held by the driver, so their size is known here.
@@ -130,20 +132,34 @@ def build_filter(spark: SparkSession, rules=RULES, blocked_names=BLOCKED_NAMES)
     folder = os.path.realpath(tempfile.mkdtemp(prefix="url-filter-"))
     name = f"{os.path.basename(folder)}.digests"
     write_digests(os.path.join(folder, name), [
-        *(f"{v} {h}{p}" for v, h, p in rules), *(f"name {n}" for n in blocked_names)])
+        *(f"{v} {h}{p}" for v, h, p in rules), *(f"word {w}" for w in blocked_words)])
     spark.sparkContext.addFile(os.path.join(folder, name))
-    return UrlFilter(name, tuple(sorted({len(p) for _, _, p in rules})))
+    return UrlFilter(name, tuple(sorted({len(p) for _, _, p in rules})),
+                     max((h.count(".") + 1 for _, h, _ in rules), default=0))
 
 
-def filter_urls(pages: DataFrame, rules=RULES, blocked_names=BLOCKED_NAMES,
+def read_blocklist(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
+    """Rules from a text file with one domain or URL prefix a line, as ``example.com/ads``.
+
+    Empty lines and those that begin with ``#`` do not count.  The list is held
+    by the driver, like any configuration.
+    """
+    lines = {r.value.strip() for r in spark.read.text(path).collect()}
+    found = [line.partition("://")[2] or line for line in sorted(lines) if line and not line.startswith("#")]
+    return sorted({("block", host.translate(LOWER), slash + rest)
+                   for host, slash, rest in (entry.partition("/") for entry in found)})
+
+
+def filter_urls(pages: DataFrame, rules=RULES, blocked_words=BLOCKED_WORDS,
                 url: str = "url") -> DataFrame:
     """``pages`` with ``judged``: a struct of host, path, rule and verdict.
 
-    The longest rule that fits decides; a URL without one is blocked if a label
-    of its host is a blocked name, else allowed.  A null URL or one without
-    ``://`` has an empty host and path and is allowed.
+    The longest rule that fits decides; a URL without one is blocked if its host
+    has a blocked word, between dots or hyphens, else allowed.  A null URL or one
+    without ``://`` has an empty host and path and is allowed.  URLs are read
+    whole, however long; repeated rows each get their verdict.
     """
-    urls = build_filter(pages.sparkSession, rules, blocked_names)
+    urls = build_filter(pages.sparkSession, rules, blocked_words)
 
     @F.arrow_udf("struct<host string, path string, rule string, verdict string>")
     def judge(column: pa.Array) -> pa.Array:

@@ -71,6 +71,15 @@ def test_licences_within_other_words(spark):
     assert [[x.license for x in r.licenses] for r in found] == [*cases.values()]
 
 
+def test_repeated_notices(spark):
+    mit, gpl = licenses.TEMPLATES["MIT"][0], licenses.TEMPLATES["GPL-3.0"][0]
+    texts = [f"{mit} " * 30_000, f"{prose(WORDS, 1500, 1)} {gpl} {prose(WORDS, 700, 2)} {mit}", (prose(WORDS, 505, 3) + f" {mit} ") * 3]
+    table = docs(spark, [(i, t, "a") for i, t in enumerate(texts)]).withColumnRenamed("size", "licenses")
+    found = licenses.scan_licenses(table).orderBy("doc_id").collect()
+    assert [sorted(x.license for x in r.licenses_) for r in found] == [["MIT"], ["GPL-3.0", "MIT"], ["MIT"]]
+    assert {r.licenses for r in found} == {"extra"}
+
+
 def test_urls(spark):
     cases = {"https://A.org/x?q#f": ("a.org", "/x", "org/", "allow"),
              "http://w.example.org/en/12": ("w.example.org", "/en/12", "example.org/en/1", "block"),
@@ -83,6 +92,18 @@ def test_urls(spark):
     assert {r.url: tuple(r.judged) for r in urls.filter_urls(pages).collect()} == cases
 
 
+def test_blocklist_file_and_long_hosts(spark, tmp_path):
+    # sites are made up for the test
+    (tmp_path / "list").write_text("# mine\n\nBad.example\nhttps://shop.example/ads\n")
+    rules = urls.read_blocklist(spark, str(tmp_path / "list"))
+    assert rules == [("block", "bad.example", ""), ("block", "shop.example", "/ads")]
+    long = "a." * 20_000
+    cases = {"http://x.bad.example/y": "block", "http://shop.example/adsl": "block", "http://shop.example/": "allow",
+             f"http://{long}bad.example/": "block", f"http://{long}good.example/": "allow", "http://my-casino.example": "block"}
+    pages = spark.createDataFrame([(u,) for u in cases], "url string")
+    assert {r.url: r.judged.verdict for r in urls.filter_urls(pages, rules).collect()} == cases
+
+
 def test_colliding_digests_are_told_apart(tmp_path, monkeypatch):
     monkeypatch.setattr(urls.xxhash, "xxh64_intdigest", lambda s: len(s))
     urls.write_digests(str(tmp_path / "d"), ["aa", "bb", "c"])

@@ -48,3 +48,13 @@ def test_few_or_no_vectors(spark, search):
 
     assert ask([]) == ask(ODD) == ask([(0, [1.0, 2.0], "a")]) == []
     assert ask([(0, [1.0, 2.0], "a"), (1, [1.0, 2.0], "a"), (50, [1.0], "other length")]) == [(0, 1, 1)]
+
+
+@pytest.mark.parametrize("relax", [1.0, 1.1])
+def test_parallel_vectors_stand_in_order_of_id(spark, relax):
+    draw = np.random.default_rng(8)
+    one = draw.normal(size=8)
+    table = [(i, draw.normal(size=8).tolist(), "a") for i in range(900)]
+    table += [(i, (one * (1 + i % 7)).tolist(), "a") for i in range(961, 1001)]
+    found = nearest_neighbours(spark.createDataFrame(table, SCHEMA), F.col("vec_id") == 1000, relax=relax)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [961, 962, 963, 964, 965]
