@@ -223,6 +223,10 @@ def model_status(spark, tables_dir):
     return rp.model_status(c, c.t.areas)
 
 
+def chain_vs_benchmark(spark, tables_dir):
+    return rp.chain_vs_benchmark(_chain(spark, tables_dir))
+
+
 def rolling_origin_backtest(spark, tables_dir):
     return rp.rolling_origin_backtest(_chain(spark, tables_dir))
 
@@ -369,6 +373,14 @@ def hourly_price_profile(spark, tables_dir):
     return gr.hourly_price_profile(*_grid(spark, tables_dir))
 
 
+def zone_price_coupling(spark, tables_dir):
+    return gr.zone_price_coupling(_grid(spark, tables_dir)[0])
+
+
+def zone_hourly_outlook(spark, tables_dir):
+    return gr.zone_hourly_outlook(zone_outlook(spark, tables_dir), gr.load_profile(*_grid(spark, tables_dir)))
+
+
 def load_weighted_price(spark, tables_dir):
     return gr.load_weighted_price(*_grid(spark, tables_dir))
 

@@ -304,6 +304,51 @@ def load_weighted_price(raw: DataFrame, zones: DataFrame) -> DataFrame:
                     "base_price", "n_pairs")
 
 
+def zone_price_coupling(raw: DataFrame, limit: float = 1.0) -> DataFrame:
+    """How closely the day-ahead prices of every two zones follow each other, per UTC year.
+
+    Hours in which both have a price are compared; hours whose prices differ by
+    less than ``limit`` count as converged.  The readings are first reduced to a
+    price per zone and hour; an hour then has one row per pair of zones, and zones
+    are few however many readings there are.
+    """
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    hourly = valid_of(raw, PRICE).filter(F.col("value").isNotNull()).groupBy(
+        "bidding_zone", hour.alias("hour"), F.year(utc_wallclock("ts")).alias("year")).agg(F.avg("value").alias("price"))
+    hourly = materialize(hourly, "hourly-prices")
+    a, b = (hourly.select("hour", "year", F.col("bidding_zone").alias(f"zone_{x}"), F.col("price").alias(x)) for x in "ab")
+    gap = F.col("b") - F.col("a")
+    varies = (F.var_pop("a") > 0) & (F.var_pop("b") > 0)
+    return a.join(b, on=["hour", "year"]).filter("zone_a < zone_b").groupBy("zone_a", "zone_b", "year").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg(gap).alias("mean_gap"), F.avg(F.abs(gap)).alias("mean_abs_gap"),
+        F.count_if(F.round(F.abs(gap), 6) < limit).alias("n_converged"),
+        F.when(varies, F.corr("a", "b")).alias("correlation"))
+
+
+def load_profile(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean metered load per zone, local month and hour of the day, for zones that have all 288 above zero."""
+    v = with_local_time(valid_of(raw, LOAD).filter(F.col("value").isNotNull()), zones)
+    mean = v.groupBy("bidding_zone", F.month("_local").alias("month"), F.hour("_local").alias("local_hour")).agg(
+        F.avg("value").alias("load"))
+    zone = Window.partitionBy("bidding_zone")
+    return mean.select("*", F.count_if(F.col("load") > 0).over(zone).alias("_n")).filter("_n = 288").drop("_n")
+
+
+def zone_hourly_outlook(zone_outlook: DataFrame, profile: DataFrame) -> DataFrame:
+    """Each zone's forecast demand spread over months and hours of the day along its load profile.
+
+    The parts of a zone, scenario and year add up to its demand.  Every day has
+    24 hours.
+    """
+    rows = zone_outlook.filter("n_areas > 0").join(profile, on="bidding_zone")
+    days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    weight = F.col("load") * days
+    whole = F.sum(weight).over(Window.partitionBy("bidding_zone", "scenario", "year"))
+    energy = F.col("demand") * weight / whole
+    return rows.select("bidding_zone", "scenario", "year", "month", "local_hour", energy.alias("energy_gwh"),
+                       (1000 * energy / days).alias("mean_mw"))
+
+
 def negative_price_hours(raw: DataFrame, zones: DataFrame, high: float = 500.0) -> DataFrame:
     """Counts of negative and extreme day-ahead prices per zone and local year."""
     v = _valid_prices(raw, zones)
@@ -642,3 +687,13 @@ select bidding_zone, cast(year(local_day) as integer) as local_year, max(spread)
   arg_min(local_day, (-spread, local_day)) as max_spread_day, count(*) as n_days
 from d group by 1, 2
 """
+
+ZONE_PRICE_COUPLING_SQL = _V + """,
+h as (select bidding_zone, date_trunc('hour', ts) as hour, avg(value) as price from v
+      where quantity = 'day_ahead_price' and value is not null group by 1, 2)
+select a.bidding_zone as zone_a, b.bidding_zone as zone_b, cast(year(timezone('UTC', a.hour)) as integer) as year,
+  count(*) as n_hours, avg(b.price - a.price) as mean_gap, avg(abs(b.price - a.price)) as mean_abs_gap,
+  count(*) filter (where round(abs(b.price - a.price), 6) < 1) as n_converged,
+  case when var_pop(a.price) > 0 and var_pop(b.price) > 0 then corr(a.price, b.price) end as correlation
+from h a join h b on a.hour = b.hour and a.bidding_zone < b.bidding_zone group by 1, 2, 3
+"""

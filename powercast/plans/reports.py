@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from powercast.operators.regression import (
     TERM_STATS, complete_rows, fit_ols, model_terms, predict)
 from powercast.plans.outlook import (
-    ACTIVITY, ALL_MODELS, CHAINED_MODELS, DEMAND, PANEL_KEYS, SCEN_KEYS, Chain, tag_model,
+    ACTIVITY, ALL_MODELS, CHAINED_MODELS, DEMAND, PANEL_KEYS, PRICE, SCEN_KEYS, Chain, tag_model,
     union_models)
+from powercast.session import materialize
 
 MODEL_LEVEL_STATS = ("n_obs", "r2", "adj_r2", "f_value", "f_p_value", "log_lik", "aic", "bic",
                      "dw", "skew", "kurtosis", "jb", "jb_p_value", "omnibus",
@@ -242,3 +243,43 @@ def power_cost_outlook(chain: Chain, areas: DataFrame) -> DataFrame:
     return g.select("sector", "country", "scenario", "year", "demand_gwh", "cost_meur",
                     F.when(F.col("demand_gwh") != 0, 1000 * F.col("cost_meur") / F.col("demand_gwh")).alias("mean_price"),
                     "n_areas")
+
+
+BENCHMARK_REGRESSORS = ("ln_price", "ln_gas", "ln_co2", "ln_coal", "ln_ipi")
+
+
+def chain_vs_benchmark(chain: Chain) -> DataFrame:
+    """Predictions of each year's demand by models that never saw that year.
+
+    The chained models and the one-stage benchmark are refitted per area without
+    one year and applied to it.  A row is copied to the other years of its area,
+    of which there are few, and all refits run as one grouped job each.
+    """
+    keys = ["area_code", "out"]
+    known = chain.panel().filter(F.col("power_demand") > 0).select(*PANEL_KEYS, F.col("power_demand").alias("demand_gwh"))
+    outs = known.select("area_code", F.col("year").alias("out"))
+
+    def without_one(design: DataFrame) -> DataFrame:
+        return design.join(outs, on="area_code").filter("year != out")
+
+    def fitted(design: DataFrame, target: str, regressors, name: str) -> tuple[DataFrame, DataFrame]:
+        """Fitted values of the rows used and the prediction of the year left out."""
+        rows = without_one(design)
+        model = materialize(fit_ols(rows, target, regressors, keys), f"without-one-{name}")
+        used = predict(rows.filter(complete_rows(target, regressors)), model, regressors, name, keys)
+        unseen = predict(design.withColumn("out", F.col("year")), model, regressors, name, keys)
+        return used.select(*PANEL_KEYS, "out", name), unseen.select(*PANEL_KEYS, name)
+
+    ipi, new_ipi = fitted(chain.activity_design(), ACTIVITY.target, ACTIVITY.regressors, "hat_ln_ipi")
+    price, new_price = fitted(chain.price_design(), PRICE.target, PRICE.regressors, "hat_ln_price")
+    own = chain.benchmark_design().join(chain.activity_design().select(*PANEL_KEYS, "d_break"), on=PANEL_KEYS)
+    rows = without_one(own).join(ipi, [*PANEL_KEYS, "out"], "left").join(price, [*PANEL_KEYS, "out"], "left")
+    demand = fit_ols(rows, DEMAND.target, DEMAND.regressors, keys)
+    unseen = own.join(new_ipi, PANEL_KEYS).join(new_price, PANEL_KEYS).withColumn("out", F.col("year"))
+    chained = predict(unseen, demand, DEMAND.regressors, "chain", keys).select(*PANEL_KEYS, "chain")
+    _, benchmark = fitted(chain.benchmark_design(), DEMAND.target, BENCHMARK_REGRESSORS, "benchmark")
+    both = known.join(chained, PANEL_KEYS).join(benchmark, PANEL_KEYS).withColumns(
+        {f"{c}_gwh": F.exp(c) for c in ("chain", "benchmark")})
+    errors = [(100 * F.abs(F.col(f"{c}_gwh") - F.col("demand_gwh")) / F.col("demand_gwh")).alias(f"{c}_error_pct")
+              for c in ("chain", "benchmark")]
+    return both.select(*PANEL_KEYS, "demand_gwh", "chain_gwh", "benchmark_gwh", *errors)

@@ -1,4 +1,4 @@
-"""Marker files in whatever file system a path belongs to."""
+"""Look at files in whatever file system a path belongs to."""
 
 from __future__ import annotations
 
@@ -24,9 +24,3 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, none if it does not exist."""
     p, fs = _at(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-
-
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
-    p, fs = _at(spark, path)
-    fs.create(p, True).close()

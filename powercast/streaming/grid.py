@@ -21,52 +21,37 @@ from pyspark.sql import types as T
 
 from powercast.plans.grid import CURATED_COLUMNS, distinct_readings, valid_readings
 from powercast.sources.tables import SCHEMAS
-from powercast.streaming.files import exists, is_file, names_in
+from powercast.streaming.batches import Batches
+from powercast.streaming.files import is_file
 
 STORED = T.StructType([f for f in SCHEMAS["grid_readings"].fields if f.name != "note"])
 HOURLY_COLUMNS = ["bidding_zone", "quantity", "hour", "mean_value", "n_values"]
 
 
+def _in_order(readings: DataFrame) -> DataFrame:
+    """Each reading once, in order of time, so that a time range skips row groups."""
+    return distinct_readings(readings).select(STORED.names).sortWithinPartitions("ts")
+
+
 class ReadingsTable:
-    """Distinct readings below ``path``: ``batches/<id>`` as they came, ``merged/<id>`` all up to that batch."""
+    """The distinct readings stored below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.batches = Batches(spark, path, STORED)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch; the same id again replaces it.  Usable as ``foreachBatch`` function."""
-        distinct_readings(batch).select(STORED.names).sortWithinPartitions("ts").write.mode("overwrite").parquet(
-            f"{self.path}/batches/{batch_id}")
-
-    def _complete(self, kind: str) -> list[int]:
-        """Ids of the folders that were written to the end."""
-        return sorted(int(name) for name in names_in(self.spark, f"{self.path}/{kind}")
-                      if exists(self.spark, f"{self.path}/{kind}/{name}/_SUCCESS"))
-
-    def _parts(self) -> tuple[list[int], list[int]]:
-        """The newest merged folder, if any, and the batches after it."""
-        merged = self._complete("merged")[-1:]
-        return merged, [b for b in self._complete("batches") if not merged or b > merged[0]]
-
-    def readings(self) -> DataFrame:
-        """All readings stored so far; a resent one can stand in several batches."""
-        merged, batches = self._parts()
-        paths = [f"{self.path}/merged/{m}" for m in merged] + [f"{self.path}/batches/{b}" for b in batches]
-        if not paths:
-            return self.spark.createDataFrame([], STORED)
-        return self.spark.read.schema(STORED).parquet(*paths)
+        self.batches.store(_in_order(batch), batch_id)
 
     def merge(self, after: int = 1) -> None:
         """Merge the batches into one folder if there are at least ``after`` new ones."""
-        _, batches = self._parts()
-        if len(batches) >= max(after, 1):
-            distinct_readings(self.readings()).select(STORED.names).sortWithinPartitions("ts").write.mode(
-                "overwrite").parquet(f"{self.path}/merged/{batches[-1]}")
+        _, new = self.batches.parts()
+        if len(new) >= max(after, 1):
+            self.batches.store(_in_order(self.batches.read()), new[-1], "merged")
 
     def curated(self) -> DataFrame:
         """The valid reading of every interval, as the batch job writes them."""
-        return valid_readings(self.readings()).select(*CURATED_COLUMNS)
+        return valid_readings(self.batches.read()).select(*CURATED_COLUMNS)
 
     def hourly(self) -> DataFrame:
         """Mean and number of the valid values per zone, quantity and UTC hour."""

@@ -1,19 +1,12 @@
 """Batched upserts of annual features and targets into the panel table.
 
-Feeds deliver market features and demand targets in batches of any split
-and order.  Each batch is merged on (area_code, year): a new key is
-inserted and a present key takes the batch's non-NULL measures.  Because
-rows of one key are copies, the table converges to the annual panel of all
-rows seen, whatever the split.  Keys known only from features are kept
-(they may gain targets later) but the panel view shows target keys only.
-
-The table is Parquet partitioned by a hash bucket of the area code; a batch
-rewrites only the buckets it touches, after staging its merged buckets
-under the table's ``_staging`` folder.  A marker per committed batch id lets
-a rerun skip batches already merged; merging the same rows again changes
-nothing.  Replacing buckets removes the old ones first; if that is interrupted,
-the next merge, of whatever batch, first puts the complete staged buckets in.
-Merges of one table run one at a time.
+Feeds deliver market features and demand targets in batches of any split and
+order.  A batch is appended in a folder of its own, so it costs what it holds,
+whatever has been stored before.  Rows are merged on (area_code, year) when the
+table is read: each measure comes from the newest batch that has a value for it.
+Because rows of one key are copies, the table converges to the annual panel of
+all rows seen, whatever the split.  Keys known only from features are kept (they
+may gain targets later) but the panel shows target keys only.
 """
 
 from __future__ import annotations
@@ -22,94 +15,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powercast.plans.panel import PANEL_KEYS, PRICES, TARGETS
-from powercast.streaming.files import exists, mark, names_in
+from powercast.streaming.batches import Batches
 
 MEASURES = [*PRICES, *TARGETS]
+STORED = ", ".join(["area_code string", "year int", *[f"{c} double" for c in MEASURES], "has_target boolean", "batch long"])
 
 
 def batch_rows(features: DataFrame | None = None, targets: DataFrame | None = None) -> DataFrame:
     """Stack a batch of feature and/or target rows into the panel's columns."""
-    parts = []
-    if features is not None:
-        parts.append(features.select(*PANEL_KEYS, *PRICES, *[F.lit(None).cast("double").alias(c)
-                                                            for c in TARGETS],
-                                     F.lit(False).alias("has_target")))
-    if targets is not None:
-        parts.append(targets.select(*PANEL_KEYS, *[F.lit(None).cast("double").alias(c)
-                                                   for c in PRICES], *TARGETS,
-                                    F.lit(True).alias("has_target")))
+    parts = [rows.select(*PANEL_KEYS, *[(F.col(c) if c in own else F.lit(None).cast("double")).alias(c) for c in MEASURES],
+                         F.lit(own is TARGETS).alias("has_target"))
+             for rows, own in ((features, PRICES), (targets, TARGETS)) if rows is not None]
     if not parts:
         raise ValueError("a batch needs features or targets")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-class PanelTable:
-    """The panel table at ``path`` with idempotent, resumable batch merges."""
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.buckets = buckets
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("area_code"), F.lit(self.buckets)).cast("int")
+def latest_measures(rows: DataFrame) -> DataFrame:
+    """One row per area and year, each measure from the newest batch that has it."""
+    newest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("batch"))).alias(c) for c in MEASURES]
+    return rows.groupBy(*PANEL_KEYS).agg(*newest, F.max("has_target").alias("has_target"))
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.path}/_commits/{batch_id}"
 
-    def committed(self, batch_id: int) -> bool:
-        return exists(self.spark, self._marker(batch_id))
-
-    def _exists(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in names_in(self.spark, self.path))
-
-    def _stage(self, batch_id: int | str) -> str:
-        return f"{self.path}/_staging/batch={batch_id}"
-
-    def _swap_in(self, batch_id: int | str) -> None:
-        """Replace the touched buckets by the staged ones and commit the batch."""
-        (self.spark.read.parquet(self._stage(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
-        mark(self.spark, self._marker(batch_id))
+class PanelTable:
+    """The panel table at ``path`` with idempotent batch merges."""
 
-    def _finish_interrupted(self) -> None:
-        """Swap in a batch that was staged in full but not committed; there is one at most."""
-        done = set(names_in(self.spark, f"{self.path}/_commits"))
-        for name in names_in(self.spark, f"{self.path}/_staging"):
-            batch_id = name.removeprefix("batch=")
-            if batch_id not in done and exists(self.spark, f"{self._stage(batch_id)}/_staged"):
-                self._swap_in(batch_id)
+    def __init__(self, spark: SparkSession, path: str):
+        self.batches = Batches(spark, path, STORED)
 
     def merge(self, batch_id: int, features: DataFrame | None = None,
               targets: DataFrame | None = None) -> bool:
         """Merge one batch; returns False if this batch id was already merged."""
-        if self.committed(batch_id):
+        if batch_id in self.batches.complete():
             return False
-        self._finish_interrupted()
-        if self.committed(batch_id):
-            return True
-        new = batch_rows(features, targets).withColumn("bucket", self._bucket()) \
-            .withColumn("_prio", F.lit(1))
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        cols = [*PANEL_KEYS, *MEASURES, "has_target", "bucket"]
-        if self._exists() and touched:
-            cur = self.spark.read.parquet(self.path).filter(F.col("bucket").isin(touched))
-            both = cur.select(*cols, F.lit(0).alias("_prio")).unionByName(new)
-        else:
-            both = new
-        pick = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_prio"))).alias(c)
-                for c in MEASURES]
-        merged = both.groupBy(*PANEL_KEYS, "bucket").agg(
-            *pick, F.max("has_target").alias("has_target"))
-        merged.select(*cols).write.mode("overwrite").parquet(self._stage(batch_id))
-        mark(self.spark, f"{self._stage(batch_id)}/_staged")
-        self._swap_in(batch_id)
+        rows = batch_rows(features, targets).withColumn("batch", F.lit(batch_id).cast("long"))
+        self.batches.store(latest_measures(rows).withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
         return True
 
     def read(self) -> DataFrame:
         """The panel: target keys only, with the annual panel's columns."""
-        return self.spark.read.parquet(self.path).filter("has_target").select(
-            *PANEL_KEYS, *MEASURES)
+        return latest_measures(self.batches.read()).filter("has_target").select(*PANEL_KEYS, *MEASURES)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from powercast import jobs
+from powercast.plans.grid import load_profile, zone_hourly_outlook
 from tests.test_chain_numpy import ACT, DEM, PRI, _fit, _ln, _read, designs  # the fixture is used below
 
 KEYS, SCEN = ["area_code", "year"], ["area_code", "scenario", "year"]
@@ -198,6 +199,43 @@ def test_backtest_refits_on_earlier_years(spark, sf001, designs):
     same(jobs.rolling_origin_backtest(spark, sf001), expected, ["area_code", "origin", "year"], ["predicted"], 1e-5)
 
 
+def test_years_left_out_are_predicted_unseen(spark, sf001, designs):
+    expected, one_stage = [], ["ln_price", "ln_gas", "ln_co2", "ln_coal", "ln_ipi"]
+    for area, year in designs[designs.power_demand > 0][KEYS].itertuples(index=False):
+        own = designs[designs.area_code == area]
+        rest, new = own[own.year != year].copy(), own[own.year == year].copy()
+
+        def predicted(y, xs, name):
+            status, b, _, used = _fit(rest, y, xs)[area]
+            new[name] = np.nan if status != "ok" else float(np.r_[1.0, new[xs].iloc[0].to_numpy(float)] @ b)
+            rest[name] = used["_fit"] if status == "ok" else np.nan
+
+        predicted("ln_ipi", ACT, "hat_ln_ipi")
+        predicted("ln_price", PRI, "hat_ln_price")
+        predicted("ln_demand", DEM, "chain")
+        predicted("ln_demand", one_stage, "benchmark")
+        expected.append((area, year, np.exp(new.chain.iloc[0]), np.exp(new.benchmark.iloc[0])))
+    expected = pd.DataFrame(expected, columns=[*KEYS, "chain_gwh", "benchmark_gwh"])
+    assert expected.chain_gwh.notna().sum() > 100
+    same(jobs.chain_vs_benchmark(spark, sf001), expected, KEYS, ["chain_gwh", "benchmark_gwh"], 1e-4)
+
+
+def test_hourly_outlook_adds_up(spark):
+    # loads and forecasts are made up for the test
+    zones = spark.createDataFrame([("FR", "Europe/Paris"), ("BE", "Europe/Brussels")], "bidding_zone string, time_zone string")
+    hours = spark.range(366 * 24).selectExpr("timestamp_seconds(1577833200 + id * 3600) AS ts", "id").selectExpr(
+        "id AS reading_id", "'s' AS series_code", "'FR' AS bidding_zone", "'actual_load' AS quantity", "'MW' AS unit", "60 AS resolution_min",
+        "ts", "100D + hour(ts) AS value", "ts AS received_at", "'' AS note")
+    profile = load_profile(hours, zones)
+    ahead = spark.createDataFrame([("FR", "r", 2028, 50.0, 2), ("FR", "r", 2029, None, 0), ("BE", "r", 2028, 9.0, 1)],
+                                  "bidding_zone string, scenario string, year int, demand double, n_areas int")
+    got = zone_hourly_outlook(ahead, profile).toPandas()
+    assert len(got) == 288 and got.energy_gwh.sum() == pytest.approx(50.0)
+    february = got[got.month == 2]
+    np.testing.assert_allclose(february.mean_mw, 1000 * february.energy_gwh / 29)
+    assert zone_hourly_outlook(ahead, load_profile(hours.filter("month(ts) < 9"), zones)).count() == 0
+
+
 def test_side_by_side_summaries(spark, sf001):
     got = jobs.describe_side_by_side(spark, sf001).toPandas()
     stats = {"count": "count", "mean": "mean", "std": "std", "min": "min", "max": "max"}

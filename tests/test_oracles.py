@@ -29,6 +29,7 @@ CASES = {
     "signed_flows": (jobs.signed_flows, flows.SIGNED_FLOWS_SQL),
     "net_exports": (jobs.net_exports, flows.NET_EXPORTS_SQL),
     "border_balance": (jobs.border_balance, flows.BORDER_BALANCE_SQL),
+    "zone_price_coupling": (jobs.zone_price_coupling, grid.ZONE_PRICE_COUPLING_SQL),
     "border_flow_match": (jobs.border_flow_match, flows.BORDER_FLOW_MATCH_SQL),
     "net_position_vs_flows": (jobs.net_position_vs_flows, flows.NET_POSITION_VS_FLOWS_SQL),
     "price_paths": (jobs.price_paths, panel.PRICE_PATHS_SQL),

@@ -12,10 +12,10 @@ import datetime as dt
 import os
 import shutil
 
-import pytest
 from pyspark.sql import functions as F
 
 from powercast.plans.grid import valid_readings
+from powercast.plans.panel import annual_panel
 from powercast.sources.tables import SCHEMAS, read_table
 from powercast.streaming.grid import ReadingsTable, run_grid_stream
 from powercast.streaming.panel import PanelTable
@@ -69,7 +69,7 @@ def test_stream_matches_batch_after_restart_and_replay(spark, sf0001, tmp_path):
     table.append(again, 999)
     _same(table.curated(), expected)
     table.merge()
-    _same(ReadingsTable(spark, table.path).curated(), expected)
+    _same(ReadingsTable(spark, table.batches.path).curated(), expected)
     table.append(again, 1000)
     _same(table.hourly(), _hourly_batch(expected))
 
@@ -96,31 +96,28 @@ def test_earliest_reading_can_arrive_last(spark, tmp_path):
     _same(table.curated(), valid_readings(spark.createDataFrame(rows, SCHEMAS["grid_readings"])))
 
 
-def _stop_between_removal_and_replacement(table):
-    """Remove the table's partitions, as a swap does first, and fail."""
-    def stopped(*_):
-        for name in os.listdir(table):
-            if "=" in name:
-                shutil.rmtree(os.path.join(table, name))
-        raise RuntimeError("stopped")
-    return stopped
-
-
-@pytest.mark.parametrize("retried_first", [True, False])
-def test_panel_survives_an_interrupted_swap(spark, sf0001, tmp_path, retried_first):
+def test_panel_takes_batches_in_any_order(spark, sf0001, tmp_path):
     features = read_table(spark, sf0001, "market_features")
     targets = read_table(spark, sf0001, "demand_targets")
-    old = F.col("year") < 2015
     whole = PanelTable(spark, str(tmp_path / "whole"))
-    whole.merge(1, features, targets)
-    path = str(tmp_path / "panel")
-    PanelTable(spark, path).merge(1, features.filter(old), targets)
-    table = PanelTable(spark, path)
-    table._swap_in = _stop_between_removal_and_replacement(path)
-    newer = features.filter(~old & (F.col("year") < 2020))
-    with pytest.raises(RuntimeError, match="stopped"):
-        table.merge(2, newer)
-    table = PanelTable(spark, path)
-    for batch_id, rows in [(2, newer), (3, features.filter(F.col("year") >= 2020))][::1 if retried_first else -1]:
-        table.merge(batch_id, rows)
-    _same(table.read(), whole.read())
+    assert whole.read().count() == 0
+    assert whole.merge(1, features, targets) and not whole.merge(1, features)
+    _same(whole.read(), annual_panel(features, targets))
+
+    parts = PanelTable(spark, str(tmp_path / "parts"))
+    old = F.col("year") < 2018
+    parts.merge(3, features.filter(old))
+    parts.merge(1, None, targets)
+    # a batch that stopped half-way has no marker of success: it is not read, and runs again
+    done = tmp_path / "parts" / "batches" / "3" / "_SUCCESS"
+    done.unlink()
+    assert parts.read().filter("power_price IS NOT NULL").count() == 0
+    assert parts.merge(3, features.filter(old)) and parts.merge(2, features.filter(~old))
+    _same(parts.read(), annual_panel(features, targets))
+
+
+def test_newer_batch_replaces_values_but_not_by_nulls(spark, tmp_path):
+    table = PanelTable(spark, str(tmp_path))
+    for i, (demand, index) in enumerate([(1.0, 5.0), (2.0, None)]):
+        table.merge(i, None, spark.createDataFrame([("a", 2020, demand, index)], SCHEMAS["demand_targets"]))
+    assert [(r.power_demand, r.production_index) for r in table.read().collect()] == [(2.0, 5.0)]
