@@ -32,19 +32,6 @@ def growth(df: DataFrame, keys: Sequence[str], order: str, columns: dict[str, st
                            for out, src in columns.items()})
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   payload: Sequence[str]) -> DataFrame:
-    """Keep, per key, the payload of the row with the greatest ``order`` tuple.
-
-    A hash aggregate with ``max_by`` over a struct: partial results combine
-    map-side, so even a key holding a large share of the rows never has to
-    be sorted or held in one task.
-    """
-    best = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*order))
-    return (df.groupBy(*keys).agg(best.alias("_best"))
-            .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]))
-
-
 def dedup_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for tables whose rows equal on ``keys`` are copies."""
     return df.dropDuplicates(list(keys))
