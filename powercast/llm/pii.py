@@ -75,11 +75,19 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _last_words(text: str, end: int) -> list[str]:
-    return [w.strip(EDGES).lower() for w in text[max(0, end - 80):end].split()[-2:]]
+    """The two words before a place, however long they are."""
+    reach = 80
+    while len(words := text[max(0, end - reach):end].split()) < 3 and reach < end:
+        reach *= 8
+    return [w.strip(EDGES).lower() for w in words[-2:]]
 
 
 def _next_words(text: str, start: int) -> list[str]:
-    return [w.strip(EDGES).lower() for w in text[start:start + 80].split(None, 2)[:2]]
+    """The two words after a place, however long they are."""
+    reach = 80
+    while len(words := text[start:start + reach].split(None, 2)) < 3 and start + reach < len(text):
+        reach *= 8
+    return [w.strip(EDGES).lower() for w in words[:2]]
 
 
 def cues(text: str, start: int, end: int) -> tuple[str, str, str, str]:

@@ -131,6 +131,14 @@ def test_fixed_patterns_match_their_expressions():
         (2, "4111 1111-1111 1111"), (1, "10.0.0.255"), (3, "+49 (30) 1234567")]
 
 
+def test_cue_words_of_any_length():
+    long, far = "w" * 300, " " * 2000
+    text = f"one {long}{far}{long}x 10.0.0.7{far}after,{far}{long} end"
+    at = text.index("10.0.0.7")
+    assert pii.cues(text, at, at + 8) == (f"{long}x _", f"{long} {long}x _", "_ after", f"_ after {long}")
+    assert pii.cues("10.0.0.7", 0, 8) == ("", "", "", "")
+
+
 def test_context_reveals_identifiers(spark):
     # addresses and identity numbers are made up for the test
     rows = [(i, f"{prose(WORDS, 5, i)} account 10.0.{i}.77 {prose(WORDS, 4, -i).replace(" ", "")}", "a") for i in range(40)]
