@@ -18,8 +18,10 @@ from powercast.plans import flows as fl
 from powercast.plans import fx as fxp
 from powercast.plans import grid as gr
 from powercast.plans import macro as mp
+from powercast.plans import national as nt
 from powercast.plans import panel as pn
 from powercast.plans import reports as rp
+from powercast.plans import revisions as rv
 from powercast.plans.outlook import ACTIVITY, DEMAND, DEMAND_CONTROLS, PRICE, Chain
 from powercast.session import output_path
 from powercast.sources.tables import Tables, table_path
@@ -297,6 +299,15 @@ def sector_outlook(spark, tables_dir):
     return rp.sector_outlook(c, c.t.areas)
 
 
+def national_outlook(spark, tables_dir):
+    tables = Tables(spark, tables_dir)
+    return nt.national_outlook(nt.NationalChain(tables, tables.areas, materialize=True))
+
+
+def demand_forecast_revisions(spark, tables_dir):
+    return rv.demand_forecast_revisions(Tables(spark, tables_dir))
+
+
 def power_cost_outlook(spark, tables_dir):
     c = _chain(spark, tables_dir)
     return rp.power_cost_outlook(c, c.t.areas)

@@ -22,14 +22,14 @@ from powercast.plans.outlook import ACTIVITY, DEMAND, PRICE, SCEN_KEYS, Chain
 SINGULAR = 1e-10
 
 
-def _moments(names: Sequence[str]) -> list[F.Column]:
+def moments_of(names: Sequence[str]) -> list[F.Column]:
     """Count, means and population covariances (upper triangle) of some columns."""
     pairs = [F.covar_pop(a, b) for i, a in enumerate(names) for b in names[i:]]
     return [F.count(F.lit(1)).alias("n"), F.array(*[F.avg(c) for c in names]).alias("means"),
             F.array(*pairs).alias("covariances")]
 
 
-def _square(upper: Sequence[float], size: int) -> np.ndarray:
+def square(upper: Sequence[float], size: int) -> np.ndarray:
     matrix = np.zeros((size, size))
     matrix[np.triu_indices(size)] = upper
     return matrix + np.triu(matrix, 1).T
@@ -95,7 +95,7 @@ def demand_iv_model(chain: Chain) -> DataFrame:
     names = [*dict.fromkeys([*IV_TERMS, *IV_INSTRUMENTS, "ln_demand"])]
     size = len(names)
     by_area = chain.joint_design().filter(complete_rows("ln_demand", names[:-1])).groupBy("area_code").agg(
-        *_moments(names))
+        *moments_of(names))
     total = by_area.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_obs"), F.count(F.lit(1)).alias("n_areas"),
         F.array(*[F.coalesce(F.sum(F.col("n") * F.col("covariances")[i]), F.lit(0.0))
@@ -106,7 +106,7 @@ def demand_iv_model(chain: Chain) -> DataFrame:
     def estimates(moments: pd.Series, df_resid: pd.Series) -> pd.Series:
         found = []
         for upper, v in zip(moments, df_resid, strict=True):
-            solved = v >= 1 and two_stage(_square(upper, size), [at[t] for t in IV_TERMS],
+            solved = v >= 1 and two_stage(square(upper, size), [at[t] for t in IV_TERMS],
                                           [at[i] for i in IV_INSTRUMENTS], at["ln_demand"])
             slopes, ssr, spread = solved or ([None] * len(IV_TERMS), 0.0, [None] * len(IV_TERMS))
             found.append([{"term": t, "estimate": b, "std_error": None if b is None else float(np.sqrt(ssr / v * d))}
@@ -131,14 +131,14 @@ def break_year_scan(chain: Chain) -> DataFrame:
     names = ["gdp_growth", "ln_gas", "ln_co2", ACTIVITY.target]
     size = len(names)
     by_year = chain.activity_design().filter(complete_rows(names[-1], names[:-1])).groupBy("year").agg(
-        *_moments(names))
+        *moments_of(names))
 
     def scan(years: pd.DataFrame) -> pd.DataFrame:
         years = years.sort_values("year")
         counts = years["n"].to_numpy(np.float64)
         n, means = counts.sum(), np.stack(years["means"])
         away = means - counts @ means / n
-        inside = np.stack([_square(c, size) for c in years["covariances"]])
+        inside = np.stack([square(c, size) for c in years["covariances"]])
         total = np.einsum("t,tij->ij", counts, inside) + (away.T * counts) @ away
         plain = solve(total, size - 1)
         rows = []
