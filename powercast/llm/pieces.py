@@ -1,18 +1,19 @@
 """SentencePiece encoding and decoding by a max-plus scan.
 
 A text becomes the sequence of vocabulary pieces with the largest sum of scores.
-No piece has a space after another sign, so words, each with all the spaces before
-it, are independent: those of a batch are solved together, each distinct one once.  A giant word (text without
-spaces, encoded data) is cut into chunks.  Every chunk yields a matrix: the best
+A giant document is cut into chunks.  Every chunk yields a matrix: the best
 score from each state at its start to each state at its end, the state being how
 many characters a piece reaches over the border.  The matrices are combined in
 pairs, which is associative, down to one; going back up fixes the state at every
 border, and then each chunk is traced back on its own.
+
+Shorter documents are solved many at a time.  No piece has a space after another
+sign, so words, each with all the spaces before it, are independent, and each
+distinct one is solved once.  Giant words (encoded data) are cut into chunks too.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,11 @@ from pyspark.sql import functions as F
 SPACE, LITERAL = 0x2581, 0x110000
 #: Fills up the last chunk.
 BLANK = 0x110001
-CHUNK = 64
+CHUNK = 128
+#: Chunks solved, or pairs of chunks combined, at a time.
+TOGETHER = 1024
+#: Documents of at least so many characters are solved in chunks.
+GIANT = 1 << 16
 #: Bytes of text encoded at a time.
 PART = 1 << 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -112,14 +117,18 @@ class Pieces:
         filled[:len(codes)] = codes
         table = np.lib.stride_tricks.sliding_window_view(filled, chunk + over)[::chunk]
         starts, ends, out = np.zeros(count, np.int64), np.zeros(count, np.int64), []
-        parts = [slice(i, i + 1024) for i in range(0, count, 1024)]
+        parts = [slice(i, i + TOGETHER) for i in range(0, count, TOGETHER)]
         level = np.concatenate([self._chart(table[s], over + 1, chunk)[0][chunk:].transpose(2, 1, 0) for s in parts])
         levels = []
         while len(level) > 1:
             pairs = len(level) // 2
-            through = level[0:2 * pairs:2, :, :, None] + level[1:2 * pairs:2, None, :, :]
-            levels.append((len(level), through.argmax(axis=2)))
-            level = np.concatenate([through.max(axis=2), level[2 * pairs:]])
+            best, middle = np.empty_like(level[:pairs]), np.empty(level[:pairs].shape, np.uint8)
+            for i in range(0, pairs, TOGETHER):
+                some = level[2 * i:2 * min(i + TOGETHER, pairs)]
+                through = some[0::2, :, :, None] + some[1::2, None, :, :]
+                best[i:i + TOGETHER], middle[i:i + TOGETHER] = through.max(axis=2), through.argmax(axis=2)
+            levels.append((len(level), middle))
+            level = np.concatenate([best, level[2 * pairs:]])
         first, last = np.zeros(1, np.int64), np.zeros(1, np.int64)
         for size, middle in reversed(levels):
             pairs = size // 2
@@ -179,6 +188,23 @@ class Pieces:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text; null for null, none for an empty text."""
+        done, begin = [], 0
+        giant = pc.fill_null(pc.greater_equal(pc.utf8_length(texts), GIANT), False)
+        for i in np.flatnonzero(giant.to_numpy(zero_copy_only=False)).tolist():
+            done += [self._encode_by_words(texts[begin:i]), self._encode_giant(texts[i].as_py())]
+            begin = i + 1
+        return pa.concat_arrays([*done, self._encode_by_words(texts[begin:])])
+
+    def _encode_giant(self, text: str) -> pa.Array:
+        codes = np.frombuffer(f" {text}".encode("utf-32-le"), "<u4").astype(np.int64)
+        codes[codes == SPACE] = LITERAL
+        codes[codes == ord(" ")] = SPACE
+        ids, _ = self._with_bytes(self.solve_giant(codes), codes)
+        return pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids, pa.int32()))
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.Array:
+        if not len(texts):
+            return pa.array([], pa.list_(pa.int32()))
         texts = texts.cast(pa.large_string())
         lists = pc.split_pattern(texts, " ")
         coded = pc.list_flatten(lists).dictionary_encode()
@@ -208,12 +234,18 @@ class Pieces:
         return b"".join(map(self.as_bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """``scores`` as they are, or by Zipf's law where they are ranks: whole numbers."""
+    return -np.log(2 + np.abs(scores)) if (scores == np.round(scores)).all() else scores
+
+
 def load_pieces(model_file: str) -> Pieces:
     """Read a SentencePiece model file.
 
-    Scores are log-probabilities by Zipf's law: a model built by merges stores
-    only the rank of a piece, as a negative score.  A model with pieces that go on
-    after the end of a word is refused, as words would not be independent.
+    Scores are log-probabilities.  A model built by merges stores only the rank of
+    a piece, as a negative whole number, which Zipf's law turns into one.  A model
+    with pieces that go on after the end of a word is refused, as words would not
+    be independent.
     """
     import sentencepiece
 
@@ -232,9 +264,9 @@ def load_pieces(model_file: str) -> Pieces:
             hashed = 0
             for c in piece:
                 hashed = (hashed * int(BASE) + ord(c) + 1) % (1 << 64)
-            found[hashed * int(BASE) % (1 << 64)] = (i, -math.log(2 + abs(model.get_score(i))), len(piece))
+            found[hashed * int(BASE) % (1 << 64)] = (i, model.get_score(i), len(piece))
     hashes = sorted(found)
-    scores = np.array([found[h][1] for h in hashes])
+    scores = log_probabilities(np.array([found[h][1] for h in hashes]))
     begin, at, count = np.unique([h >> 44 for h in hashes], return_index=True, return_counts=True)
     first = np.full(1 << 20, -1, np.int32)
     first[begin] = at

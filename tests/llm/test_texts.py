@@ -258,6 +258,28 @@ def test_giant_words_get_the_best_pieces(model, word):
     assert sum(score[i] for i in ids[ids != -2].tolist()) == pytest.approx(best[-1])
 
 
+def test_giant_documents_of_words(model, monkeypatch):
+    texts = ["some words", prose([*WORDS, "the", "thing", " ", "▁", "é😀"], 900, 7), None, "", "x " * 1500]
+    by_words = model.encode(pa.array(texts)).to_pylist()
+    monkeypatch.setattr(pieces, "GIANT", 2000)
+    monkeypatch.setattr(pieces, "TOGETHER", 3)
+    in_chunks = model.encode(pa.array(texts)).to_pylist()
+    score = dict(zip(model.ids.tolist(), model.scores.tolist(), strict=True))
+
+    def total(ids):
+        return sum(score.get(i, 0.0) for i in ids)
+
+    # words are solved one by one elsewhere, and compared with all ways to cut them
+    for i in (1, 4):
+        assert total(in_chunks[i]) == pytest.approx(total(by_words[i])) and model.decode(in_chunks[i]) == texts[i]
+    assert [in_chunks[i] for i in (0, 2, 3)] == [by_words[i] for i in (0, 2, 3)]
+
+
+def test_scores_of_either_kind_of_model():
+    assert pieces.log_probabilities(np.array([-2.5, -3.0])).tolist() == [-2.5, -3.0]
+    assert pieces.log_probabilities(np.array([0.0, -6.0])).tolist() == pytest.approx([-np.log(2), -np.log(8)])
+
+
 @pytest.mark.parametrize("text", ["a      b", "   the thing", "if so:\n        the end   of  it    ", " " * 40, "a" + " " * 1500 + "b"])
 def test_runs_of_spaces_get_the_best_pieces(model, text):
     score = dict(zip(model.ids.tolist(), model.scores.tolist(), strict=True))
