@@ -170,17 +170,22 @@ def learning_texts(docs: DataFrame, per_language: int = 400, longest: int = 20_0
     """A bounded sample to learn from, as pandas: ``per_language`` documents of each language.
 
     Texts of more than ``longest`` characters are not drawn.  The draw is by a
-    hash of the id, so it is the same for every run and partitioning.
+    hash of the id, so it is the same for every run and partitioning.  It is made
+    within groups of input partitions first, so one language may hold most rows.
+    Of the texts with one id, the least is taken.
     """
     usable = docs.filter(may_learn(F.col(doc_id)) & F.col(lang).isNotNull()
                          & F.length(text).between(1, longest))
     lot = F.xxhash64(F.lit("language"), F.col(doc_id))
-    drawn = (usable.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), lot.alias("lot"))
-             .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "id")))
-             .filter(F.col("turn") <= per_language))
+    drawn = usable.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), lot.alias("lot"),
+                          (F.spark_partition_id() % 1024).alias("group"))
+    for within in (["lang", "group"], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*within).orderBy("lot", "id"))
+        drawn = drawn.withColumn("turn", turn).filter(F.col("turn") <= per_language)
     ids = [r.id for r in drawn.select("id").distinct().collect()]
-    return (usable.filter(F.col(doc_id).isin(ids))
-            .select(F.col(text).alias("text"), F.col(lang).alias("lang")).toPandas())
+    return (usable.filter(F.col(doc_id).isin(ids)).groupBy(F.col(doc_id).alias("id"))
+            .agg(F.min(F.struct(F.col(text).alias("text"), F.col(lang).alias("lang"))).alias("least"))
+            .select("least.*").toPandas())
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:

@@ -302,7 +302,8 @@ def learning_texts(docs: DataFrame, labels: DataFrame, per_label: int = 2500, lo
     """A bounded sample to learn from, as pandas: ``per_label`` texts marked 0 and as many marked 1.
 
     The draw is by a hash of the id; texts of more than ``longest`` characters
-    and documents that are held out are not drawn.
+    and documents that are held out are not drawn.  Of the texts with one id, the
+    least is taken.
     """
     marked = (labels.filter(may_learn(F.col(doc_id)) & F.col(mark).isin(0, 1))
               .groupBy(F.col(doc_id).alias("id")).agg(F.max(mark).cast("int").alias("mark")))
@@ -310,9 +311,9 @@ def learning_texts(docs: DataFrame, labels: DataFrame, per_label: int = 2500, lo
     drawn = {r.id: r.mark for m in (0, 1) for r in
              marked.filter(F.col("mark") == m).orderBy(lot, "id").limit(per_label).collect()}
     found = (docs.filter(F.col(doc_id).isin(list(drawn)) & F.length(text).between(1, longest))
-             .select(F.col(doc_id).alias("id"), F.col(text).alias("text")).toPandas())
+             .groupBy(F.col(doc_id).alias("id")).agg(F.min(text).alias("text")).toPandas())
     found["mark"] = found["id"].map(drawn)
-    return found.sort_values(["id", "text"]).reset_index(drop=True)
+    return found.sort_values("id").reset_index(drop=True)
 
 
 def score_toxicity(docs: DataFrame, network: Network, text: str = "text", name: str = "toxicity") -> DataFrame:

@@ -295,6 +295,19 @@ def test_runs_of_spaces_get_the_best_pieces(model, text):
     assert model.decode(ids) == text
 
 
+def test_samples_to_learn_from_are_bounded(spark):
+    rows = [(i % 40, f"text {i}", None, None, None) for i in range(400)]
+    repeated = spark.createDataFrame(rows, DOCS).withColumn("lang", F.lit("en")).repartition(7)
+    sample = languages.learning_texts(repeated, per_language=15)
+    assert 0 < len(sample) <= 15 and sample.text.is_unique and set(sample.lang) == {"en"}
+    again = languages.learning_texts(repeated.repartition(3), per_language=15)
+    assert sorted(again.text) == sorted(sample.text)
+    labels = repeated.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    marked = toxicity.learning_texts(repeated, labels, per_label=5)
+    assert marked["mark"].tolist().count(0) == marked["mark"].tolist().count(1) == 5
+    assert (marked["mark"] == marked["id"] % 2).all()
+
+
 def test_empty_tables(spark, model):
     none = docs(spark, [])
     network, filters = toxicity.fit([], []), languages.fit_filters([], [])
