@@ -1,10 +1,11 @@
 """Near copies: documents whose sets of five-word shingles are similar enough.
 
-Candidates come from MinHash bands.  Each band gives a document a label of up to
-eight hash digits, and documents that share a label are candidates.  Labels are
-as long as they can be while pairs at the threshold are found with the wanted
-probability.  Then every
-candidate is verified on the full shingle sets.
+Candidates come from a MinHash LSH forest.  Each tree gives a document a label of
+eight hash digits, and documents under one node of a tree, those whose labels
+begin alike, are candidates.  The matched beginning is as long as the labels at
+first.  It is shortened, digit by digit, until the candidates at hand show that
+the wanted share of all similar pairs meets.  Then every candidate is verified on
+the full shingle sets.
 
 Texts with equal sets are one unit from the start, and a group of candidates is
 never listed as pairs: each member links to the least one, and the comparison
@@ -35,8 +36,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 CELL = 512
 
 
-def prefix_length(similar: float, trees: int, recall: float) -> int:
-    """The longest prefix with which pairs that are just ``similar`` meet with probability ``recall``."""
+def shortest_prefix(similar: float, trees: int, recall: float) -> int:
+    """The longest prefix with which even pairs that are just ``similar`` meet with probability ``recall``."""
     length = DIGITS
     while length > 1 and 1 - (1 - similar ** length) ** trees < recall:
         length -= 1
@@ -72,8 +73,8 @@ def unit_of(shingle_set: np.ndarray) -> bytes | None:
     return blake2b(shingle_set.tobytes(), digest_size=16).digest() if len(shingle_set) else None
 
 
-def labels(sets: list[np.ndarray], trees: int, digits: int) -> np.ndarray:
-    """A label per set and tree: ``digits`` min-hashes of eight bits, the first in the highest place."""
+def labels(sets: list[np.ndarray], trees: int) -> np.ndarray:
+    """A label per set and tree: min-hashes of eight bits each, the first in the highest place."""
     sizes = np.array([len(s) for s in sets])
     out = np.zeros((len(sets), trees), np.uint64)
     filled = np.flatnonzero(sizes)
@@ -84,7 +85,7 @@ def labels(sets: list[np.ndarray], trees: int, digits: int) -> np.ndarray:
     draw = np.random.default_rng(1)
     for tree in range(trees):
         label = np.zeros(len(filled), np.uint64)
-        for _ in range(digits):
+        for _ in range(DIGITS):
             factor, shift = draw.integers(1 << 32, size=2, dtype=np.uint32)
             least = np.minimum.reduceat(every * (factor | np.uint32(1)) + shift, starts)
             label = label << np.uint64(8) | (least.astype(np.uint64) * MIX) >> np.uint64(56)
@@ -129,6 +130,45 @@ def _verified(group: pd.DataFrame, similar: float) -> pd.DataFrame:
                          "links": (linked[some] @ group["copies"].to_numpy(np.float64)).astype(np.int64)})
 
 
+def under_one_node(tries: DataFrame, digits: int) -> DataFrame:
+    """Rows (unit, tree, label) whose first ``digits`` digits others share, with the ``least`` unit of that node."""
+    node = ["tree", F.shiftrightunsigned("label", 8 * (DIGITS - digits)).alias("prefix")]
+    nodes = tries.groupBy(*node).agg(F.min("unit").alias("least"), F.max("unit").alias("last"))
+    return (tries.select("unit", "label", *node).join(nodes.filter("least != last").drop("last"), ["tree", "prefix"])
+            .drop("prefix"))
+
+
+def share_met(pairs: DataFrame, units: DataFrame, similar: float, trees: int, digits: int) -> float:
+    """Share of all similar pairs that meet at ``digits``, estimated from the ``pairs`` (unit, least) that do.
+
+    Labels tell how similar a pair is, but for the tree in which it met.  A pair
+    that meets with probability p stands for 1 / p pairs.  0 without similar pairs.
+    """
+    @F.arrow_udf("double")
+    def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
+        one, other = (x.flatten().to_numpy().view(np.uint8).reshape(len(x), trees * DIGITS) for x in (one, other))
+        return pa.array(((one == other).sum(axis=1) - DIGITS) / max((trees - 1) * DIGITS, 1))
+
+    labelled = (pairs.join(units.select("unit", F.col("labels").alias("one")), "unit")
+                .join(units.select(F.col("unit").alias("least"), F.col("labels").alias("other")), "least"))
+    meets = 1 - F.pow(1 - F.pow("like", F.lit(digits)), F.lit(trees))
+    found = (labelled.select(likeness("one", "other").alias("like")).filter(F.col("like") >= similar)
+             .agg(F.count("*").alias("met"), F.sum(1 / meets).alias("all")).first())
+    return found["met"] / found["all"] if found["met"] else 0.0
+
+
+def candidates(units: DataFrame, similar: float, trees: int, recall: float) -> DataFrame:
+    """Pairs (unit, least) that link all units under one node of a tree, at the prefix the data need."""
+    shortest = shortest_prefix(similar, trees, recall)
+    tries = materialize(under_one_node(units.select("unit", F.posexplode("labels").alias("tree", "label")), shortest)
+                        .drop("least"), "copies-tries")
+    for digits in range(DIGITS, shortest - 1, -1):
+        pairs = materialize(under_one_node(tries, digits).filter("unit != least").select("unit", "least").distinct(),
+                            "copies-candidates")
+        if digits == shortest or share_met(pairs, units, similar, trees, digits) >= recall:
+            return pairs
+
+
 def text_key(text: str) -> Column:
     """A digest of the text itself."""
     return F.unhex(F.md5(F.col(text)))
@@ -141,15 +181,13 @@ def _classes(docs: DataFrame, similar: float, trees: int, recall: float,
     A unit is represented by ``first``, its least id, and ``key``, the digest of
     a text with that id: ids may be null or stand at several texts.
     """
-    digits = prefix_length(similar, trees, recall)
-
     @F.arrow_udf("struct<unit binary, labels array<long>>")
     def sketch(column: pa.Array) -> pa.Array:
         units, found = [], []
         for i in range(0, len(column), 1024):
             sets = shingles(column[i:i + 1024])
             units += map(unit_of, sets)
-            found.append(labels(sets, trees, digits).view(np.int64).reshape(-1))
+            found.append(labels(sets, trees).view(np.int64).reshape(-1))
         flat = np.concatenate(found) if found else np.zeros(0, np.int64)
         ends = pa.array(np.arange(len(units) + 1) * trees, pa.int32())
         return pa.StructArray.from_arrays([pa.array(units, pa.binary()), pa.ListArray.from_arrays(ends, flat)],
@@ -170,11 +208,8 @@ def _classes(docs: DataFrame, similar: float, trees: int, recall: float,
         F.count("*").alias("copies"), F.any_value("labels").alias("labels"))
         .select("unit", F.col("least.id").alias("first"), F.col("least.key").alias("key"), "copies", "labels"),
         "copies-units")
-    prefixes = units.select("unit", F.posexplode("labels").alias("tree", "label"))
-    least = (prefixes.groupBy("tree", "label").agg(F.min("unit").alias("b"), F.max("unit").alias("last"))
-             .filter("b != last").drop("last"))
-    groups = materialize(connected_components(
-        prefixes.join(least, ["tree", "label"]).select(F.col("unit").alias("a"), "b")), "copies-groups")
+    groups = materialize(connected_components(candidates(units, similar, trees, recall).select(
+        F.col("unit").alias("a"), F.col("least").alias("b"))), "copies-groups")
 
     # small groups share a cell; a large one is spread over cells that are compared two by two
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
@@ -213,13 +248,14 @@ def _classes(docs: DataFrame, similar: float, trees: int, recall: float,
     return sketched, materialize(by_unit, "copies-classes")
 
 
-def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall: float = 0.99,
+def near_copies(docs: DataFrame, similar: float = 0.8, trees: int = 24, recall: float = 0.999,
                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, class_id, links) for every document.
 
     ``class_id`` is the least id among the documents that are linked, directly
     or through others; ``links`` counts the other documents whose similarity is
-    at least ``similar``.  Null texts and texts without words link to none, and
+    at least ``similar``, of which the share ``recall`` is expected to be found.
+    Null texts and texts without words link to none, and
     such a document is its own class.  Repeated rows count as copies.
     """
     sketched, by_unit = _classes(docs, similar, trees, recall, doc_id, text)
@@ -234,7 +270,7 @@ def drop_near_copies(docs: DataFrame, similar: float = 0.8, doc_id: str = "doc_i
     Only texts decide what is a copy, so different texts with one id, or without
     any, all stay, and so does every document without words.
     """
-    sketched, by_unit = _classes(docs, similar, 24, 0.99, doc_id, text)
+    sketched, by_unit = _classes(docs, similar, 24, 0.999, doc_id, text)
     key, kept_id, kept_key = (unused(docs, name) for name in ("text_key", "kept_id", "kept_key"))
     kept = by_unit.groupBy("root").agg(F.min(F.struct(
         F.col("first").isNull().alias("none"), "first", "key")).alias("least")).select(

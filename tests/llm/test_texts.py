@@ -318,3 +318,26 @@ def test_empty_tables(spark, model):
     assert pii.learn_patterns(none) == []
     assert network.score(pa.array(["some text"]))[0] < 0.3
     assert urls.filter_urls(none.select(F.col("text").alias("url"))).count() == 0
+
+
+def test_prefixes_shorten_until_similar_pairs_meet(spark, monkeypatch):
+    asked = []
+    under = copies.under_one_node
+    monkeypatch.setattr(copies, "under_one_node", lambda tries, digits: asked.append(digits) or under(tries, digits))
+
+    def reached(changes):
+        """Digits of the prefix that pairs with so many changed words end with, and the share of pairs that link."""
+        rows = []
+        for i in range(150):
+            words = prose(WORDS, 200, i).split()
+            rows.append((2 * i, " ".join(words), "a"))
+            for k in range(changes):
+                words[20 + 25 * k] = "changed"
+            rows.append((2 * i + 1, " ".join(words), "a"))
+        asked.clear()
+        found = copies.near_copies(docs(spark, rows)).collect()
+        return asked[-1], sum(r.links for r in found) / len(rows)
+
+    far, near = reached(4), reached(1)
+    assert near == (copies.DIGITS, 1)
+    assert far[0] < copies.DIGITS and far[1] >= 0.99
