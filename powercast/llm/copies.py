@@ -184,8 +184,8 @@ def _classes(docs: DataFrame, similar: float, trees: int, recall: float,
     @F.arrow_udf("struct<unit binary, labels array<long>>")
     def sketch(column: pa.Array) -> pa.Array:
         units, found = [], []
-        for i in range(0, len(column), 1024):
-            sets = shingles(column[i:i + 1024])
+        for i in range(0, len(column), 512):
+            sets = shingles(column[i:i + 512])
             units += map(unit_of, sets)
             found.append(labels(sets, trees).view(np.int64).reshape(-1))
         flat = np.concatenate(found) if found else np.zeros(0, np.int64)
@@ -195,10 +195,13 @@ def _classes(docs: DataFrame, similar: float, trees: int, recall: float,
 
     @F.arrow_udf("struct<digest binary, shingles binary>")
     def shingle_set(column: pa.Array) -> pa.Array:
-        sets = [s for i in range(0, len(column), 1024) for s in shingles(column[i:i + 1024])]
-        return pa.StructArray.from_arrays(
-            [pa.array(map(unit_of, sets), pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-            names=["digest", "shingles"])
+        units, packed = [], []
+        for i in range(0, len(column), 512):
+            sets = shingles(column[i:i + 512])
+            units += map(unit_of, sets)
+            packed += [s.tobytes() for s in sets]
+        return pa.StructArray.from_arrays([pa.array(units, pa.binary()), pa.array(packed, pa.binary())],
+                                          names=["digest", "shingles"])
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     sketched = materialize(rows.select("id", text_key("text").alias("key"), sketch("text").alias("s"))
