@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from powercast.llm.vectors import finite, first_copies, pack
+from powercast.llm.vectors import finite, first_copies, pack, paired
 from powercast.session import materialize
 
 #: Rows of a leaf, and boxes below one box.
@@ -125,10 +125,7 @@ def _ask(index: DataFrame, blocks: DataFrame, shards: dict[int, int], extra: int
     A query's vector ends with the scores of its ``extra`` positives, which set
     its windows; without them there is one window for all scores.
     """
-    parts = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])[F.col("dim")]
-    asked = blocks.withColumn("dim", F.col("dim") - extra).filter(parts.isNotNull()).select(
-        "dim", F.col("ids").alias("query_ids"), F.col("packed").alias("queries"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("shard"))
+    asked = blocks.withColumn("dim", F.col("dim") - extra).filter(F.col("dim").isin(*shards))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, tree = None, None
@@ -147,7 +144,7 @@ def _ask(index: DataFrame, blocks: DataFrame, shards: dict[int, int], extra: int
                         rows += [(anchor, place + 1, i, int(s)) for i, s in zip(ids.tolist(), found, strict=True)]
                 yield pd.DataFrame(rows, columns=["anchor_id", "place", "found_id", "score"])
 
-    return (index.join(asked, ["dim", "shard"]).select("dim", "shard", "ids", "packed", "query_ids", "queries")
+    return (paired(index, asked, shards).select("dim", "shard", "ids", "packed", "query_ids", "queries")
             .mapInPandas(find, "anchor_id long, place int, found_id long, score long"))
 
 

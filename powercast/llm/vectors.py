@@ -57,6 +57,19 @@ def pack(vectors: DataFrame, rows: int, build: Callable[[np.ndarray, np.ndarray]
     return materialize(dealt.groupBy("dim", "shard").applyInPandas(packed, PACKED), name), shards
 
 
+def paired(index: DataFrame, queries: DataFrame, shards: dict[int, int]) -> DataFrame:
+    """Each shard's index beside every block of queries of its length, with ``query_ids`` and ``queries``.
+
+    A block is repeated for every shard, which Spark's estimate of its size leaves
+    out.  So both sides are shuffled: a broadcast of them would grow with the
+    square of the rows, in the driver's memory.
+    """
+    parts = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])[F.col("dim")]
+    blocks = queries.select("dim", F.col("ids").alias("query_ids"), F.col("packed").alias("queries"),
+                            F.explode(F.sequence(F.lit(0), parts - 1)).alias("shard"))
+    return index.join(blocks.hint("merge"), ["dim", "shard"])
+
+
 def search(index: DataFrame, queries: DataFrame, shards: dict[int, int], k: int,
            find: Callable[[bytes, bytes, bytes, bytes], pd.DataFrame], score: str) -> DataFrame:
     """The ``k`` best rows of each query: (query_id, rank, vec_id, score).
@@ -68,9 +81,6 @@ def search(index: DataFrame, queries: DataFrame, shards: dict[int, int], k: int,
     schema = f"query_id long, vec_id long, score {score}"
     if not shards:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score " + score)
-    parts = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])[F.col("dim")]
-    blocks = queries.select("dim", F.col("ids").alias("query_ids"), F.col("packed").alias("queries"),
-                            F.explode(F.sequence(F.lit(0), parts - 1)).alias("shard"))
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -78,7 +88,7 @@ def search(index: DataFrame, queries: DataFrame, shards: dict[int, int], k: int,
                 yield find(r.ids, r.packed, r.query_ids, r.queries)
 
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (index.join(blocks, ["dim", "shard"]).select("ids", "packed", "query_ids", "queries")
+    return (paired(index, queries, shards).select("ids", "packed", "query_ids", "queries")
             .mapInPandas(found, schema)
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

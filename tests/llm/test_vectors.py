@@ -50,6 +50,14 @@ def test_few_or_no_vectors(spark, search):
     assert ask([(0, [1.0, 2.0], "a"), (1, [1.0, 2.0], "a"), (50, [1.0], "other length")]) == [(0, 1, 1)]
 
 
+@pytest.mark.parametrize("search", [nearest_neighbours, top_products])
+def test_blocks_repeated_for_every_shard_are_not_broadcast(spark, search, capsys):
+    found = search(spark.createDataFrame(rows(), SCHEMA), F.col("vec_id") % 50 == 0, rows=600, block=16)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("relax", [1.0, 1.1])
 def test_parallel_vectors_stand_in_order_of_id(spark, relax):
     draw = np.random.default_rng(8)
