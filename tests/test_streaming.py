@@ -96,6 +96,19 @@ def test_earliest_reading_can_arrive_last(spark, tmp_path):
     _same(table.curated(), valid_readings(spark.createDataFrame(rows, SCHEMAS["grid_readings"])))
 
 
+def test_stored_readings_are_shuffled_once(spark, tmp_path, capsys):
+    # readings are made up: one corrected, and resent in the next batch
+    ts = dt.datetime(2020, 5, 1)
+    rows = [(i, "meter 7", "FR", "actual_load", "MW", 60, ts, float(i), ts + dt.timedelta(hours=i), None) for i in (1, 2)]
+    table = ReadingsTable(spark, str(tmp_path))
+    table.append(spark.createDataFrame(rows, SCHEMAS["grid_readings"]), 0)
+    table.append(spark.createDataFrame(rows[:1], SCHEMAS["grid_readings"]), 1)
+    curated = table.curated()
+    curated.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert [(r.reading_id, r.n_versions) for r in curated.collect()] == [(2, 2)]
+
+
 def test_panel_takes_batches_in_any_order(spark, sf0001, tmp_path):
     features = read_table(spark, sf0001, "market_features")
     targets = read_table(spark, sf0001, "demand_targets")
