@@ -117,3 +117,12 @@ def test_extract_without_area_is_refused(spark, tmp_path):
     path.write_text("TIME_PERIOD,OBS_VALUE\n2021,1\n")
     with pytest.raises(ValueError, match="REF_AREA"):
         read_sdmx_csv(spark, str(path))
+
+
+def test_validation_moves_readings_to_their_interval_once(spark, capsys):
+    rows = [reading(1, 0, 1.0), reading(2, 0, 2.0, received=5), reading(3, 0, 3.0, received=9, unit="kW"), reading(4, 5, 4.0)]
+    report = grid.grid_validation_report(frame(spark, [*rows, rows[0], rows[1]]))
+    report.explain()
+    # the distinct readings, the few kinds that contradict their series, and the intervals
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+    assert sorted((r.reading_id, r.flag) for r in report.collect()) == [(1, "superseded"), (3, "inconsistent_series")]
