@@ -138,12 +138,18 @@ def under_one_node(tries: DataFrame, digits: int) -> DataFrame:
             .drop("prefix"))
 
 
-def share_met(pairs: DataFrame, units: DataFrame, similar: float, trees: int, digits: int) -> float:
-    """Share of all similar pairs that meet at ``digits``, estimated from the ``pairs`` (unit, least) that do.
+def computed_once(function):
+    """The user function, run once a row even where a filter reads its result.
 
-    Labels tell how similar a pair is, but for the tree in which it met.  A pair
-    that meets with probability p stands for 1 / p pairs.  0 without similar pairs.
+    Spark would run it for the filter, and again for the output: twice the time, and two
+    Python workers to a task.  It leaves functions marked nondeterministic where they stand.
     """
+    return function.asNondeterministic()
+
+
+def likenesses(pairs: DataFrame, units: DataFrame, trees: int) -> DataFrame:
+    """``like``, how similar each of the ``pairs`` (unit, least) is, as told by all trees but that in which it met."""
+    @computed_once
     @F.arrow_udf("double")
     def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
         one, other = (x.flatten().to_numpy().view(np.uint8).reshape(len(x), trees * DIGITS) for x in (one, other))
@@ -151,8 +157,16 @@ def share_met(pairs: DataFrame, units: DataFrame, similar: float, trees: int, di
 
     labelled = (pairs.join(units.select("unit", F.col("labels").alias("one")), "unit")
                 .join(units.select(F.col("unit").alias("least"), F.col("labels").alias("other")), "least"))
+    return labelled.select(likeness("one", "other").alias("like"))
+
+
+def share_met(pairs: DataFrame, units: DataFrame, similar: float, trees: int, digits: int) -> float:
+    """Share of all similar pairs that meet at ``digits``, estimated from the ``pairs`` (unit, least) that do.
+
+    A pair that meets with probability p stands for 1 / p pairs.  0 without similar pairs.
+    """
     meets = 1 - F.pow(1 - F.pow("like", F.lit(digits)), F.lit(trees))
-    found = (labelled.select(likeness("one", "other").alias("like")).filter(F.col("like") >= similar)
+    found = (likenesses(pairs, units, trees).filter(F.col("like") >= similar)
              .agg(F.count("*").alias("met"), F.sum(1 / meets).alias("all")).first())
     return found["met"] / found["all"] if found["met"] else 0.0
 
@@ -193,6 +207,7 @@ def _classes(docs: DataFrame, similar: float, trees: int, recall: float,
         return pa.StructArray.from_arrays([pa.array(units, pa.binary()), pa.ListArray.from_arrays(ends, flat)],
                                           names=["unit", "labels"])
 
+    @computed_once
     @F.arrow_udf("struct<digest binary, shingles binary>")
     def shingle_set(column: pa.Array) -> pa.Array:
         units, packed = [], []

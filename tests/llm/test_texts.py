@@ -341,3 +341,21 @@ def test_prefixes_shorten_until_similar_pairs_meet(spark, monkeypatch):
     far, near = reached(4), reached(1)
     assert near == (copies.DIGITS, 1)
     assert far[0] < copies.DIGITS and far[1] >= 0.99
+
+
+def test_shingles_and_likenesses_are_computed_once(spark, monkeypatch, capsys):
+    def evaluations(df):
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out.count("ArrowEvalPython")
+
+    found, write = {}, copies.materialize
+    monkeypatch.setattr(copies, "materialize", lambda df, name: found.update({name: evaluations(df)}) or write(df, name))
+    rows = [(i, prose(WORDS, 60, i // 2) + " end" * (i % 2), "a") for i in range(8)]
+    assert copies.drop_near_copies(docs(spark, rows)).count() == 4
+    assert found["copies-sketches"] == found["copies-links"] == 1
+    units = spark.createDataFrame([(b"a", [1, 2]), (b"b", [1, 3])], "unit binary, labels array<long>")
+    pairs = spark.createDataFrame([(b"b", b"a")], "unit binary, least binary")
+    alike = copies.likenesses(pairs, units, 2).filter("like > 0.5")
+    assert evaluations(alike) == 1
+    assert alike.first().like == 7 / 8
