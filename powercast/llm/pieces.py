@@ -14,6 +14,7 @@ distinct one is solved once.  Giant words (encoded data) are cut into chunks too
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +32,12 @@ CHUNK = 128
 TOGETHER = 1024
 #: Documents of at least so many characters are solved in chunks.
 GIANT = 1 << 16
-#: Bytes of text encoded at a time.
+#: Bytes of text encoded at a time: each distinct word in them is solved once.
 PART = 1 << 24
+#: Bytes of those texts split into words, or of distinct words solved, at a time.
+SLICE = 1 << 20
+#: Characters of words of about one length solved at a time.
+CELLS = 100_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,7 +118,7 @@ class Pieces:
         """Ids by starting place, as for words, for one long sequence."""
         over = self.longest - 1
         count = -(-len(codes) // chunk)
-        filled = np.full(count * chunk + over, BLANK)
+        filled = np.full(count * chunk + over, BLANK, np.int32)
         filled[:len(codes)] = codes
         table = np.lib.stride_tricks.sliding_window_view(filled, chunk + over)[::chunk]
         starts, ends, out = np.zeros(count, np.int64), np.zeros(count, np.int64), []
@@ -165,15 +170,13 @@ class Pieces:
         Each word follows a space, besides those that it begins with itself.
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        codes = np.frombuffer("".join(f" {w}" for w in words).encode("utf-32-le"), "<u4").astype(np.int64)
-        codes = np.where(codes == SPACE, LITERAL, codes)
+        codes = _codes("".join(f" {w}" for w in words))
         starts = np.cumsum(lengths) - lengths
-        codes[codes == ord(" ")] = SPACE
         solved = np.full(len(codes), -2, np.int32)
         low = 0
         for high in (*range(1, 17), 20, 24, 32, 64, 128, 256, 512, 1024):
             rows = np.flatnonzero((lengths > low) & (lengths <= high))
-            for some in np.array_split(rows, -(-len(rows) * high // 400_000) or 1):
+            for some in np.array_split(rows, -(-len(rows) * high // CELLS) or 1):
                 if len(some):
                     at = starts[some][:, None] + np.arange(high)
                     inside = np.arange(high) < lengths[some][:, None]
@@ -188,52 +191,78 @@ class Pieces:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text; null for null, none for an empty text."""
-        done, begin = [], 0
+        done = [ids for part in in_parts(texts) for ids in self._encode_part(part)]
+        return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[pa.Array]:
+        begin = 0
         giant = pc.fill_null(pc.greater_equal(pc.utf8_length(texts), GIANT), False)
         for i in np.flatnonzero(giant.to_numpy(zero_copy_only=False)).tolist():
-            done += [self._encode_by_words(texts[begin:i]), self._encode_giant(texts[i].as_py())]
+            yield from self._encode_by_words(texts[begin:i])
+            yield self._encode_giant(texts[i].as_py())
             begin = i + 1
-        return pa.concat_arrays([*done, self._encode_by_words(texts[begin:])])
+        yield from self._encode_by_words(texts[begin:])
 
     def _encode_giant(self, text: str) -> pa.Array:
-        codes = np.frombuffer(f" {text}".encode("utf-32-le"), "<u4").astype(np.int64)
-        codes[codes == SPACE] = LITERAL
-        codes[codes == ord(" ")] = SPACE
+        codes = _codes(f" {text}")
         ids, _ = self._with_bytes(self.solve_giant(codes), codes)
         return pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids, pa.int32()))
 
-    def _encode_by_words(self, texts: pa.Array) -> pa.Array:
+    def _encode_by_words(self, texts: pa.Array) -> Iterator[pa.Array]:
         if not len(texts):
-            return pa.array([], pa.list_(pa.int32()))
-        texts = texts.cast(pa.large_string())
-        lists = pc.split_pattern(texts, " ")
-        coded = pc.list_flatten(lists).dictionary_encode()
-        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        word_ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        # an empty word is one more space before the next word of its text, if there is one
-        closed = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[places]
-        closed[word_ends[word_ends > 0] - 1] = True
-        last = np.flatnonzero(closed)
-        spaces = np.diff(last, prepend=-1) - 1
-        places, spaced = places[last].astype(np.int64), np.flatnonzero(spaces)
-        more, which = np.unique(spaces[spaced] * len(words) + places[spaced], return_inverse=True)
-        places[spaced] = len(words) + which
-        words += [" " * (m // len(words)) + words[m % len(words)] for m in more.tolist()]
-        word_ends = np.append(0, np.cumsum(closed))[word_ends]
-        ids, many = self.encode_words(words)
-        size = many[places]
-        size[word_ends[pc.fill_null(pc.equal(texts, ""), False).to_numpy(zero_copy_only=False)] - 1] = 0
-        ends = np.cumsum(size, dtype=np.int32)
-        begin = (np.cumsum(many, dtype=np.int32) - many)[places]
-        flat = ids.take(np.repeat(begin - ends + size, size) + np.arange(size.sum(), dtype=np.int32))
-        offsets = np.append(0, ends)[np.append(0, word_ends)]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()),
-                                        mask=texts.is_null())
+            return
+        slices = in_parts(texts, SLICE)
+        coded, word_ends = zip(*map(_split, slices))
+        coded = pa.chunked_array(coded).unify_dictionaries()
+        words = coded.chunk(0).dictionary
+        solved = [self.encode_words(some.to_pylist()) for some in in_parts(words, SLICE) or [words]]
+        ids, many = map(np.concatenate, zip(*solved))
+        begin = np.cumsum(many, dtype=np.int32) - many
+        for some, places, ends in zip(slices, coded.chunks, word_ends):
+            yield _put_together(some, places.indices.to_numpy(), ends, ids, begin, many)
 
     def decode(self, ids) -> str:
         return b"".join(map(self.as_bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
+def _codes(text: str) -> np.ndarray:
+    """Characters of ``text`` as the vocabulary has them."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int32)
+    codes[codes == SPACE] = LITERAL
+    codes[codes == ord(" ")] = SPACE
+    return codes
+
+
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words of all texts, each with all the spaces before it but one, and where each text ends."""
+    lists = pc.split_pattern(texts.cast(pa.large_string()), " ")
+    coded = pc.list_flatten(lists).dictionary_encode()
+    words, places = coded.dictionary, coded.indices.to_numpy()
+    word_ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    # an empty word is one more space before the next word of its text, if there is one
+    closed = pc.not_equal(words, "").to_numpy(zero_copy_only=False)[places]
+    closed[word_ends[word_ends > 0] - 1] = True
+    last = np.flatnonzero(closed)
+    spaces = np.diff(last, prepend=-1) - 1
+    places, spaced = places[last], np.flatnonzero(spaces)
+    more, which = np.unique(spaces[spaced] * len(words) + places[spaced], return_inverse=True)
+    places[spaced] = len(words) + which
+    longer = [" " * (m // len(words)) + words[m % len(words)].as_py() for m in more.tolist()]
+    words = pa.concat_arrays([words, pa.array(longer, pa.large_string())])
+    return pa.DictionaryArray.from_arrays(pa.array(places), words), np.append(0, np.cumsum(closed))[word_ends]
+
+
+def _put_together(texts: pa.Array, places: np.ndarray, word_ends: np.ndarray, ids: np.ndarray, begin: np.ndarray,
+                  many: np.ndarray) -> pa.Array:
+    """Ids of each text from those of its words: ``many`` in ``ids`` from ``begin``, by the word's number."""
+    size = many[places]
+    size[word_ends[pc.fill_null(pc.equal(texts, ""), False).to_numpy(zero_copy_only=False)] - 1] = 0
+    ends = np.cumsum(size, dtype=np.int32)
+    flat = ids.take(np.repeat(begin[places] - ends + size, size) + np.arange(size.sum(), dtype=np.int32))
+    offsets = np.append(np.int32(0), ends)[np.append(0, word_ends)]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()), mask=texts.is_null())
+
+
 def log_probabilities(scores: np.ndarray) -> np.ndarray:
     """``scores`` as they are, or by Zipf's law where they are ranks: whole numbers."""
     return -np.log(2 + np.abs(scores)) if (scores == np.round(scores)).all() else scores
@@ -274,9 +303,9 @@ def load_pieces(model_file: str) -> Pieces:
                   float(scores.min()) - 10, max(n for _, _, n in found.values()), as_bytes, byte_ids)
 
 
-def in_parts(texts: pa.Array) -> list[pa.Array]:
-    """``texts`` in slices of about ``PART`` bytes, or one text where it is longer."""
-    past = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // PART
+def in_parts(texts: pa.Array, size: int | None = None) -> list[pa.Array]:
+    """``texts`` in slices of about ``size`` bytes, by default ``PART``, or one text where it is longer."""
+    past = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // (size or PART)
     cuts = [0, *(np.flatnonzero(np.diff(past)) + 1).tolist(), len(texts)]
     return [texts[a:b] for a, b in zip(cuts, cuts[1:]) if b > a]
 
@@ -287,8 +316,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text: str = "text", name: str
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        parts = [held.value.encode(part) for part in in_parts(column)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return held.value.encode(column)
 
     return docs.select("*", encode(F.col(text)).alias(name))
 

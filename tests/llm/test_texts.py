@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -236,6 +237,25 @@ def test_slices_encode_like_whole_arrays(model):
         assert model.encode(texts[start:]).to_pylist() == whole[start:]
 
 
+def test_encoding_needs_little_memory_besides_the_ids(model):
+    numbers = np.random.default_rng(1).integers(0, 200_000, 1_500_000)
+    texts = pa.array([" ".join(map(str, some)) for some in np.split(numbers, 3000)])
+    tracemalloc.start()
+    ids = model.encode(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * texts.nbytes
+    assert [model.decode(ids[i].as_py()) for i in (0, 2999)] == [texts[i].as_py() for i in (0, 2999)]
+
+
+def test_slices_of_texts_share_their_words(model, monkeypatch):
+    texts = pa.array(["one  word", None, "", " one", "word   ", "  ", "one two", "", None, "word  word"] * 3)
+    whole = model.encode(texts).to_pylist()
+    monkeypatch.setattr(pieces, "SLICE", 8)
+    assert model.encode(texts).to_pylist() == whole
+    assert [i if i is None else model.decode(i) for i in whole] == texts.to_pylist()
+
+
 def test_parts_hold_all_texts(monkeypatch):
     monkeypatch.setattr(pieces, "PART", 10)
     texts = pa.array(["a" * 4, None, "b" * 25, "", "c" * 3, "d" * 3, "e" * 9])
